@@ -133,3 +133,110 @@ def trail_relation_summary_query(spark: SparkSession, folder: str) -> DataFrame:
 def trail_length_by_colour_query(spark: SparkSession, folder: str) -> DataFrame:
     lines, rels = SRC.read_lines(spark, folder), SRC.read_relation_parts(spark, folder)
     return Q.trail_length_by_colour(TP.build_tracks(lines, rels))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+_SQL_LEVEL = "TRY_CAST(round(height) AS INTEGER)"
+_SQL_CONTOUR_LEVELS = f"contours AS (SELECT gid, height, the_geom, {_SQL_LEVEL} AS level FROM contour_lines)"
+_SQL_LAYERS = f"""{_SQL_CONTOUR_LEVELS},
+layers AS (
+  SELECT gid, height, the_geom, 10 AS layer FROM contours WHERE level % 10 = 0 AND level % 50 <> 0 AND level % 100 <> 0
+  UNION ALL SELECT gid, height, the_geom, 20 FROM contours WHERE level % 20 = 0 AND level % 100 <> 0
+  UNION ALL SELECT gid, height, the_geom, 50 FROM contours WHERE level % 50 = 0 AND level % 100 <> 0
+  UNION ALL SELECT gid, height, the_geom, 100 FROM contours WHERE level % 100 = 0),
+rules(layer, min_scale, max_scale, stroke_width, linejoin, labelled) AS (VALUES
+  (10, 5000, 25000, 0.5, NULL, false), (20, 25000, 50000, 0.5, 'round', false),
+  (50, 50000, 200000, 0.6, 'round', false), (50, 5000, 25000, 0.6, 'round', true),
+  (100, 50000, 200000, 1.0, 'round', true), (100, 5000, 50000, 1.2, 'round', true)),
+bands AS (
+  SELECT l.gid, l.height, l.the_geom, l.layer, r.min_scale, r.max_scale, '#b58000' AS stroke,
+         CAST(r.stroke_width AS DOUBLE) AS stroke_width, CAST(r.linejoin AS VARCHAR) AS linejoin,
+         CASE WHEN r.labelled THEN l.height END AS label
+  FROM layers l JOIN rules r ON r.layer = l.layer)"""
+_SQL_BBOX_MEETS = """(the_geom IS NOT NULL AND len(the_geom) > 0
+  AND list_min(list_transform(the_geom, lambda p: p.x)) <= 215000
+  AND list_max(list_transform(the_geom, lambda p: p.x)) >= 195000
+  AND list_min(list_transform(the_geom, lambda p: p.y)) <= 180000
+  AND list_max(list_transform(the_geom, lambda p: p.y)) >= 160000)"""
+
+CONTOUR_LEVELS_SQL = f"SELECT gid, height, {_SQL_LEVEL} AS level FROM contour_lines"
+CONTOURS_10_SQL = f"WITH {_SQL_LAYERS} SELECT gid, height, the_geom FROM layers WHERE layer = 10"
+CONTOURS_20_SQL = f"WITH {_SQL_LAYERS} SELECT gid, height, the_geom FROM layers WHERE layer = 20"
+CONTOURS_50_SQL = f"WITH {_SQL_LAYERS} SELECT gid, height, the_geom FROM layers WHERE layer = 50"
+CONTOURS_100_SQL = f"WITH {_SQL_LAYERS} SELECT gid, height, the_geom FROM layers WHERE layer = 100"
+CONTOUR_LAYERS_SQL = f"WITH {_SQL_LAYERS} SELECT gid, layer, height FROM layers"
+CONTOUR_STYLE_BANDS_SQL = (
+    f"WITH {_SQL_LAYERS} SELECT gid, layer, min_scale, max_scale, stroke, stroke_width, linejoin, label FROM bands"
+)
+CONTOUR_FEATURES_AT_25000_SQL = (
+    f"WITH {_SQL_LAYERS} SELECT gid, height, the_geom, layer, stroke, stroke_width, linejoin, label "
+    "FROM bands WHERE min_scale <= 25000 AND 25000 < max_scale"
+)
+CONTOURS_IN_WINDOW_SQL = f"SELECT gid, height, the_geom FROM contour_lines WHERE {_SQL_BBOX_MEETS}"
+CONTOUR_FEATURES_IN_WINDOW_SQL = (
+    f"WITH {_SQL_LAYERS} SELECT gid, height, the_geom, layer, stroke, stroke_width, linejoin, label "
+    f"FROM bands WHERE min_scale <= 25000 AND 25000 < max_scale AND {_SQL_BBOX_MEETS}"
+)
+LINES_IN_WINDOW_SQL = (
+    "SELECT osm_id, way FROM osm_line WHERE " + _SQL_BBOX_MEETS.replace("the_geom", "way")
+)
+LINE_EXTENTS_SQL = """SELECT osm_id,
+  list_min(list_transform(way, lambda p: p.x)) AS xmin, list_min(list_transform(way, lambda p: p.y)) AS ymin,
+  list_max(list_transform(way, lambda p: p.x)) AS xmax, list_max(list_transform(way, lambda p: p.y)) AS ymax
+FROM osm_line WHERE way IS NOT NULL AND len(way) > 0"""
+
+_SQL_LENGTH = """COALESCE(list_sum(list_transform(range(1, len({g})),
+  lambda i: sqrt(pow({g}[i + 1].x - {g}[i].x, 2) + pow({g}[i + 1].y - {g}[i].y, 2)))), 0.0)"""
+
+DEM_SAMPLE_CHECKS_SQL = """
+WITH points AS (
+  SELECT tile, col, row, count(*) AS n,
+         count(*) FILTER (WHERE z = -32768) AS voids,
+         count(*) FILTER (WHERE z IS NULL OR isnan(z)) AS missing,
+         min(z) FILTER (WHERE z IS NOT NULL AND NOT isnan(z) AND z <> -32768) AS zmin,
+         max(z) FILTER (WHERE z IS NOT NULL AND NOT isnan(z) AND z <> -32768) AS zmax
+  FROM elevation_samples GROUP BY tile, col, row)
+SELECT tile, sum(n)::BIGINT AS samples, sum(voids)::BIGINT AS voids, sum(missing)::BIGINT AS missing,
+       count(*) FILTER (WHERE n > 1) AS doubled,
+       count(*) FILTER (WHERE n > 1 AND zmin <> zmax) AS conflicting
+FROM points GROUP BY tile"""
+
+TRACKS_IN_WINDOW_SQL = (
+    f"WITH {TP._SQL_TRAIL_CTES}, {TP._SQL_OVERLAY_CTES.strip()}, "
+    f"tracks AS (SELECT osm_id, way, route, name, ref, network, complete, abandoned, {TP._SQL_COLLAPSED} FROM overlaid) "
+    "SELECT * FROM tracks WHERE " + _SQL_BBOX_MEETS.replace("the_geom", "way")
+)
+TRAIL_LENGTH_BY_COLOUR_SQL = (
+    f"WITH {TP._SQL_TRAIL_CTES}, {TP._SQL_OVERLAY_CTES.strip()}, "
+    f"tracks AS (SELECT osm_id, way, {TP._SQL_COLLAPSED} FROM overlaid), "
+    "graded AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS colour, kct_{c} AS grade, osm_id, {_SQL_LENGTH.format(g='way')} AS len "
+        f"FROM tracks WHERE kct_{c} IS NOT NULL"
+        for c in ("yellow", "red", "green", "blue", "black")
+    )
+    + ") SELECT colour, grade, count(*) AS track_rows, count(DISTINCT osm_id) AS ways, sum(len) AS length_m "
+    "FROM graded GROUP BY colour, grade"
+)
+DANGLING_MEMBERS_SQL = f"""WITH {TP._SQL_TRAIL_CTES},
+relations AS (SELECT DISTINCT rel_id, parts, way_off, rel_off FROM rel),
+occ AS (SELECT rel_id, way_off, rel_off, UNNEST(parts) AS member_id, generate_subscripts(parts, 1) - 1 AS pos
+        FROM relations)
+SELECT rel_id, member_id, count(*)::INTEGER AS occurrences,
+       CASE WHEN min(pos) < min(way_off) THEN 'node' WHEN min(pos) < min(rel_off) THEN 'way' ELSE 'relation' END
+         AS member_type
+FROM occ WHERE member_id NOT IN (SELECT osm_id FROM osm_line)
+GROUP BY rel_id, member_id"""
+TRAIL_RELATION_SUMMARY_SQL = f"""WITH {TP._SQL_TRAIL_CTES},
+relations AS (SELECT DISTINCT rel_id, parts, way_off, rel_off FROM rel),
+members AS (SELECT DISTINCT rel_id, UNNEST(parts) AS member_id FROM relations),
+lengths AS (SELECT osm_id, sum({_SQL_LENGTH.format(g='way')}) AS len FROM osm_line GROUP BY osm_id),
+per_rel AS (
+  SELECT m.rel_id, count(l.osm_id) AS found, count(*) FILTER (WHERE l.osm_id IS NULL) AS missing,
+         COALESCE(sum(l.len), 0.0) AS length_m
+  FROM members m LEFT JOIN lengths l ON l.osm_id = m.member_id GROUP BY m.rel_id)
+SELECT r.rel_id, len(r.parts)::INTEGER AS parts, (r.rel_off - r.way_off)::INTEGER AS way_parts,
+       COALESCE(p.found, 0)::INTEGER AS found, COALESCE(p.missing, 0)::INTEGER AS missing,
+       COALESCE(p.length_m, 0.0) AS length_m
+FROM relations r LEFT JOIN per_rel p ON p.rel_id = r.rel_id"""

@@ -14,6 +14,7 @@ from trailframe.functions.projection import POLAND_1992, TransverseMercator, pro
 from trailframe.operators import history as H
 from trailframe.operators import importer as I
 from trailframe.operators import quality as Q
+from trailframe import schema as S
 from trailframe.plans import tracks as TP
 from trailframe.runtime import output_root, scratch_root
 from trailframe.sources import tables as SRC
@@ -163,3 +164,94 @@ def stream_current_nodes_query(spark: SparkSession, folder: str) -> DataFrame:
     return stream_current_nodes_job(
         spark, folder, scratch_root(spark, "stream_current_nodes"), file_glob="osm_nodes.parquet"
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+
+def _sql_current(table: str, columns: str) -> str:
+    return (
+        f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) AS rn "
+        f"FROM {table}) WHERE rn = 1 AND visible"
+    )
+
+
+_SQL_NODE_COLS = "id, version, edited_at, changeset, uid, \"user\", lon, lat, tags"
+_SQL_WAY_COLS = "id, version, edited_at, changeset, uid, \"user\", refs, tags"
+_SQL_REL_COLS = "id, version, edited_at, changeset, uid, \"user\", members, tags"
+
+CURRENT_NODES_SQL = _sql_current("osm_nodes", _SQL_NODE_COLS)
+CURRENT_WAYS_SQL = _sql_current("osm_ways", _SQL_WAY_COLS)
+CURRENT_RELATIONS_SQL = _sql_current("osm_relations", _SQL_REL_COLS)
+
+RELATION_WAY_PARTS_SQL = f"""WITH cur AS ({CURRENT_RELATIONS_SQL}),
+p AS (SELECT id, list_transform(list_filter(members, lambda m: m.type = 'way'), lambda m: m.ref) AS parts FROM cur)
+SELECT id, 0 AS way_off, len(parts)::INTEGER AS rel_off, parts FROM p"""
+
+WAY_GEOMETRIES_SQL = f"""WITH nodes AS ({CURRENT_NODES_SQL}), ways AS ({CURRENT_WAYS_SQL}),
+refs AS (SELECT id AS osm_id, UNNEST(refs) AS ref, generate_subscripts(refs, 1) AS pos FROM ways),
+located AS (SELECT r.osm_id, r.pos, n.id AS node, n.lon, n.lat FROM refs r LEFT JOIN nodes n ON n.id = r.ref),
+grouped AS (
+  SELECT osm_id, list({{'x': lon, 'y': lat}} ORDER BY pos) FILTER (WHERE node IS NOT NULL) AS way,
+         count(*) FILTER (WHERE node IS NULL)::INTEGER AS skipped
+  FROM located GROUP BY osm_id)
+SELECT osm_id, way, skipped FROM grouped WHERE len(way) >= 2"""
+
+
+def _sql_keys(keys) -> str:
+    return ", ".join("'" + k + "'" for k in keys)
+
+
+_SQL_TAGS_CLEAN = "list_filter(tags, lambda t: NOT (t.k = 'natural' AND t.v = 'coastline'))"
+
+
+def _sql_first(key: str) -> str:
+    return f"list_filter(tags, lambda t: t.k = '{key}')[1].v"
+
+
+CLASSIFY_WAYS_SQL = f"""WITH ways AS ({CURRENT_WAYS_SQL}),
+clean AS (SELECT id, refs, {_SQL_TAGS_CLEAN} AS tags FROM ways),
+kept AS (SELECT * FROM clean WHERE len(list_filter(tags, lambda t: t.k IN ({_sql_keys(I.WAY_KEYS.values())}))) > 0)
+SELECT id AS osm_id,
+  CASE WHEN len(refs) >= 4 AND refs[1] = refs[len(refs)]
+        AND (len(list_filter(tags, lambda t: t.k IN ({_sql_keys(S.style_for(c).tag for c in S.POLYGON_COLUMNS)})
+                                          AND t.v IS NOT NULL)) > 0
+             OR {_sql_first('area')} IN ('1', 'yes'))
+       THEN 'polygon' ELSE 'line' END AS kind
+FROM kept"""
+
+
+def _sql_node_column(column: str) -> str:
+    if column not in I.NODE_KEYS:
+        return f"CAST(NULL AS INTEGER) AS {column}"
+    value = _sql_first(I.NODE_KEYS[column])
+    if column == "population":
+        return f"CASE WHEN regexp_matches(trim({value}), '^-?[0-9]+$') THEN TRY_CAST(trim({value}) AS INTEGER) END AS population"
+    return f"{value} AS \"{column}\""
+
+
+NODE_POINTS_SQL = f"""WITH nodes AS ({CURRENT_NODES_SQL}),
+clean AS (SELECT id, lon, lat, {_SQL_TAGS_CLEAN} AS tags FROM nodes),
+kept AS (SELECT * FROM clean WHERE len(list_filter(tags, lambda t: t.k IN ({_sql_keys(I.NODE_KEYS.values())}))) > 0)
+SELECT id AS osm_id, lon, lat, {", ".join(_sql_node_column(c) for c in S.NODE_TAG_COLUMNS)} FROM kept"""
+
+OSM_QUALITY_ISSUES_SQL = f"""WITH nodes AS ({CURRENT_NODES_SQL}), ways AS ({CURRENT_WAYS_SQL}),
+rels AS ({CURRENT_RELATIONS_SQL}),
+way_refs AS (
+  SELECT w.id, count(r.ref) FILTER (WHERE n.id IS NULL) AS missing, count(n.id) AS present
+  FROM ways w LEFT JOIN (SELECT id, UNNEST(refs) AS ref FROM ways) r ON r.id = w.id
+  LEFT JOIN nodes n ON n.id = r.ref GROUP BY w.id),
+objects AS (SELECT 'node' AS type, id FROM nodes UNION ALL SELECT 'way', id FROM ways
+            UNION ALL SELECT 'relation', id FROM rels),
+rel_members AS (
+  SELECT r.id, count(m.ref) FILTER (WHERE o.id IS NULL) AS missing, count(m.ref) AS members
+  FROM rels r LEFT JOIN (SELECT id, UNNEST(members, recursive := true) FROM rels) m ON m.id = r.id
+  LEFT JOIN objects o ON o.type = m.type AND o.id = m.ref GROUP BY r.id),
+pop AS (SELECT id, {_sql_first('population')} AS v, len(list_filter(tags, lambda t: t.k = 'population')) AS n
+        FROM nodes)
+SELECT 'way' AS kind, id, 'missing_node' AS issue, missing::INTEGER AS count FROM way_refs WHERE missing > 0
+UNION ALL SELECT 'way', id, 'short_way', present::INTEGER FROM way_refs WHERE present < 2
+UNION ALL SELECT 'relation', id, 'missing_member', missing::INTEGER FROM rel_members WHERE missing > 0
+UNION ALL SELECT 'relation', id, 'empty_relation', 0 FROM rel_members WHERE members = 0
+UNION ALL SELECT 'node', id, 'bad_population', 1 FROM pop
+  WHERE n > 0 AND (v IS NULL OR NOT regexp_matches(trim(v), '^-?[0-9]+$') OR TRY_CAST(trim(v) AS INTEGER) IS NULL)"""
