@@ -36,8 +36,14 @@ def normalize_colours(lines: DataFrame) -> DataFrame:
 
 
 def keep_trails(normalized: DataFrame) -> DataFrame:
-    """Keep rows with at least one canonical colour, or network routes."""
-    return normalized.filter(F.coalesce(*[F.col(k) for k in KCT]).isNotNull() | R.is_network_route())
+    """Keep rows with at least one canonical colour, or network routes.
+
+    Written as a CASE rather than an OR: merged with the candidate filter, an
+    OR would be factored into ``route_test OR (marking AND colour)``, and that
+    hides the pushable marking test from the Parquet scan.
+    """
+    has_colour = F.coalesce(*[F.col(k) for k in KCT]).isNotNull()
+    return normalized.filter(F.when(R.is_network_route(), F.lit(True)).otherwise(has_colour))
 
 
 def normalized_trails(lines: DataFrame) -> DataFrame:

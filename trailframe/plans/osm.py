@@ -149,10 +149,19 @@ def tracks_simple_from_osm_query(spark: SparkSession, folder: str, out_root: str
 
 
 def stream_current_nodes_job(
-    spark: SparkSession, folder: str, root: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
-    """Stream the node versions in ``folder`` into a current-node store at ``root``, then read it."""
-    store = CurrentNodeStore(spark, f"{root}/table")
+    """Stream the node versions in ``folder`` into a current-node store at ``root``, then read it.
+
+    Rerunning with the same ``root`` resumes from the stream checkpoint: only
+    files that arrived since are read.
+    """
+    store = CurrentNodeStore(spark, f"{root}/table", compact_every)
     stream = node_version_stream(spark, folder, file_glob, max_files_per_trigger)
     query = start_current_node_stream(stream, store, f"{root}/checkpoint")
     query.awaitTermination()
