@@ -130,3 +130,14 @@ def test_full_table_ignores_partitioning(spark, sf0001):
     a = T.build_tracks(lines, rels)
     b = T.build_tracks(lines.repartition(7, "name"), rels.repartition(3))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_long_member_lists_are_sliced_without_loss(spark):
+    from trailframe.operators.relations import relation_members
+
+    # A made-up relation far longer than one slice, with repeats, next to a short and an empty one.
+    parts = [i % 5000 for i in range(10000)]
+    rels = spark.createDataFrame([(1, parts), (2, [7, 7]), (3, [])], "rel_id long, parts array<bigint>")
+    got = sorted((r["rel_id"], r["pos"], r["member_id"]) for r in relation_members(rels).collect())
+    want = sorted([(1, p, m) for p, m in enumerate(parts)] + [(2, 0, 7), (2, 1, 7)])
+    assert got == want

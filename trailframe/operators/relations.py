@@ -32,11 +32,36 @@ def relation_trails(trails: DataFrame, rels: DataFrame, *, keep_offsets: bool =
     return relation_rows.join(members, "rel_id", "inner")
 
 
+# Member lists longer than this are cut into slices that are exploded by different tasks.
+MEMBER_SLICE = 4096
+
+
+def member_slices(rel_trails: DataFrame, *attributes: str, slice_size: int = MEMBER_SLICE) -> DataFrame:
+    """Each relation's member list cut into slices of at most ``slice_size`` elements.
+
+    One relation may hold a large share of all member ways; exploding its list
+    in one task would leave that task with that share of the work.  The slices
+    are spread round-robin over the shuffle partitions before they are
+    exploded, so a long list is worked on by many tasks.
+    """
+    n = F.size("parts")
+    slices = F.sequence(F.lit(0), F.greatest(F.ceil(n / F.lit(slice_size)).cast("int") - 1, F.lit(0)))
+    cut = rel_trails.select("rel_id", *attributes, "parts", F.explode(slices).alias("k")).select(
+        "rel_id",
+        *attributes,
+        (F.col("k") * F.lit(slice_size)).alias("offset"),
+        F.slice("parts", F.col("k") * F.lit(slice_size) + 1, slice_size).alias("piece"),
+    )
+    partitions = int(rel_trails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut.repartition(partitions)
+
+
 def relation_members(rel_trails: DataFrame, *attributes: str) -> DataFrame:
-    """One row per element of each relation's member list, repeats kept, with its position."""
-    return rel_trails.select(
-        "rel_id", *attributes, F.posexplode("parts").alias("pos", "member_id")
+    """One row per element of each relation's member list, repeats kept, with its 0-based position."""
+    exploded = member_slices(rel_trails, *attributes).select(
+        "rel_id", *attributes, "offset", F.posexplode("piece").alias("i", "member_id")
     )
+    return exploded.select("rel_id", *attributes, (F.col("offset") + F.col("i")).alias("pos"), "member_id")
 
 
 def colour_flags(members: DataFrame) -> DataFrame:
