@@ -264,3 +264,13 @@ UNION ALL SELECT 'relation', id, 'missing_member', missing::INTEGER FROM rel_mem
 UNION ALL SELECT 'relation', id, 'empty_relation', 0 FROM rel_members WHERE members = 0
 UNION ALL SELECT 'node', id, 'bad_population', 1 FROM pop
   WHERE n > 0 AND (v IS NULL OR NOT regexp_matches(trim(v), '^-?[0-9]+$') OR TRY_CAST(trim(v) AS INTEGER) IS NULL)"""
+
+
+def import_points_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The point table of an import: current nodes with listed keys, projected, typed tag columns."""
+    return I.import_points(current_nodes_query(spark, folder))
+
+
+def import_polygons_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The polygon table of an import: closed areal ways, projected rings, tag columns and planar area."""
+    return I.import_polygons(current_ways_query(spark, folder), current_nodes_query(spark, folder))
