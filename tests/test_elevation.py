@@ -106,3 +106,14 @@ def test_sample_checks_and_regrid(spark):
     assert sum(r["samples"] for r in grid.values()) == 4
     for r in grid.values():
         assert r["x"] == (r["col"] + 0.5) * 100.0 and r["y"] == (r["row"] + 0.5) * 100.0
+
+
+def test_contour_table_ids_are_unique_and_stable(spark):
+    rnd = random.Random(2)
+    heights = {(c, r): round(rnd.uniform(0, 80), 1) for c in range(-5, 15) for r in range(-3, 12)}
+    grid = _grid(spark, heights)
+    first = E.contour_table(E.traced_segments(grid, 10.0))
+    ids = [r["gid"] for r in first.collect()]
+    assert len(ids) == len(set(ids)) == E.trace_contours(grid, 10.0).count()
+    again = E.contour_table(E.traced_segments(grid.repartition(3), 10.0))
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()

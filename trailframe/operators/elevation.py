@@ -126,9 +126,12 @@ def _segment(p: Column, q: Column) -> Column:
     )
 
 
-def trace_contours(grid: DataFrame, interval: float = 10.0) -> DataFrame:
+def traced_segments(grid: DataFrame, interval: float = 10.0) -> DataFrame:
     """Contour segments every ``interval`` across a grid of (col, row, x, y, z) cells.
 
+    Besides the output columns each segment keeps ``k`` (its level is
+    ``k * interval``) and ``segment`` (0 or 1 within its square and level).
+
     For each level L with least corner z < L <= greatest corner z, a corner is
     high when z >= L; each side joining a high and a low corner is cut by
     linear interpolation.  A saddle (high corners diagonal) is resolved by the
@@ -159,19 +162,42 @@ def trace_contours(grid: DataFrame, interval: float = 10.0) -> DataFrame:
     segments = F.when(F.size(cuts) == 2, F.array(_segment(F.get(cuts, 0), F.get(cuts, 1)))).when(
         F.size(cuts) == 4, saddle
     )
-    traced = staged.select("col", "row", "height", F.explode(segments).alias("s")).select(
-        "col", "row", "height", "s.x1", "s.y1", "s.x2", "s.y2"
+    traced = staged.select("col", "row", "k", "height", F.posexplode(segments).alias("segment", "s")).select(
+        "col", "row", "k", "segment", "height", "s.x1", "s.y1", "s.x2", "s.y2"
     )
     return traced.filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
+def trace_contours(grid: DataFrame, interval: float = 10.0) -> DataFrame:
+    """Contour segments: square (col, row), height and end points; see ``traced_segments``."""
+    return traced_segments(grid, interval).select("col", "row", "height", "x1", "y1", "x2", "y2")
+
+
+# Bit layout of a contour segment id: square column and row (21 bits each,
+# offset to be non-negative), level index (13 bits, offset) and segment (1 bit).
+_GID_CELL_OFFSET = 1 << 20
+_GID_LEVEL_OFFSET = 1 << 12
+
+
+def segment_id(col: Column, row: Column, k: Column, segment: Column) -> Column:
+    """A deterministic id of a segment, unique for grids of up to 2^21 cells a side."""
+    c = (col + F.lit(_GID_CELL_OFFSET)).cast("long")
+    r = (row + F.lit(_GID_CELL_OFFSET)).cast("long")
+    lv = (k + F.lit(_GID_LEVEL_OFFSET)).cast("long")
+    return (
+        F.shiftleft(c, 35).bitwiseOR(F.shiftleft(r, 14)).bitwiseOR(F.shiftleft(lv, 1)).bitwiseOR(segment.cast("long"))
+    )
+
+
 def contour_table(segments: DataFrame) -> DataFrame:
-    """Segments as a contour line table (gid, height, the_geom) that the contour layers read.
+    """Traced segments as a contour line table (gid, height, the_geom) that the contour layers read.
 
-    ``gid`` is unique within one run.
+    ``gid`` is derived from the square, level and segment, so a rerun or a
+    retried task gives every segment the same id.
     """
     geom = F.array(
         F.struct(F.col("x1").alias("x"), F.col("y1").alias("y")),
         F.struct(F.col("x2").alias("x"), F.col("y2").alias("y")),
     )
-    return segments.select(F.monotonically_increasing_id().alias("gid"), "height", geom.alias("the_geom"))
+    gid = segment_id(F.col("col"), F.col("row"), F.col("k"), F.col("segment"))
+    return segments.select(gid.alias("gid"), "height", geom.alias("the_geom"))

@@ -44,16 +44,22 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _same_edges(left: DataFrame, right: DataFrame) -> bool:
+    """True when two distinct edge sets are equal, decided by one full outer join."""
+    diff = left.withColumn("l", F.lit(True)).join(right.withColumn("r", F.lit(True)), ["a", "b"], "full_outer")
+    return diff.filter(F.col("l").isNull() | F.col("r").isNull()).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the least node id of its component.
 
     ``nodes`` has a column ``id``; ``edges`` has columns ``a`` and ``b`` (ids,
     undirected).  Returns ``id`` and ``component``.
     """
-    current = _checkpoint(edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct())
+    current = edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct()
     for _ in range(max_rounds):
         after = _checkpoint(_small_star(_large_star(current)))
-        unchanged = after.subtract(current).isEmpty() and current.subtract(after).isEmpty()
+        unchanged = _same_edges(after, current)
         current = after
         if unchanged:
             break

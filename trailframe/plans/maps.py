@@ -95,7 +95,7 @@ def dem_to_contours_query(spark: SparkSession, folder: str, out_root: str | None
     write_table(E.unusable_samples(samples), f"{root}/quarantine")
     write_table(E.regrid_dem(samples), f"{root}/grid")
     grid = read_table(spark, f"{root}/grid")
-    write_table(E.contour_table(E.trace_contours(grid)), f"{root}/contour_lines")
+    write_table(E.contour_table(E.traced_segments(grid)), f"{root}/contour_lines")
     return read_table(spark, f"{root}/contour_lines")
 
 
