@@ -151,19 +151,29 @@ def route_relation_lines(current_relations: DataFrame) -> DataFrame:
     )
 
 
+def _line_rows(classified: DataFrame, geometries: DataFrame, kind: str, crs: TransverseMercator) -> DataFrame:
+    rows = classified.filter(F.col("kind") == kind).drop("refs", "kind")
+    return rows.join(geometries.select("osm_id", "way"), "osm_id", "inner").withColumn(
+        "way", project_points(F.col("way"), crs)
+    )
+
+
 def import_lines(
     current_ways: DataFrame,
     current_nodes: DataFrame,
     current_relations: DataFrame,
     crs: TransverseMercator = POLAND_1992,
+    geometries: DataFrame | None = None,
 ) -> DataFrame:
-    """The line table of an import: line ways with projected geometry, then route relations."""
-    classified = classify_ways(way_tag_columns(current_ways))
-    lines = classified.filter(F.col("kind") == "line").drop("refs", "kind")
-    geometries = way_geometries(current_ways, current_nodes).select("osm_id", "way")
-    ways = lines.join(geometries, "osm_id", "inner").select(
+    """The line table of an import: line ways with projected geometry, then route relations.
+
+    ``geometries`` (from ``way_geometries``) may be passed when it is already
+    computed or stored, so the node join runs once per import.
+    """
+    geometries = way_geometries(current_ways, current_nodes) if geometries is None else geometries
+    ways = _line_rows(classify_ways(way_tag_columns(current_ways)), geometries, "line", crs).select(
         "osm_id",
-        project_points(F.col("way"), crs).alias("way"),
+        "way",
         *S.LINE_TAG_COLUMNS,
         F.lit(None).cast("int").alias("z_order"),
         F.lit(None).cast("float").alias("way_area"),
@@ -174,18 +184,19 @@ def import_lines(
 
 
 def import_polygons(
-    current_ways: DataFrame, current_nodes: DataFrame, crs: TransverseMercator = POLAND_1992
+    current_ways: DataFrame,
+    current_nodes: DataFrame,
+    crs: TransverseMercator = POLAND_1992,
+    geometries: DataFrame | None = None,
 ) -> DataFrame:
     """The polygon table: polygon ways with projected rings and their planar area."""
-    classified = classify_ways(way_tag_columns(current_ways))
-    polygons = classified.filter(F.col("kind") == "polygon").drop("refs", "kind")
-    geometries = way_geometries(current_ways, current_nodes).select("osm_id", "way")
-    projected = polygons.join(geometries, "osm_id", "inner").withColumn("way", project_points(F.col("way"), crs))
+    geometries = way_geometries(current_ways, current_nodes) if geometries is None else geometries
+    projected = _line_rows(classify_ways(way_tag_columns(current_ways)), geometries, "polygon", crs)
     return projected.select(
         "osm_id", "way", *S.LINE_TAG_COLUMNS,
         F.lit(None).cast("int").alias("z_order"),
         ring_area(F.col("way")).cast("float").alias("way_area"),
-    )
+    ).withMetadata("way", {**S.DEFAULT_GEOMETRY_METADATA, "geometry_type": "POLYGON"})
 
 
 def import_points(current_nodes: DataFrame, crs: TransverseMercator = POLAND_1992) -> DataFrame:

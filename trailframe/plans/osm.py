@@ -74,15 +74,37 @@ def osm_quality_issues_query(spark: SparkSession, folder: str, out_root: str | N
     return read_table(spark, f"{root}/quality_issues")
 
 
-def import_tables(
-    nodes: DataFrame, ways: DataFrame, relations: DataFrame, crs: TransverseMercator = POLAND_1992
+def store_current_objects(
+    spark: SparkSession, nodes: DataFrame, ways: DataFrame, relations: DataFrame, root: str
 ) -> dict[str, DataFrame]:
-    """The map tables of an import, from version tables: points, lines, polygons, relation members."""
-    cur_nodes, cur_ways, cur_rels = H.current_nodes(nodes), H.current_ways(ways), H.current_relations(relations)
+    """Store the current objects and the way geometries once; every import table is built from them.
+
+    The current nodes and the node join are the largest shuffles of an
+    import; storing them means each runs once, and a lost executor only costs
+    the stage it was running.
+    """
+    tables = {
+        "current_nodes": H.current_nodes(nodes),
+        "current_ways": H.current_ways(ways),
+        "current_relations": H.current_relations(relations),
+    }
+    stored = {}
+    for name, table in tables.items():
+        write_table(table, f"{root}/{name}")
+        stored[name] = read_table(spark, f"{root}/{name}")
+    write_table(I.way_geometries(stored["current_ways"], stored["current_nodes"]), f"{root}/way_geometries")
+    stored["way_geometries"] = read_table(spark, f"{root}/way_geometries")
+    return stored
+
+
+def import_tables(current: dict[str, DataFrame], crs: TransverseMercator = POLAND_1992) -> dict[str, DataFrame]:
+    """The map tables of an import from stored current objects: points, lines, polygons, members, issues."""
+    cur_nodes, cur_ways, cur_rels = current["current_nodes"], current["current_ways"], current["current_relations"]
+    geometries = current["way_geometries"]
     return {
         "points": I.import_points(cur_nodes, crs),
-        "lines": I.import_lines(cur_ways, cur_nodes, cur_rels, crs),
-        "polygons": I.import_polygons(cur_ways, cur_nodes, crs),
+        "lines": I.import_lines(cur_ways, cur_nodes, cur_rels, crs, geometries),
+        "polygons": I.import_polygons(cur_ways, cur_nodes, crs, geometries),
         "rels": I.relation_way_parts(cur_rels),
         "quality_issues": Q.osm_quality_issues(cur_nodes, cur_ways, cur_rels),
     }
@@ -92,8 +114,9 @@ def import_osm_job(
     spark: SparkSession, nodes: DataFrame, ways: DataFrame, relations: DataFrame, root: str
 ) -> DataFrame:
     """Store every import table under ``root``; return the stored row count per table."""
+    current = store_current_objects(spark, nodes, ways, relations, f"{root}/stage")
     counts = None
-    for name, table in import_tables(nodes, ways, relations).items():
+    for name, table in import_tables(current).items():
         write_table(table, f"{root}/{name}")
         stored = read_table(spark, f"{root}/{name}").groupBy().count().select(F.lit(name).alias("table"), "count")
         counts = stored if counts is None else counts.unionByName(stored)
@@ -126,11 +149,16 @@ def import_trail_inputs(spark: SparkSession, folder: str, root: str) -> tuple[Da
     Storing the import is the hand-over point between the import and the
     track build, as in production: it cuts the lineage of the import plan.
     """
-    nodes = H.current_nodes(SRC.read_nodes(spark, folder))
-    ways = H.current_ways(SRC.read_ways(spark, folder))
-    relations = H.current_relations(SRC.read_relations(spark, folder))
-    write_table(I.import_lines(ways, nodes, relations), f"{root}/lines")
-    write_table(I.relation_way_parts(relations), f"{root}/rels")
+    current = store_current_objects(
+        spark, SRC.read_nodes(spark, folder), SRC.read_ways(spark, folder), SRC.read_relations(spark, folder),
+        f"{root}/stage",
+    )
+    lines = I.import_lines(
+        current["current_ways"], current["current_nodes"], current["current_relations"],
+        geometries=current["way_geometries"],
+    )
+    write_table(lines, f"{root}/lines")
+    write_table(I.relation_way_parts(current["current_relations"]), f"{root}/rels")
     return read_table(spark, f"{root}/lines"), read_table(spark, f"{root}/rels")
 
 
