@@ -97,3 +97,26 @@ def test_relation_parts_and_route_lines(spark):
     assert parts == {8: (0, 2, [5, 6]), 9: (0, 0, [])}
     lines = I.route_relation_lines(rels).collect()
     assert [(r["osm_id"], r["route"], r["way"]) for r in lines] == [(-8, "hiking", None)]
+
+
+def test_staged_import_job_matches_unstaged_plans(spark, odd, scratch):
+    from tests.compare import assert_same
+    from tests.conftest import duck_for
+    from trailframe.operators import history as H
+    from trailframe.plans import osm as O
+    from trailframe.plans import tracks as TP
+    from trailframe.sources import tables as SRC
+    from trailframe.sources.store import read_table
+
+    nodes, ways, rels = SRC.read_nodes(spark, odd), SRC.read_ways(spark, odd), SRC.read_relations(spark, odd)
+    counts = {r["table"]: r["count"] for r in O.import_osm_job(spark, nodes, ways, rels, scratch).collect()}
+    cur_nodes, cur_ways, cur_rels = H.current_nodes(nodes), H.current_ways(ways), H.current_relations(rels)
+    lines = I.import_lines(cur_ways, cur_nodes, cur_rels)
+    stored_lines = read_table(spark, f"{scratch}/lines")
+    assert stored_lines.exceptAll(lines).isEmpty() and lines.exceptAll(stored_lines).isEmpty()
+    assert counts["polygons"] == I.import_polygons(cur_ways, cur_nodes).count()
+    assert counts["points"] == I.import_points(cur_nodes).count()
+    assert_same(read_table(spark, f"{scratch}/quality_issues"), duck_for(odd), O.OSM_QUALITY_ISSUES_SQL)
+    tracks = O.tracks_from_osm_query(spark, odd, f"{scratch}/trails")
+    expected = TP.build_tracks(lines, I.relation_way_parts(cur_rels))
+    assert tracks.exceptAll(expected).isEmpty() and expected.exceptAll(tracks).isEmpty()

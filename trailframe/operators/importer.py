@@ -59,34 +59,43 @@ NODE_KEYS = _keys_for("node", S.NODE_TAG_COLUMNS)
 WAY_KEYS = _keys_for("way", S.LINE_TAG_COLUMNS)
 
 
-def _tag_columns(tags: Column, keys: dict[str, str], columns: tuple[str, ...]) -> list[Column]:
+def with_tag_columns(df: DataFrame, keys: dict[str, str], columns: tuple[str, ...], *keep: str) -> DataFrame:
+    """``keep`` columns plus one column per style column, read from the ``tags`` column.
+
+    All keys are looked up in one higher-order expression that yields an
+    array of values, which is then split into columns.  One expression instead
+    of one per key keeps the plan small for the optimizer.
+    """
+    listed = [c for c in columns if c in keys]
+    lookup = F.transform(
+        F.array(*[F.lit(keys[c]) for c in listed]),
+        lambda key: F.get(F.filter("tags", lambda t: t.getField("k") == key), 0).getField("v"),
+    )
+    staged = df.select(*keep, lookup.alias("_values"))
     out = []
     for c in columns:
         if c not in keys:
             out.append(F.lit(None).cast(S.spark_type(c)).alias(c))
-        elif S.spark_type(c).typeName() == "integer":
-            out.append(parse_int32(tag_value(tags, keys[c])).alias(c))
-        else:
-            out.append(tag_value(tags, keys[c]).alias(c))
-    return out
+            continue
+        value = F.get(F.col("_values"), listed.index(c))
+        out.append((parse_int32(value) if S.spark_type(c).typeName() == "integer" else value).alias(c))
+    return staged.select(*keep, *out)
 
 
 def node_points(current_nodes: DataFrame) -> DataFrame:
     """Typed point table: one column per node key; nodes without any listed key dropped."""
-    tagged = current_nodes.select("id", "lon", "lat", without_coastline(F.col("tags")).alias("tags"))
-    kept = tagged.filter(has_any_key(F.col("tags"), tuple(NODE_KEYS.values())))
-    return kept.select(
-        F.col("id").alias("osm_id"), "lon", "lat", *_tag_columns(F.col("tags"), NODE_KEYS, S.NODE_TAG_COLUMNS)
+    tagged = current_nodes.select(
+        F.col("id").alias("osm_id"), "lon", "lat", without_coastline(F.col("tags")).alias("tags")
     )
+    kept = tagged.filter(has_any_key(F.col("tags"), tuple(NODE_KEYS.values())))
+    return with_tag_columns(kept, NODE_KEYS, S.NODE_TAG_COLUMNS, "osm_id", "lon", "lat")
 
 
 def way_tag_columns(current_ways: DataFrame) -> DataFrame:
     """Current ways with a listed way key: id, refs and the 62 text tag columns."""
-    tagged = current_ways.select("id", "refs", without_coastline(F.col("tags")).alias("tags"))
+    tagged = current_ways.select(F.col("id").alias("osm_id"), "refs", without_coastline(F.col("tags")).alias("tags"))
     kept = tagged.filter(has_any_key(F.col("tags"), tuple(WAY_KEYS.values())))
-    return kept.select(
-        F.col("id").alias("osm_id"), "refs", *_tag_columns(F.col("tags"), WAY_KEYS, S.LINE_TAG_COLUMNS)
-    )
+    return with_tag_columns(kept, WAY_KEYS, S.LINE_TAG_COLUMNS, "osm_id", "refs")
 
 
 def is_closed(refs: Column) -> Column:
@@ -104,21 +113,35 @@ def classify_ways(way_tags: DataFrame) -> DataFrame:
     return way_tags.withColumn("kind", kind)
 
 
-def way_geometries(current_ways: DataFrame, current_nodes: DataFrame) -> DataFrame:
-    """Each way's points (x = lon, y = lat) in reference order and the count of unknown refs.
+def way_points(current_ways: DataFrame, current_nodes: DataFrame) -> DataFrame:
+    """Every current way's known points (x = lon, y = lat) in reference order, and its unknown refs.
 
-    Ways with fewer than two known points are absent.
+    One row per current way, also for ways with fewer than two known points,
+    so the same join serves geometry assembly and reference checks.
     """
-    refs = current_ways.select(F.col("id").alias("osm_id"), F.posexplode("refs").alias("pos", "ref"))
+    refs = current_ways.select(F.col("id").alias("osm_id"), F.posexplode_outer("refs").alias("pos", "ref"))
     coords = current_nodes.select(F.col("id").alias("ref"), "lon", "lat", F.lit(True).alias("known"))
     located = refs.join(coords, "ref", "left")
     point = F.when(F.col("known"), F.struct("pos", F.col("lon").alias("x"), F.col("lat").alias("y")))
     grouped = located.groupBy("osm_id").agg(
         F.sort_array(F.collect_list(point)).alias("points"),
-        F.count(F.when(F.col("known").isNull(), F.lit(1))).cast("int").alias("skipped"),
+        F.count(F.when(F.col("ref").isNotNull() & F.col("known").isNull(), F.lit(1))).cast("int").alias("skipped"),
     )
     way = F.transform("points", lambda p: F.struct(p.getField("x").alias("x"), p.getField("y").alias("y")))
-    return grouped.filter(F.size("points") >= 2).select("osm_id", way.alias("way"), "skipped")
+    return grouped.select("osm_id", way.alias("way"), "skipped")
+
+
+def geometries_from_points(points: DataFrame) -> DataFrame:
+    """Ways with at least two known points: osm_id, way, skipped."""
+    return points.filter(F.size("way") >= 2)
+
+
+def way_geometries(current_ways: DataFrame, current_nodes: DataFrame) -> DataFrame:
+    """Each way's points (x = lon, y = lat) in reference order and the count of unknown refs.
+
+    Ways with fewer than two known points are absent.
+    """
+    return geometries_from_points(way_points(current_ways, current_nodes))
 
 
 def polygon_areas(classified: DataFrame, geometries: DataFrame, crs: TransverseMercator = POLAND_1992) -> DataFrame:
@@ -140,12 +163,13 @@ def relation_way_parts(current_relations: DataFrame) -> DataFrame:
 
 def route_relation_lines(current_relations: DataFrame) -> DataFrame:
     """One line row per route relation: negative id, no geometry, tags as columns."""
-    tags = without_coastline(F.col("tags"))
-    routes = current_relations.filter(tag_value(F.col("tags"), "type") == F.lit("route"))
-    return routes.select(
-        (-F.col("id")).alias("osm_id"),
+    routes = current_relations.filter(tag_value(F.col("tags"), "type") == F.lit("route")).select(
+        (-F.col("id")).alias("osm_id"), without_coastline(F.col("tags")).alias("tags")
+    )
+    return with_tag_columns(routes, WAY_KEYS, S.LINE_TAG_COLUMNS, "osm_id").select(
+        "osm_id",
         F.lit(None).cast(S.GEOMETRY).alias("way"),
-        *_tag_columns(tags, WAY_KEYS, S.LINE_TAG_COLUMNS),
+        *S.LINE_TAG_COLUMNS,
         F.lit(None).cast("int").alias("z_order"),
         F.lit(None).cast("float").alias("way_area"),
     )

@@ -77,7 +77,7 @@ def osm_quality_issues_query(spark: SparkSession, folder: str, out_root: str | N
 def store_current_objects(
     spark: SparkSession, nodes: DataFrame, ways: DataFrame, relations: DataFrame, root: str
 ) -> dict[str, DataFrame]:
-    """Store the current objects and the way geometries once; every import table is built from them.
+    """Store the current objects and the way points once; every import table is built from them.
 
     The current nodes and the node join are the largest shuffles of an
     import; storing them means each runs once, and a lost executor only costs
@@ -92,8 +92,9 @@ def store_current_objects(
     for name, table in tables.items():
         write_table(table, f"{root}/{name}")
         stored[name] = read_table(spark, f"{root}/{name}")
-    write_table(I.way_geometries(stored["current_ways"], stored["current_nodes"]), f"{root}/way_geometries")
-    stored["way_geometries"] = read_table(spark, f"{root}/way_geometries")
+    write_table(I.way_points(stored["current_ways"], stored["current_nodes"]), f"{root}/way_points")
+    stored["way_points"] = read_table(spark, f"{root}/way_points")
+    stored["way_geometries"] = I.geometries_from_points(stored["way_points"])
     return stored
 
 
@@ -106,7 +107,7 @@ def import_tables(current: dict[str, DataFrame], crs: TransverseMercator = POLAN
         "lines": I.import_lines(cur_ways, cur_nodes, cur_rels, crs, geometries),
         "polygons": I.import_polygons(cur_ways, cur_nodes, crs, geometries),
         "rels": I.relation_way_parts(cur_rels),
-        "quality_issues": Q.osm_quality_issues(cur_nodes, cur_ways, cur_rels),
+        "quality_issues": Q.osm_quality_issues(cur_nodes, cur_ways, cur_rels, current["way_points"]),
     }
 
 
