@@ -23,11 +23,14 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest neighbourhood member."""
+    """Connect every larger neighbour of a node to the node's smallest neighbourhood member.
+
+    Duplicates are left in; the small-star step that always follows removes them.
+    """
     directed = _both_directions(edges)
     smallest = directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     larger = directed.filter(F.col("b") > F.col("a"))
-    return larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
