@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailframe.runtime import shared_dir
+from trailframe.runtime import stage
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -42,9 +42,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).filter(F.col("a") != F.col("b")).distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
 
 
 def _same_edges(left: DataFrame, right: DataFrame) -> bool:
@@ -61,7 +58,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     current = edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct()
     for _ in range(max_rounds):
-        after = _checkpoint(_small_star(_large_star(current)))
+        after = stage(_small_star(_large_star(current)))
         unchanged = _same_edges(after, current)
         current = after
         if unchanged:

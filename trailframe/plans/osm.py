@@ -167,7 +167,7 @@ def tracks_from_osm_query(spark: SparkSession, folder: str, out_root: str | None
     """Import lines and relation members from raw objects, then build and store the full track table."""
     root = out_root or output_root(spark, "tracks_from_osm")
     lines, rels = import_trail_inputs(spark, folder, f"{root}/import")
-    return TP.write_tracks(TP.build_tracks(lines, rels, TP.staged_trail_rows(lines)), f"{root}/tracks")
+    return TP.write_tracks(TP.build_tracks_staged(lines, rels), f"{root}/tracks")
 
 
 def tracks_simple_from_osm_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:

@@ -45,3 +45,13 @@ def output_root(spark: SparkSession, job: str) -> str:
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name inside the shared folder for one run's intermediate tables."""
     return f"{shared_dir(spark)}/trailframe-runs/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts lineage, so a lost executor only costs the stages after the stage
+    point, and lets a result that several branches read be computed once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
