@@ -1,6 +1,7 @@
 """Versioned tables: a rewrite replaces the table, an unfinished write is never visible."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from trailframe.sources.store import TableNotFound, read_table, write_table
 
@@ -26,3 +27,17 @@ def test_metadata_survives_the_store(spark, scratch):
     df = spark.range(2).withMetadata("id", {"srid": 2180})
     write_table(df, f"{scratch}/t")
     assert read_table(spark, f"{scratch}/t").schema["id"].metadata == {"srid": 2180}
+
+
+def test_sources_read_other_formats_with_the_same_schema(spark, sf0001, scratch):
+    from trailframe.sources import tables as SRC
+
+    lines = SRC.read_lines(spark, sf0001)
+    lines.write.orc(f"{scratch}/osm_line.orc")
+    from_orc = SRC.read_lines(spark, scratch, fmt="orc")
+    assert from_orc.schema.simpleString() == lines.schema.simpleString()
+    assert from_orc.exceptAll(lines).isEmpty() and lines.exceptAll(from_orc).isEmpty()
+    # Conforming reorders columns and casts them to the schema's types.
+    loose = spark.read.orc(f"{scratch}/osm_line.orc").select(F.col("osm_id").cast("string"), "name")
+    conformed = SRC.conform(loose.select("name", "osm_id"), lines.select("osm_id", "name").schema)
+    assert conformed.columns == ["osm_id", "name"] and conformed.schema["osm_id"].dataType.typeName() == "long"

@@ -47,7 +47,11 @@ def write_table(
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
 ) -> str:
-    """Write ``df`` as the new version of the table at ``root``; return the version path."""
+    """Write ``df`` as the new version of the table at ``root``; return the version path.
+
+    Parquet keeps the column metadata (for example the geometry's projection)
+    in its footer, so a stored table reads back with it.
+    """
     spark = df.sparkSession
     version = _new_version()
     path = f"{root.rstrip('/')}/data/version={version}"
