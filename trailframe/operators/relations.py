@@ -41,19 +41,21 @@ def member_slices(rel_trails: DataFrame, *attributes: str, slice_size: int = MEM
 
     One relation may hold a large share of all member ways; exploding its list
     in one task would leave that task with that share of the work.  The slices
-    are spread round-robin over the shuffle partitions before they are
-    exploded, so a long list is worked on by many tasks.
+    are spread over the shuffle partitions before they are exploded, so a
+    long list is worked on by many tasks.
     """
     n = F.size("parts")
     slices = F.sequence(F.lit(0), F.greatest(F.ceil(n / F.lit(slice_size)).cast("int") - 1, F.lit(0)))
     cut = rel_trails.select("rel_id", *attributes, "parts", F.explode(slices).alias("k")).select(
         "rel_id",
         *attributes,
+        "k",
         (F.col("k") * F.lit(slice_size)).alias("offset"),
         F.slice("parts", F.col("k") * F.lit(slice_size) + 1, slice_size).alias("piece"),
     )
-    partitions = int(rel_trails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut.repartition(partitions)
+    # Hashing on (relation, slice) sends the slices of one long list to
+    # different partitions, and leaves the partition count to adaptive execution.
+    return cut.repartition("rel_id", "k").drop("k")
 
 
 def relation_members(rel_trails: DataFrame, *attributes: str) -> DataFrame:
