@@ -3,9 +3,7 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
-from trailframe.functions.projection import POLAND_1992, project
+from trailframe.functions.projection import POLAND_1992, with_projection
 
 
 def _inverse(x, y, crs=POLAND_1992):
@@ -37,8 +35,7 @@ def _inverse(x, y, crs=POLAND_1992):
 
 def _project(spark, points):
     df = spark.createDataFrame(points, "lon double, lat double")
-    x, y = project(F.col("lon"), F.col("lat"))
-    return [(r["lon"], r["lat"], r["x"], r["y"]) for r in df.select("lon", "lat", x.alias("x"), y.alias("y")).collect()]
+    return [(r["lon"], r["lat"], r["x"], r["y"]) for r in with_projection(df).collect()]
 
 
 def test_fixed_points(spark):

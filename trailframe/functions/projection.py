@@ -5,7 +5,8 @@ series to sixth order in the third flattening (Karney, "Transverse Mercator
 with an accuracy of a few nanometers", J. Geodesy 85, 2011).  Within a few
 thousand kilometres of the central meridian the series is accurate to well
 under a millimetre.  Everything is built from Spark's math functions, so the
-projection runs inside generated code.
+projection runs inside generated code.  Geometries are projected by
+projecting their nodes before the points are assembled into lines.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -77,50 +78,47 @@ def meridian_offset(crs: TransverseMercator) -> float:
     return radius * (xi + sum(a * math.sin(2 * (j + 1) * xi) for j, a in enumerate(alpha)))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Keeps the expression tree linear where a term is used many times.
+def with_projection(
+    df: DataFrame,
+    lon: str = "lon",
+    lat: str = "lat",
+    x: str = "x",
+    y: str = "y",
+    crs: TransverseMercator = POLAND_1992,
+) -> DataFrame:
+    """``df`` with easting ``x`` and northing ``y`` (metres) of the degree columns ``lon``, ``lat``.
+
+    The series shares its intermediate terms, so they are computed as columns
+    in successive projections; Catalyst keeps those projections apart rather
+    than repeat the shared terms, and the whole chain runs in generated code.
+    A NULL coordinate gives NULL x and y.
     """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def projected(lon: Column, lat: Column, crs: TransverseMercator = POLAND_1992) -> Column:
-    """Easting and northing in metres of (lon, lat) in degrees, as ``struct<x, y>``."""
     e, radius, alpha = _series(crs)
     scale = crs.k0 * radius
     northing0 = crs.false_northing - crs.k0 * meridian_offset(crs)
-    lam = F.radians(lon - F.lit(crs.lon0))
-    sin_phi = F.sin(F.radians(lat))
-    conformal = F.sinh(F.atanh(sin_phi) - F.lit(e) * F.atanh(F.lit(e) * sin_phi))
-
-    def from_angles(p: Column) -> Column:
-        xi_p, eta_p = p.getField("xi"), p.getField("eta")
-        xi, eta = xi_p, eta_p
-        for j, a in enumerate(alpha, start=1):
-            xi = xi + F.lit(a) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
-            eta = eta + F.lit(a) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
-        return F.struct(
-            (F.lit(crs.false_easting) + F.lit(scale) * eta).alias("x"),
-            (F.lit(northing0) + F.lit(scale) * xi).alias("y"),
-        )
-
-    def from_conformal(t: Column) -> Column:
-        angles = F.struct(
-            F.atan2(t, F.cos(lam)).alias("xi"),
-            F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t)).alias("eta"),
-        )
-        return _let(angles, from_angles)
-
-    return F.when(lon.isNotNull() & lat.isNotNull(), _let(conformal, from_conformal))
-
-
-def project(lon: Column, lat: Column, crs: TransverseMercator = POLAND_1992) -> tuple[Column, Column]:
-    """Easting and northing columns of (lon, lat); select both in one projection."""
-    p = projected(lon, lat, crs)
-    return p.getField("x"), p.getField("y")
-
-
-def project_points(geom: Column, crs: TransverseMercator = POLAND_1992) -> Column:
-    """Project every (x = lon, y = lat) point of a geometry array."""
-    return F.transform(geom, lambda p: projected(p.getField("x"), p.getField("y"), crs))
+    tmp = ["__tm_lam", "__tm_sin", "__tm_t", "__tm_xi", "__tm_eta"]
+    staged = df.select(
+        "*",
+        F.radians(F.col(lon) - F.lit(crs.lon0)).alias(tmp[0]),
+        F.sin(F.radians(F.col(lat))).alias(tmp[1]),
+    )
+    sin_phi = F.col(tmp[1])
+    staged = staged.select(
+        "*", F.sinh(F.atanh(sin_phi) - F.lit(e) * F.atanh(F.lit(e) * sin_phi)).alias(tmp[2])
+    )
+    lam, t = F.col(tmp[0]), F.col(tmp[2])
+    staged = staged.select(
+        "*",
+        F.atan2(t, F.cos(lam)).alias(tmp[3]),
+        F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t)).alias(tmp[4]),
+    )
+    xi_p, eta_p = F.col(tmp[3]), F.col(tmp[4])
+    xi, eta = xi_p, eta_p
+    for j, a in enumerate(alpha, start=1):
+        xi = xi + F.lit(a) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
+        eta = eta + F.lit(a) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
+    return staged.select(
+        "*",
+        (F.lit(crs.false_easting) + F.lit(scale) * eta).alias(x),
+        (F.lit(northing0) + F.lit(scale) * xi).alias(y),
+    ).drop(*tmp)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailframe.functions.projection import POLAND_1992, TransverseMercator, project
+from trailframe.functions.projection import POLAND_1992, TransverseMercator, with_projection
 
 # Marker of a void (no data) sample in the raw elevation tiles.
 VOID = -32768.0
@@ -58,8 +58,7 @@ def dem_sample_checks(samples: DataFrame) -> DataFrame:
 
 def regrid_dem(samples: DataFrame, cell: float = 100.0, crs: TransverseMercator = POLAND_1992) -> DataFrame:
     """Mean height of the usable samples per grid cell, placed at the cell centre."""
-    x, y = project(F.col("lon"), F.col("lat"), crs)
-    usable = samples.filter(is_usable(F.col("z"))).select(x.alias("x"), y.alias("y"), "z")
+    usable = with_projection(samples.filter(is_usable(F.col("z"))).select("lon", "lat", "z"), crs=crs)
     cells = usable.select(
         F.floor(F.col("x") / F.lit(cell)).cast("int").alias("col"),
         F.floor(F.col("y") / F.lit(cell)).cast("int").alias("row"),

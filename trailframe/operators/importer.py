@@ -9,7 +9,8 @@ imported.
 Way geometry is assembled by exploding node references with their position,
 joining them to the current nodes (the largest shuffle of the import,
 projected to id and coordinates only) and re-collecting each way's points in
-reference order.  A way's reference list is bounded by OSM's per-way node
+reference order.  For map tables the nodes are projected before the join, so
+each node is projected once, in generated code.  A way's reference list is bounded by OSM's per-way node
 limit, so each collected group is small.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trailframe import schema as S
 from trailframe.functions.geometry import ring_area
-from trailframe.functions.projection import POLAND_1992, TransverseMercator, project, project_points
+from trailframe.functions.projection import POLAND_1992, TransverseMercator, with_projection
 
 
 def without_coastline(tags: Column) -> Column:
@@ -113,16 +114,20 @@ def classify_ways(way_tags: DataFrame) -> DataFrame:
     return way_tags.withColumn("kind", kind)
 
 
-def way_points(current_ways: DataFrame, current_nodes: DataFrame) -> DataFrame:
-    """Every current way's known points (x = lon, y = lat) in reference order, and its unknown refs.
+def way_points(current_ways: DataFrame, current_nodes: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
+    """Every current way's known points in reference order, and its count of unknown refs.
 
-    One row per current way, also for ways with fewer than two known points,
-    so the same join serves geometry assembly and reference checks.
+    Points take the node columns ``x`` and ``y`` (longitude and latitude by
+    default; pass projected nodes to get map coordinates).  One row per
+    current way, also for ways with fewer than two known points, so the same
+    join serves geometry assembly and reference checks.
     """
     refs = current_ways.select(F.col("id").alias("osm_id"), F.posexplode_outer("refs").alias("pos", "ref"))
-    coords = current_nodes.select(F.col("id").alias("ref"), "lon", "lat", F.lit(True).alias("known"))
+    coords = current_nodes.select(
+        F.col("id").alias("ref"), F.col(x).alias("px"), F.col(y).alias("py"), F.lit(True).alias("known")
+    )
     located = refs.join(coords, "ref", "left")
-    point = F.when(F.col("known"), F.struct("pos", F.col("lon").alias("x"), F.col("lat").alias("y")))
+    point = F.when(F.col("known"), F.struct("pos", F.col("px").alias("x"), F.col("py").alias("y")))
     grouped = located.groupBy("osm_id").agg(
         F.sort_array(F.collect_list(point)).alias("points"),
         F.count(F.when(F.col("ref").isNotNull() & F.col("known").isNull(), F.lit(1))).cast("int").alias("skipped"),
@@ -131,6 +136,11 @@ def way_points(current_ways: DataFrame, current_nodes: DataFrame) -> DataFrame:
     return grouped.select("osm_id", way.alias("way"), "skipped")
 
 
+def projected_nodes(current_nodes: DataFrame, crs: TransverseMercator = POLAND_1992) -> DataFrame:
+    """Node ids with their position in map metres (x, y)."""
+    return with_projection(current_nodes.select("id", "lon", "lat"), crs=crs).select("id", "x", "y")
+
+
 def geometries_from_points(points: DataFrame) -> DataFrame:
     """Ways with at least two known points: osm_id, way, skipped."""
     return points.filter(F.size("way") >= 2)
@@ -144,11 +154,21 @@ def way_geometries(current_ways: DataFrame, current_nodes: DataFrame) -> DataFra
     return geometries_from_points(way_points(current_ways, current_nodes))
 
 
-def polygon_areas(classified: DataFrame, geometries: DataFrame, crs: TransverseMercator = POLAND_1992) -> DataFrame:
-    """Planar area in square metres of each polygon way with a geometry, in map coordinates."""
+def polygon_areas(classified: DataFrame, projected_geometries: DataFrame) -> DataFrame:
+    """Planar area in square metres of each polygon way with a geometry, in map coordinates.
+
+    ``projected_geometries`` are way geometries assembled from projected nodes.
+    """
     polygons = classified.filter(F.col("kind") == "polygon").select("osm_id")
-    rings = geometries.join(polygons, "osm_id", "left_semi")
-    return rings.select("osm_id", ring_area(project_points(F.col("way"), crs)).alias("way_area"))
+    rings = projected_geometries.join(polygons, "osm_id", "left_semi")
+    return rings.select("osm_id", ring_area(F.col("way")).alias("way_area"))
+
+
+def projected_geometries(
+    current_ways: DataFrame, current_nodes: DataFrame, crs: TransverseMercator = POLAND_1992
+) -> DataFrame:
+    """Way geometries in map metres: nodes are projected first, then assembled."""
+    return geometries_from_points(way_points(current_ways, projected_nodes(current_nodes, crs), "x", "y"))
 
 
 def relation_way_parts(current_relations: DataFrame) -> DataFrame:
@@ -175,11 +195,9 @@ def route_relation_lines(current_relations: DataFrame) -> DataFrame:
     )
 
 
-def _line_rows(classified: DataFrame, geometries: DataFrame, kind: str, crs: TransverseMercator) -> DataFrame:
+def _line_rows(classified: DataFrame, geometries: DataFrame, kind: str) -> DataFrame:
     rows = classified.filter(F.col("kind") == kind).drop("refs", "kind")
-    return rows.join(geometries.select("osm_id", "way"), "osm_id", "inner").withColumn(
-        "way", project_points(F.col("way"), crs)
-    )
+    return rows.join(geometries.select("osm_id", "way"), "osm_id", "inner")
 
 
 def import_lines(
@@ -191,11 +209,12 @@ def import_lines(
 ) -> DataFrame:
     """The line table of an import: line ways with projected geometry, then route relations.
 
-    ``geometries`` (from ``way_geometries``) may be passed when it is already
-    computed or stored, so the node join runs once per import.
+    ``geometries`` (from ``projected_geometries``, in map metres) may be
+    passed when it is already computed or stored, so the node join runs once
+    per import.
     """
-    geometries = way_geometries(current_ways, current_nodes) if geometries is None else geometries
-    ways = _line_rows(classify_ways(way_tag_columns(current_ways)), geometries, "line", crs).select(
+    geometries = projected_geometries(current_ways, current_nodes, crs) if geometries is None else geometries
+    ways = _line_rows(classify_ways(way_tag_columns(current_ways)), geometries, "line").select(
         "osm_id",
         "way",
         *S.LINE_TAG_COLUMNS,
@@ -214,8 +233,8 @@ def import_polygons(
     geometries: DataFrame | None = None,
 ) -> DataFrame:
     """The polygon table: polygon ways with projected rings and their planar area."""
-    geometries = way_geometries(current_ways, current_nodes) if geometries is None else geometries
-    projected = _line_rows(classify_ways(way_tag_columns(current_ways)), geometries, "polygon", crs)
+    geometries = projected_geometries(current_ways, current_nodes, crs) if geometries is None else geometries
+    projected = _line_rows(classify_ways(way_tag_columns(current_ways)), geometries, "polygon")
     return projected.select(
         "osm_id", "way", *S.LINE_TAG_COLUMNS,
         F.lit(None).cast("int").alias("z_order"),
@@ -225,6 +244,5 @@ def import_polygons(
 
 def import_points(current_nodes: DataFrame, crs: TransverseMercator = POLAND_1992) -> DataFrame:
     """The point table: typed node columns with the projected position."""
-    points = node_points(current_nodes)
-    x, y = project(F.col("lon"), F.col("lat"), crs)
-    return points.select("osm_id", x.alias("x"), y.alias("y"), *S.NODE_TAG_COLUMNS)
+    points = with_projection(node_points(current_nodes), crs=crs)
+    return points.select("osm_id", "x", "y", *S.NODE_TAG_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailframe.functions.projection import POLAND_1992, TransverseMercator, project
+from trailframe.functions.projection import POLAND_1992, TransverseMercator, with_projection
 from trailframe.operators import history as H
 from trailframe.operators import importer as I
 from trailframe.operators import quality as Q
@@ -38,8 +38,7 @@ def current_relations_query(spark: SparkSession, folder: str) -> DataFrame:
 def project_node_coordinates_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every node row with coordinates, projected into the map's metres."""
     nodes = SRC.read_nodes(spark, folder).filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    x, y = project(F.col("lon"), F.col("lat"))
-    return nodes.select("id", "version", x.alias("x"), y.alias("y"))
+    return with_projection(nodes.select("id", "version", "lon", "lat")).select("id", "version", "x", "y")
 
 
 def node_points_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +56,7 @@ def classify_ways_query(spark: SparkSession, folder: str) -> DataFrame:
 def polygon_areas_query(spark: SparkSession, folder: str) -> DataFrame:
     ways = current_ways_query(spark, folder)
     nodes = current_nodes_query(spark, folder)
-    return I.polygon_areas(I.classify_ways(I.way_tag_columns(ways)), I.way_geometries(ways, nodes))
+    return I.polygon_areas(I.classify_ways(I.way_tag_columns(ways)), I.projected_geometries(ways, nodes))
 
 
 def relation_way_parts_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +76,7 @@ def osm_quality_issues_query(spark: SparkSession, folder: str, out_root: str | N
 def store_current_objects(
     spark: SparkSession, nodes: DataFrame, ways: DataFrame, relations: DataFrame, root: str
 ) -> dict[str, DataFrame]:
-    """Store the current objects and the way points once; every import table is built from them.
+    """Store the current objects and the way points (in map metres) once; every import table is built from them.
 
     The current nodes and the node join are the largest shuffles of an
     import; storing them means each runs once, and a lost executor only costs
@@ -92,7 +91,8 @@ def store_current_objects(
     for name, table in tables.items():
         write_table(table, f"{root}/{name}")
         stored[name] = read_table(spark, f"{root}/{name}")
-    write_table(I.way_points(stored["current_ways"], stored["current_nodes"]), f"{root}/way_points")
+    projected = I.projected_nodes(stored["current_nodes"])
+    write_table(I.way_points(stored["current_ways"], projected, "x", "y"), f"{root}/way_points")
     stored["way_points"] = read_table(spark, f"{root}/way_points")
     stored["way_geometries"] = I.geometries_from_points(stored["way_points"])
     return stored
