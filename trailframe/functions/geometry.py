@@ -33,11 +33,13 @@ def has_points(geom: Column | str) -> Column:
 
 
 def xs(geom: Column | str) -> Column:
-    return F.transform(_col(geom), lambda p: p.getField("x"))
+    """The x of every point, as an array."""
+    return _col(geom).getField("x")
 
 
 def ys(geom: Column | str) -> Column:
-    return F.transform(_col(geom), lambda p: p.getField("y"))
+    """The y of every point, as an array."""
+    return _col(geom).getField("y")
 
 
 def extent(geom: Column | str) -> dict[str, Column]:

@@ -84,8 +84,9 @@ def contour_layer(contours: DataFrame, layer: int) -> DataFrame:
 def contour_layers(contours: DataFrame) -> DataFrame:
     """One row per (contour, layer) membership."""
     level = contour_level("height")
-    memberships = F.array_compact(F.array(*[F.when(in_layer(l, level), F.lit(l)) for l in LAYERS]))
-    return contours.select("gid", F.explode(memberships).alias("layer"), "height")
+    candidates = F.array(*[F.when(in_layer(l, level), F.lit(l)) for l in LAYERS])
+    exploded = contours.select("gid", F.explode(candidates).alias("layer"), "height")
+    return exploded.filter(F.col("layer").isNotNull())
 
 
 def _rule_struct(rule: StyleRule, height: Column) -> Column:
@@ -100,15 +101,16 @@ def _rule_struct(rule: StyleRule, height: Column) -> Column:
     )
 
 
-def _matching_rules(rules: tuple[StyleRule, ...], height: Column) -> Column:
+def _rule_candidates(rules: tuple[StyleRule, ...], height: Column) -> Column:
+    """One entry per rule: the rule when its layer holds the contour, else NULL."""
     level = contour_level(height)
-    return F.array_compact(F.array(*[F.when(in_layer(r.layer, level), _rule_struct(r, height)) for r in rules]))
+    return F.array(*[F.when(in_layer(r.layer, level), _rule_struct(r, height)) for r in rules])
 
 
 def contour_style_bands(contours: DataFrame, rules: tuple[StyleRule, ...] = STYLE_RULES) -> DataFrame:
     """Every contour with each rule that draws it: the rule's band, stroke and label."""
-    bands = contours.select("gid", F.explode(_matching_rules(rules, F.col("height"))).alias("rule"))
-    return bands.select("gid", "rule.*")
+    bands = contours.select("gid", F.explode(_rule_candidates(rules, F.col("height"))).alias("rule"))
+    return bands.filter(F.col("rule").isNotNull()).select("gid", "rule.*")
 
 
 def rules_at_scale(scale: int, rules: tuple[StyleRule, ...] = STYLE_RULES) -> tuple[StyleRule, ...]:
@@ -128,8 +130,8 @@ def contour_features(contours: DataFrame, scale: int, rules: tuple[StyleRule, ..
             "gid", "height", "the_geom", *[c.alias(n) for n, c in _empty_style().items()]
         )
     styled = contours.select(
-        "gid", "height", "the_geom", F.explode(_matching_rules(active, F.col("height"))).alias("rule")
-    )
+        "gid", "height", "the_geom", F.explode(_rule_candidates(active, F.col("height"))).alias("rule")
+    ).filter(F.col("rule").isNotNull())
     return styled.select(
         "gid", "height", "the_geom", "rule.layer", "rule.stroke", "rule.stroke_width", "rule.linejoin", "rule.label"
     )

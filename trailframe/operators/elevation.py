@@ -150,7 +150,14 @@ def traced_segments(grid: DataFrame, interval: float = 10.0) -> DataFrame:
     )
     L = F.col("height")
     bottom, right, top, left = _cut("c00", "c10", L), _cut("c10", "c11", L), _cut("c01", "c11", L), _cut("c00", "c01", L)
-    cuts = F.array_compact(F.array(bottom, right, top, left))
+    sides = [bottom, right, top, left]
+    crossings = sum(F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in sides)
+    first_cut = F.coalesce(*sides)
+    second_cut = (
+        F.when(bottom.isNotNull(), F.coalesce(right, top, left))
+        .when(right.isNotNull(), F.coalesce(top, left))
+        .otherwise(left)
+    )
     high = {n: F.col(f"z_{n}") >= L for n in CORNERS}
     mean_high = (F.col("z_c00") + F.col("z_c10") + F.col("z_c01") + F.col("z_c11")) / F.lit(4.0) >= L
     # Pairing around c10 and c01, or around c00 and c11.
@@ -158,9 +165,7 @@ def traced_segments(grid: DataFrame, interval: float = 10.0) -> DataFrame:
     around_c00_c11 = F.array(_segment(bottom, left), _segment(right, top))
     c00_c11_high = high["c00"] & high["c11"]
     saddle = F.when(mean_high == c00_c11_high, around_c10_c01).otherwise(around_c00_c11)
-    segments = F.when(F.size(cuts) == 2, F.array(_segment(F.get(cuts, 0), F.get(cuts, 1)))).when(
-        F.size(cuts) == 4, saddle
-    )
+    segments = F.when(crossings == 2, F.array(_segment(first_cut, second_cut))).when(crossings == 4, saddle)
     traced = staged.select("col", "row", "k", "height", F.posexplode(segments).alias("segment", "s")).select(
         "col", "row", "k", "segment", "height", "s.x1", "s.y1", "s.x2", "s.y2"
     )

@@ -25,15 +25,21 @@ from trailframe.functions.projection import POLAND_1992, TransverseMercator, wit
 
 
 def without_coastline(tags: Column) -> Column:
-    """The tag list without natural=coastline pairs (compared null-safely)."""
-    return F.filter(
+    """The tag list without natural=coastline pairs.
+
+    Only lists that hold such a pair are filtered, so almost every row takes
+    the generated-code path.
+    """
+    coastline = F.struct(F.lit("natural").alias("k"), F.lit("coastline").alias("v"))
+    filtered = F.filter(
         tags, lambda t: ~(t.getField("k").eqNullSafe("natural") & t.getField("v").eqNullSafe("coastline"))
     )
+    return F.when(F.coalesce(F.array_contains(tags, coastline), F.lit(False)), filtered).otherwise(tags)
 
 
 def tag_value(tags: Column, key: str) -> Column:
     """Value of the first pair with exactly this key; NULL when absent."""
-    return F.get(F.filter(tags, lambda t: t.getField("k") == F.lit(key)), 0).getField("v")
+    return F.get(tags.getField("v"), F.array_position(tags.getField("k"), F.lit(key)).cast("int") - 1)
 
 
 def parse_int32(value: Column) -> Column:
@@ -43,7 +49,8 @@ def parse_int32(value: Column) -> Column:
 
 
 def has_any_key(tags: Column, keys: tuple[str, ...]) -> Column:
-    return F.exists(tags, lambda t: t.getField("k").isin(*keys))
+    """True when some pair has one of the keys."""
+    return F.coalesce(F.arrays_overlap(tags.getField("k"), F.array(*[F.lit(k) for k in keys])), F.lit(False))
 
 
 def _keys_for(kind: str, columns: tuple[str, ...]) -> dict[str, str]:
@@ -63,15 +70,12 @@ WAY_KEYS = _keys_for("way", S.LINE_TAG_COLUMNS)
 def with_tag_columns(df: DataFrame, keys: dict[str, str], columns: tuple[str, ...], *keep: str) -> DataFrame:
     """``keep`` columns plus one column per style column, read from the ``tags`` column.
 
-    All keys are looked up in one higher-order expression that yields an
-    array of values, which is then split into columns.  One expression instead
-    of one per key keeps the plan small for the optimizer.
+    All keys are looked up into one array of values, which is then split into
+    columns; one projected array instead of one expression per key keeps the
+    plan small for the optimizer.
     """
     listed = [c for c in columns if c in keys]
-    lookup = F.transform(
-        F.array(*[F.lit(keys[c]) for c in listed]),
-        lambda key: F.get(F.filter("tags", lambda t: t.getField("k") == key), 0).getField("v"),
-    )
+    lookup = F.array(*[tag_value(F.col("tags"), keys[c]) for c in listed])
     staged = df.select(*keep, lookup.alias("_values"))
     out = []
     for c in columns:
@@ -132,7 +136,7 @@ def way_points(current_ways: DataFrame, current_nodes: DataFrame, x: str = "lon"
         F.sort_array(F.collect_list(point)).alias("points"),
         F.count(F.when(F.col("ref").isNotNull() & F.col("known").isNull(), F.lit(1))).cast("int").alias("skipped"),
     )
-    way = F.transform("points", lambda p: F.struct(p.getField("x").alias("x"), p.getField("y").alias("y")))
+    way = F.arrays_zip(F.col("points").getField("x"), F.col("points").getField("y")).cast(S.GEOMETRY)
     return grouped.select("osm_id", way.alias("way"), "skipped")
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailframe import schema as S
+
 _COMMON = [
     T.StructField("_id", T.LongType()),
     T.StructField("_version", T.IntegerType()),
@@ -83,10 +85,8 @@ def _common(df: DataFrame) -> list:
 
 
 def _tags() -> F.Column:
-    return F.coalesce(
-        F.transform("tag", lambda t: F.struct(t.getField("_k").alias("k"), t.getField("_v").alias("v"))),
-        F.array().cast("array<struct<k:string,v:string>>"),
-    )
+    # Struct casts rename the attribute fields by position: _k, _v -> k, v.
+    return F.coalesce(F.col("tag").cast(S.TAGS), F.array().cast(S.TAGS))
 
 
 def read_osm_xml(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -95,18 +95,10 @@ def read_osm_xml(spark: SparkSession, path: str, kind: str) -> DataFrame:
     if kind == "node":
         return df.select(*_common(df), F.col("_lon").alias("lon"), F.col("_lat").alias("lat"), _tags().alias("tags"))
     if kind == "way":
-        refs = F.coalesce(F.transform("nd", lambda n: n.getField("_ref")), F.array().cast("array<bigint>"))
+        refs = F.coalesce(F.col("nd").getField("_ref"), F.array().cast("array<bigint>"))
         return df.select(*_common(df), refs.alias("refs"), _tags().alias("tags"))
     if kind == "relation":
-        members = F.coalesce(
-            F.transform(
-                "member",
-                lambda m: F.struct(
-                    m.getField("_type").alias("type"), m.getField("_ref").alias("ref"), m.getField("_role").alias("role")
-                ),
-            ),
-            F.array().cast("array<struct<type:string,ref:bigint,role:string>>"),
-        )
+        members = F.coalesce(F.col("member").cast(S.MEMBERS), F.array().cast(S.MEMBERS))
         return df.select(*_common(df), members.alias("members"), _tags().alias("tags"))
     raise ValueError(f"unknown OSM object kind {kind!r}")
 
