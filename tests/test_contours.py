@@ -70,3 +70,17 @@ def test_window_edges(spark):
 def test_null_geometry_rows_kept_in_layers(spark):
     df = spark.createDataFrame([(1, 10.0, None)], CONTOUR_SCHEMA)
     assert C.contour_layer(df, 10).count() == 1
+
+
+def test_each_contour_at_most_once_at_every_scale(spark, sf0001):
+    from trailframe.sources import tables as SRC
+
+    contours = SRC.read_contours(spark, sf0001)
+    edges = sorted({s for r in C.STYLE_RULES for s in (r.min_scale, r.max_scale)})
+    scales = sorted({s + d for s in edges for d in (-1, 0, 1)} | {10000, 30000, 100000})
+    for scale in scales:
+        features = C.contour_features(contours, scale)
+        rows = features.count()
+        assert rows == features.select("gid").distinct().count(), scale
+        visible = {r.layer for r in C.rules_at_scale(scale)}
+        assert {r["layer"] for r in features.select("layer").distinct().collect()} <= visible
