@@ -117,3 +117,21 @@ def test_contour_table_ids_are_unique_and_stable(spark):
     assert len(ids) == len(set(ids)) == E.trace_contours(grid, 10.0).count()
     again = E.contour_table(E.traced_segments(grid.repartition(3), 10.0))
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+
+
+def test_marching_squares_on_real_samples(spark, sf0001):
+    from trailframe.sources import tables as SRC
+
+    grid = E.regrid_dem(SRC.read_elevation_samples(spark, sf0001)).collect()
+    heights = {(r["col"], r["row"]): r["z"] for r in grid}
+    origin = {(r["col"], r["row"]): (r["x"], r["y"]) for r in grid}
+    rows = [(c, r, float(c), float(r), z) for (c, r), z in heights.items()]
+    unit = spark.createDataFrame(rows, GRID)
+    assert _segments(E.trace_contours(unit, 10.0)) == _brute_force(heights, 10.0)
+    # On the real grid the cell centres are 100 m apart: same segments, scaled and shifted.
+    real = E.trace_contours(E.regrid_dem(SRC.read_elevation_samples(spark, sf0001)), 10.0).collect()
+    assert len(real) == len(_brute_force(heights, 10.0))
+    for r in real:
+        x0, y0 = origin[(r["col"], r["row"])]
+        assert x0 - 1e-6 <= min(r["x1"], r["x2"]) and max(r["x1"], r["x2"]) <= x0 + 100.0 + 1e-6
+        assert y0 - 1e-6 <= min(r["y1"], r["y2"]) and max(r["y1"], r["y2"]) <= y0 + 100.0 + 1e-6

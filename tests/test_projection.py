@@ -62,3 +62,14 @@ def test_round_trip_through_inverse(spark):
 
 def test_null_coordinates(spark):
     assert _project(spark, [(None, 50.0)])[0][2:] == (None, None)
+
+
+def test_utm_zone_origin_and_symmetry(spark):
+    from trailframe.functions.projection import utm
+
+    df = spark.createDataFrame([(21.0, 0.0), (20.0, 50.0), (22.0, 50.0)], "lon double, lat double")
+    rows = with_projection(df, crs=utm(34)).collect()
+    assert abs(rows[0]["x"] - 500000.0) < 1e-6 and abs(rows[0]["y"]) < 1e-6
+    assert abs((rows[1]["x"] - 500000.0) + (rows[2]["x"] - 500000.0)) < 1e-6
+    south = with_projection(spark.createDataFrame([(21.0, -10.0)], "lon double, lat double"), crs=utm(34, north=False))
+    assert 8_000_000 < south.first()["y"] < 10_000_000

@@ -68,10 +68,6 @@ def in_layer(layer: int, level: Column | None = None) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def with_level(contours: DataFrame) -> DataFrame:
-    return contours.withColumn("level", contour_level("height"))
-
-
 def contour_levels(contours: DataFrame) -> DataFrame:
     return contours.select("gid", "height", contour_level("height").alias("level"))
 

@@ -124,10 +124,3 @@ def with_geometry_metadata(df: DataFrame, source: DataFrame, column: str = "way"
     """
     metadata = dict(source.schema[source_column].metadata)
     return df.withMetadata(column, metadata) if metadata else df
-
-
-def drop_nulls_in(df: DataFrame, *columns: str) -> DataFrame:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
