@@ -69,3 +69,28 @@ def test_late_older_row_never_revives_a_deleted_node(spark, scratch):
     store.apply_batch(deleted, 0)
     store.apply_batch(older, 1)
     assert store.read().count() == 0
+
+
+def test_any_order_and_batching_gives_the_batch_result(spark, scratch):
+    import datetime as dt
+    import random
+
+    from trailframe.schema import NODES_SCHEMA
+
+    rnd = random.Random(13)
+    t = dt.datetime(2021, 5, 1)
+    versions = []
+    for node in range(1, 40):
+        for version in range(1, rnd.randint(1, 4) + 1):
+            visible = rnd.random() > 0.2
+            lon, lat = (19.0 + node / 100, 50.0 + version / 100) if visible else (None, None)
+            versions.append((node, version, visible, t, None, None, None, lon, lat, []))
+    rows = versions + rnd.sample(versions, 10)  # exact repeats
+    for trial in range(3):
+        rnd.shuffle(rows)
+        cuts = sorted(rnd.sample(range(1, len(rows)), 3))
+        store = CurrentNodeStore(spark, f"{scratch}/store-{trial}", compact_every=2)
+        for batch_id, (a, b) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+            store.apply_batch(spark.createDataFrame(rows[a:b], NODES_SCHEMA), batch_id)
+        expected = current_nodes(spark.createDataFrame(rows, NODES_SCHEMA))
+        assert _same(store.read(), expected)
