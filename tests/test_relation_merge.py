@@ -141,3 +141,35 @@ def test_long_member_lists_are_sliced_without_loss(spark):
     got = sorted((r["rel_id"], r["pos"], r["member_id"]) for r in relation_members(rels).collect())
     want = sorted([(1, p, m) for p, m in enumerate(parts)] + [(2, 0, 7), (2, 1, 7)])
     assert got == want
+
+
+def test_staged_builds_equal_plain_builds(spark, odd):
+    lines, rels = SRC.read_lines(spark, odd), SRC.read_relation_parts(spark, odd)
+    for plain, staged in [
+        (T.build_tracks(lines, rels), T.build_tracks_staged(lines, rels)),
+        (T.build_tracks_simple(lines, rels), T.build_tracks_simple_staged(lines, rels)),
+    ]:
+        assert plain.exceptAll(staged).isEmpty() and staged.exceptAll(plain).isEmpty()
+
+
+def test_member_ids_broadcast_only_within_the_bound(spark, sf0001):
+    import contextlib
+    import io
+
+    from trailframe.operators import relations as REL
+
+    lines, rels = SRC.read_lines(spark, sf0001), SRC.read_relation_parts(spark, sf0001)
+    overlay = T.staged_overlay(T.staged_trail_rows(lines), rels)
+    n = overlay.count()
+    assert REL.broadcast_ids_if_small(overlay, limit_bytes=n * REL.BROADCAST_BYTES_PER_ID - 1) is None
+    ids = REL.broadcast_ids_if_small(overlay, limit_bytes=n * REL.BROADCAST_BYTES_PER_ID)
+    assert ids is not None
+    rows = REL.member_lines(lines, overlay, ids)
+    assert rows.exceptAll(REL.member_lines(lines, overlay)).isEmpty()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        rows.explain()
+    scan_side = buffer.getvalue()
+    assert "BroadcastHashJoin" in scan_side and "LeftSemi" in scan_side
+    assert REL.size_in_bytes("10485760b") == 10485760 and REL.size_in_bytes("10MB") == 10 << 20
+    assert REL.size_in_bytes("-1") < 0

@@ -114,13 +114,50 @@ def last_colours(overlay: DataFrame) -> DataFrame:
     return overlay.select("osm_id", *[F.col(f"last_{k}").alias(k) for k in KCT])
 
 
-def member_lines(lines: DataFrame, overlay: DataFrame) -> DataFrame:
+# Bytes a broadcast id costs in a hashed join relation, used to bound a broadcast.
+BROADCAST_BYTES_PER_ID = 32
+
+
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
+          "t": 1 << 40, "tb": 1 << 40}
+
+
+def size_in_bytes(setting: str) -> int:
+    """A Spark byte-size setting ('10485760b', '10MB', '-1') as bytes; negative means off."""
+    text = setting.strip().lower()
+    digits = text.lstrip("-0123456789")
+    number = int(text[: len(text) - len(digits)] or 0)
+    return number * _UNITS.get(digits or "b", 1)
+
+
+def broadcast_ids_if_small(keyed: DataFrame, limit_bytes: int | None = None) -> DataFrame | None:
+    """The ``osm_id`` column of ``keyed`` marked for broadcast when its size is proven small, else None.
+
+    The bound is the row count (one action, cheap on a staged table) times the
+    per-id cost, against Spark's broadcast threshold unless a limit is given.
+    """
+    if limit_bytes is None:
+        limit_bytes = size_in_bytes(keyed.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if limit_bytes <= 0:
+        return None
+    ids = keyed.select("osm_id")
+    if ids.count() * BROADCAST_BYTES_PER_ID > limit_bytes:
+        return None
+    return F.broadcast(ids)
+
+
+def member_lines(lines: DataFrame, overlay: DataFrame, member_ids: DataFrame | None = None) -> DataFrame:
     """Line rows whose id is a member of some trail relation, raw values, once per line row.
 
     The overlay has one row per member id, so the inner join is a semi-join
-    that also carries the overlay to the rows.
+    that also carries the overlay to the rows.  With ``member_ids`` (a
+    broadcast of a proven-small id set, see ``broadcast_ids_if_small``) the
+    line scan is filtered first, so no line row is shuffled.
     """
-    return lines.select(*TRACK_COLUMNS).join(overlay, "osm_id", "inner")
+    rows = lines.select(*TRACK_COLUMNS)
+    if member_ids is not None:
+        rows = rows.join(member_ids, "osm_id", "left_semi")
+    return rows.join(overlay, "osm_id", "inner")
 
 
 def missing_members(member_rows: DataFrame, direct: DataFrame) -> DataFrame:

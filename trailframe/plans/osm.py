@@ -174,7 +174,7 @@ def tracks_simple_from_osm_query(spark: SparkSession, folder: str, out_root: str
     """Import from raw objects, then build and store the simple track table."""
     root = out_root or output_root(spark, "tracks_simple_from_osm")
     lines, rels = import_trail_inputs(spark, folder, f"{root}/import")
-    return TP.write_tracks(TP.build_tracks_simple(lines, rels), f"{root}/tracks")
+    return TP.write_tracks(TP.build_tracks_simple_staged(lines, rels), f"{root}/tracks")
 
 
 def stream_current_nodes_job(
