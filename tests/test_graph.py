@@ -70,3 +70,39 @@ def test_contour_pieces_ignore_row_order(spark, sf0001):
     a = link_contour_pieces(contours)
     b = link_contour_pieces(contours.repartition(5))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_random_pieces_link_like_union_find(spark):
+    from trailframe.schema import CONTOUR_SCHEMA
+
+    rnd = random.Random(21)
+    points = [(float(x), float(y)) for x in range(6) for y in range(4)]
+    rows = []
+    for gid in range(1, 120):
+        height = rnd.choice([10.0, 20.0, 20.0, float("nan"), None])
+        kind = rnd.random()
+        if kind < 0.05:
+            geom = None
+        elif kind < 0.08:
+            geom = []
+        else:
+            a, b = rnd.choice(points), rnd.choice(points)
+            geom = [a, (9.5, 9.5), b] if rnd.random() < 0.5 else [a, b]
+        rows.append((gid, height, geom))
+    usable = [(g, h, geom) for g, h, geom in rows if geom and h is not None and h == h]
+    ends = {}
+    edges = []
+    for g, h, geom in usable:
+        for p in (geom[0], geom[-1]):
+            key = (h, p)
+            if key in ends:
+                edges.append((ends[key], g))
+            else:
+                ends[key] = g
+    expected = _union_find([g for g, _, _ in usable], edges)
+    sizes = {}
+    for root in expected.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    df = spark.createDataFrame(rows, CONTOUR_SCHEMA)
+    got = {r["gid"]: (r["line_id"], r["pieces"]) for r in link_contour_pieces(df).collect()}
+    assert got == {g: (root, sizes[root]) for g, root in expected.items()}
