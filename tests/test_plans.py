@@ -60,3 +60,18 @@ def test_window_lookup_pushed_to_stored_extents(spark, sf0001, scratch):
     expected = SP.line_extents(SP.lines_in_window(SRC.read_lines(spark, sf0001), window))
     got = SP.filter_bbox(stored, window).select("osm_id", "xmin", "ymin", "xmax", "ymax")
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_extent_layout_keeps_a_window_in_few_files(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    extents = SP.line_extents(SRC.read_lines(spark, folder), keep=("way",))
+    SP.cluster_by_extent(extents, partitions=8).write.parquet(f"{scratch}/extents")
+    stored = spark.read.parquet(f"{scratch}/extents")
+    files = stored.select(F.input_file_name().alias("f")).distinct().count()
+    window = Window(195000.0, 160000.0, 205000.0, 170000.0)
+    hit = SP.filter_bbox(stored, window).select(F.input_file_name().alias("f")).distinct().count()
+    assert files > 1 and hit < files
