@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailframe.llm.common import BLANKS, LAST_ID, id_order, read_documents, store
-from trailframe.llm.substring_dedup import _mixed
+from trailframe.llm.rolling import mixed
 from trailframe.llm.workers import map_batches, map_groups, ship_package
 
 DIGESTS_PER_BUCKET = 500_000
@@ -26,7 +26,7 @@ DIGESTS_PER_BUCKET = 500_000
 
 def _places(keys: np.ndarray, seed: int, segment: int, segments: int) -> np.ndarray:
     """Three places for each key, in three neighbouring segments."""
-    h = _mixed(keys + np.uint64(seed))
+    h = mixed(keys + np.uint64(seed))
     first = ((h >> np.uint64(32)) * np.uint64(segment * segments)) >> np.uint64(32)
     mask = np.uint64(segment - 1)
     second = (first + np.uint64(segment)) ^ ((h >> np.uint64(18)) & mask)
@@ -35,7 +35,7 @@ def _places(keys: np.ndarray, seed: int, segment: int, segments: int) -> np.ndar
 
 
 def _marks(keys: np.ndarray, seed: int) -> np.ndarray:
-    h = _mixed(keys + np.uint64(seed))
+    h = mixed(keys + np.uint64(seed))
     return ((h ^ (h >> np.uint64(32))) & np.uint64(0xFF)).astype(np.uint8)
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailframe.llm.common import id_order, read_documents
-from trailframe.llm.tokens import BLANK, string_buffers
+from trailframe.llm.rolling import BASES, mixed, rolling_hashes, word_hashes
+from trailframe.llm.tokens import string_buffers
 from trailframe.llm.workers import map_batches, map_groups
 
 WINDOW = 20
@@ -33,46 +34,6 @@ HASH_BYTES = 7
 RUNS = "bucket long, ids binary, copies binary, starts binary, counts binary, hashes binary"
 SPANS = "_id long, _copy long, first long, past long"
 
-_BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-_BASES = (np.uint64(0x9E3779B97F4A7C13), np.uint64(0xC2B2AE3D27D4EB4B))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[:1] = 1
-    return np.cumprod(steps, dtype=np.uint64)
-
-
-def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
-    """Rabin-Karp hashes of ``values[start:end]``, modulo 2**64, from one running sum over all values."""
-    inverse = np.uint64(pow(int(base), -1, 2**64))
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(base, len(values)), out=total[1:], dtype=np.uint64)
-    return _mixed((total[ends] - total[starts]) * _powers(inverse, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of all texts, and how many words come before each text, with the total last."""
-    data, offsets = string_buffers(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    blank = BLANK[data]
-    fresh = np.ones(len(data), bool)
-    fresh[1:] = blank[:-1]
-    fresh[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.flatnonzero(fresh & ~blank)
-    last = np.ones(len(data), bool)
-    last[:-1] = blank[1:]
-    last[offsets[1:][offsets[1:] > 0] - 1] = True
-    ends = np.flatnonzero(last & ~blank) + 1
-    return rolling_hashes(_BYTE[data], starts, ends, _BASES[0]), np.searchsorted(starts, offsets)
-
 
 def _planes(values: np.ndarray, width: int | None = None) -> bytes:
     """Little-endian numbers byte by byte: first all lowest bytes. Their high bytes then compress to nothing."""
@@ -125,13 +86,13 @@ def window_runs(block: pa.RecordBatch, window: int, buckets: int) -> Iterator[tu
         return
     starts = np.arange(len(doc)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = before[doc] + starts
-    hashes = rolling_hashes(words, at, at + window, _BASES[1])
+    hashes = rolling_hashes(words, at, at + window, BASES[1])
     ids, copies = block["_id"].to_numpy(zero_copy_only=False), block["_copy"].to_numpy(zero_copy_only=False).astype(np.uint32)
     earlier, fresh = repeats(hashes, ids[doc], starts)
     # The least hash of ANCHOR words in each window: minima over 1, 2, 4, ... places, then two that cover all.
     anchor = min(ANCHOR, window)
     places = np.arange(len(words) - anchor + 1)
-    least, reach, span = rolling_hashes(words, places, places + anchor, _BASES[1]), 1, window - anchor + 1
+    least, reach, span = rolling_hashes(words, places, places + anchor, BASES[1]), 1, window - anchor + 1
     while 2 * reach <= span:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
@@ -141,7 +102,7 @@ def window_runs(block: pa.RecordBatch, window: int, buckets: int) -> Iterator[tu
     if len(found[0]):
         yield (int(hashes[0] % np.uint64(buckets)), found[0].tobytes(), found[1].tobytes(), found[2].tobytes(), found[3].tobytes(), None)
     keep = np.flatnonzero(fresh)
-    bucket = (_mixed(least[keep]) % np.uint64(buckets)).astype(np.uint16 if buckets < 2**16 else np.int64)
+    bucket = (mixed(least[keep]) % np.uint64(buckets)).astype(np.uint16 if buckets < 2**16 else np.int64)
     keep = keep[np.argsort(bucket, kind="stable")]
     bucket = np.sort(bucket)
     new = np.ones(len(keep), bool)
