@@ -160,6 +160,23 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total:
     )
 
 
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """Every document as often as the mix takes it, the last round of each source to the nearest document.
+
+    ``docs`` has ``doc_id``, ``source``, ``text`` and any other columns;
+    ``settings`` are those of ``mix_sources``.  Documents without words, or of
+    which the mix takes none, are left out.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    key = F.xxhash64(row).alias("_key")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key)
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = mix_sources(sized, **settings).filter("size > 0").groupBy("_key").agg(F.sum(times).alias("_times")).filter("_times > 0")
+    # Equal rows are one row here, taken as often as all of them together.
+    single = docs.select(key, row.alias("_row")).groupBy("_key").agg(F.first("_row").alias("_row"))
+    return single.join(taken, "_key").select("_row", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select("_row.*")
+
+
 def words_taken_by_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size, its source's size and target, and the words that the mix takes of it."""
     docs = read_documents(spark, folder)

@@ -274,6 +274,18 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows with one id, one stays.  Rows without an id all stay, as nothing
+    tells them apart.
+    """
+    kept = store(group_near_duplicates(docs, percent).filter("kept AND doc_id IS NOT NULL").select("doc_id").distinct(), "kept-ids")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    found = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("_row")).select("_row.*")
+    return found.unionByName(docs.filter(F.col("doc_id").isNull()))
+
+
 def documents_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingles, its group of near-duplicates, and whether it stays."""
     return group_near_duplicates(read_documents(spark, folder))

@@ -33,21 +33,23 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, bas
     return mixed((total[ends] - total[starts]) * powers(inverse, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of all texts starts and ends in their bytes; no word goes on into the next text."""
+    blank = BLANK[data]
+    fresh, last = np.ones(len(data), bool), np.ones(len(data), bool)
+    fresh[1:] = blank[:-1]
+    fresh[offsets[:-1][offsets[:-1] < len(data)]] = True
+    last[:-1] = blank[1:]
+    last[offsets[1:][offsets[1:] > 0] - 1] = True
+    return np.flatnonzero(fresh & ~blank), np.flatnonzero(last & ~blank) + 1
+
+
 def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of all texts, and how many words come before each text, with the total last.
 
     With ``fold_case``, A-Z count as a-z.
     """
     data, offsets = string_buffers(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    blank = BLANK[data]
-    fresh = np.ones(len(data), bool)
-    fresh[1:] = blank[:-1]
-    fresh[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.flatnonzero(fresh & ~blank)
-    last = np.ones(len(data), bool)
-    last[:-1] = blank[1:]
-    last[offsets[1:][offsets[1:] > 0] - 1] = True
-    ends = np.flatnonzero(last & ~blank) + 1
-    return rolling_hashes((FOLDED if fold_case else BYTE_VALUES)[data], starts, ends, BASES[0]), np.searchsorted(starts, offsets)
+    starts, ends = word_places(data, offsets)
+    hashes = rolling_hashes((FOLDED if fold_case else BYTE_VALUES)[data], starts, ends, BASES[0])
+    return hashes, np.searchsorted(starts, offsets)
