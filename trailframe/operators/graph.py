@@ -4,10 +4,10 @@ Components are found with the alternating large-star / small-star algorithm
 (Kiveris, Lattanzi, Mirrokni, Rastogi, Vassilvitskii: "Connected Components
 in MapReduce and Beyond", SoCC 2014).  It converges in O(log^2 n) rounds even
 on long chains, where plain minimum-label propagation needs as many rounds as
-the chain is long.  Each round is a pre-aggregated minimum per node and a
-join; no neighbour list is ever collected, so a hub node with millions of
-edges is just a skewed join key that adaptive execution splits.  The edge set
-is checkpointed to the cluster's shared folder every round to cut lineage.
+the chain is long.  Each round is a pre-aggregated minimum per node and a join; no
+neighbour list is ever collected.  The minima are stored before they are
+joined: adaptive execution can split a very common key in a join of stored
+tables, but not in one where a side is an aggregate by the same key.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     Duplicates are left in; the small-star step that always follows removes them.
     """
     directed = _both_directions(edges)
-    smallest = directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    smallest = stage(directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "node-minima")
     larger = directed.filter(F.col("b") > F.col("a"))
     return larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
@@ -36,35 +36,30 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = oriented.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    smallest = stage(oriented.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "node-minima")
     to_min = oriented.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     self_to_min = smallest.select("a", F.col("m").alias("b"))
     return to_min.unionByName(self_to_min).filter(F.col("a") != F.col("b")).distinct()
 
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets: their number and two independent sums of hashes."""
+    hashes = [F.sum(F.xxhash64(F.lit(salt), "a", "b").cast("decimal(20,0)")) for salt in (1, 2)]
+    return tuple(edges.agg(F.count(F.lit(1)), *hashes).first())
 
-def _same_edges(left: DataFrame, right: DataFrame) -> bool:
-    """True when two distinct edge sets are equal, decided by one full outer join."""
-    diff = left.withColumn("l", F.lit(True)).join(right.withColumn("r", F.lit(True)), ["a", "b"], "full_outer")
-    return diff.filter(F.col("l").isNull() | F.col("r").isNull()).isEmpty()
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its component.
 
     ``nodes`` has a column ``id``; ``edges`` has columns ``a`` and ``b`` (ids,
     undirected).  Returns ``id`` and ``component``.
     """
-    current = edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct()
-    for _ in range(max_rounds):
-        after = stage(_small_star(_large_star(current)))
-        unchanged = _same_edges(after, current)
-        current = after
-        if unchanged:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    current = stage(edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct(), "edges")
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = stage(_small_star(stage(_large_star(current), "large-star")), "small-star")
+        before, now = now, _fingerprint(current)
     # Converged: every edge joins a node to its component's least id.
     labels = _both_directions(current).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("m"))
     return nodes.select("id").join(labels, "id", "left").select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedFolderMissing(RuntimeError):
@@ -47,11 +47,14 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/trailframe-runs/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` to the shared folder as Parquet and continue from the written table.
 
-    Cuts lineage, so a lost executor only costs the stages after the stage
-    point, and lets a result that several branches read be computed once.
+    Cuts lineage, so a lost executor only costs the stages after this point,
+    and lets several branches read a result that is computed once, each only
+    the columns it needs.  Joins of the written table can be split by Spark
+    where a key is very common, which joins of an aggregate cannot.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
