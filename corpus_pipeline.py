@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailframe.llm import line_dedup, line_quality, mixing, near_dedup, packing
-from trailframe.llm.common import read_documents, store
+from trailframe.llm.common import read_documents
 from trailframe.llm.tokens import tokenizer_path
+from trailframe.runtime import stage as store
 
 #: Documents that score less are more likely bad than good.
 LEAST_QUALITY = 0.5

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailframe.llm.common import BLANKS, let, read_documents, store
+from trailframe.llm.common import BLANKS, let, read_documents
+from trailframe.runtime import stage as store
 
 #: Common words of each language that has a reference of its own.
 COMMON_WORDS = {

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailframe.llm.common import WORD, store
+from trailframe.llm.common import WORD
+from trailframe.runtime import stage as store
 
 #: Domain, path and verdict.
 RULES = (

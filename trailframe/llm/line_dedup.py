@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailframe.llm.common import BLANKS, id_order, let, read_documents, replacing, store, whole_text
+from trailframe.llm.common import BLANKS, id_order, let, read_documents, replacing, whole_text
+from trailframe.runtime import stage as store
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trailframe.llm.common import read_documents
 from trailframe.llm.rolling import BASES, rolling_hashes, word_hashes, word_places
-from trailframe.llm.tokens import BLANK, string_buffers
+from trailframe.llm.tokens import BLANK, blocks, string_buffers
 from trailframe.llm.workers import map_batches
 
 #: Shares of a line's bytes that are features.
@@ -31,6 +31,7 @@ N_OWN = len(KINDS) + 4
 N_FEATURES = 3 * N_OWN + 1
 TRAINING_DOCUMENTS = 6000
 TRAINING_LINES = 100
+BLOCK_BYTES = 2 << 20
 
 
 def _kind_table() -> np.ndarray:
@@ -209,7 +210,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     )
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in blocks(whole, BLOCK_BYTES)):
             features, length, begin = line_features(batch["text"])
             parts = [(features[a : min(b, a + TRAINING_LINES)], length[a : min(b, a + TRAINING_LINES)]) for a, b in zip(begin[:-1], begin[1:])]
             columns = [batch["doc_id"], batch["quality"], pa.array([x.tobytes() for x, _ in parts], pa.binary()), pa.array([x.tobytes() for _, x in parts], pa.binary())]
@@ -244,11 +245,8 @@ def score_documents(docs: DataFrame, model: LineModel | None) -> DataFrame:
     names = docs.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Parts of a few MB, to bound memory.
-            step = max(1, int(len(batch) * (8 << 20) / max(batch["text"].nbytes, 1)))
-            scores = [model.score(batch["text"].slice(a, step)) for a in range(0, len(batch), step)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())], [*names, "score"])
+        for batch in (part for whole in batches for part in blocks(whole, BLOCK_BYTES)):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch["text"]), pa.float64())], [*names, "score"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return map_batches(docs, score, f"{schema}, score double")

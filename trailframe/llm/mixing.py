@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from trailframe.llm.common import read_documents, running_total, store, word_count
+from trailframe.llm.common import read_documents, running_total, word_count
+from trailframe.runtime import stage as store
 
 PARTS = 1024
 

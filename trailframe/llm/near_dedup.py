@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailframe.llm.common import LAST_ID, id_order, read_documents, store
+from trailframe.llm.common import LAST_ID, id_order, read_documents
 from trailframe.llm.rolling import BASES, mixed, rolling_hashes, word_hashes
-from trailframe.llm.tokens import string_buffers
+from trailframe.llm.tokens import blocks
 from trailframe.llm.workers import map_batches, map_groups
 from trailframe.operators.graph import connected_components
+from trailframe.runtime import stage as store
 
 SHINGLE = 5
 TREES = 16
@@ -71,20 +72,12 @@ def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``BLOCK_BYTES`` of text, to bound memory."""
-    ends = string_buffers(batch["text"])[1][1:]
-    cuts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(BLOCK_BYTES, ends[-1] if len(ends) else 0, BLOCK_BYTES)), [len(ends)]]))
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        yield batch.slice(int(a), int(b - a))
-
-
 def document_sketches(docs: DataFrame) -> DataFrame:
     """``n_shingles``, ``set_hash`` (equal for equal sets) and ``signature`` (null for an empty set) of each document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _blocks(batch):
+            for part in blocks(batch, BLOCK_BYTES):
                 hashes, starts = shingle_sets(part["text"])
                 sizes = np.diff(starts)
                 filled = np.flatnonzero(sizes)
@@ -203,7 +196,7 @@ def exact_links(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _blocks(batch):
+            for part in blocks(batch, BLOCK_BYTES):
                 hashes, starts = shingle_sets(part["text"])
                 sets = [hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
                 names = ["_id", "family", "tiles", "tile"]

@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from trailframe.llm.common import read_documents, running_total, store
-from trailframe.llm.tokens import tokenizer_path, word_encoder
+from trailframe.llm.common import read_documents, running_total
+from trailframe.llm.tokens import blocks, tokenizer_path, word_encoder
 from trailframe.llm.workers import map_batches
+from trailframe.runtime import stage as store
 
+BLOCK_BYTES = 8 << 20
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -32,13 +34,15 @@ def token_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
     """Ids of each text, ``end_id`` last, by a tokenizer that drops white space."""
     words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     coded = words.flatten().dictionary_encode()
-    ids = [*word_encoder(path)(coded.dictionary.to_pylist()), np.array([end_id], np.uint32)]
+    ids, sizes = word_encoder(path)(coded.dictionary.to_pylist())
     index = coded.indices.to_numpy(zero_copy_only=False)
-    ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
-    start = 0
-    for end in ends:
-        yield np.concatenate([ids[i] for i in index[start:end]] + [ids[-1]])
-        start = end
+    # Each word's ids, copied from where the dictionary has them.
+    own, from_ = sizes[index], (np.cumsum(sizes) - sizes)[index]
+    ends = np.cumsum(own)
+    every = ids[np.repeat(from_ - (ends - own), own) + np.arange(ends[-1] if len(ends) else 0)]
+    cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield np.append(every[a:b], np.uint32(end_id))
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, sequence: int = 2048, end_id: int = 1) -> DataFrame:
@@ -49,7 +53,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, sequence: int = 2048, end_i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in blocks(whole, BLOCK_BYTES)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), token_ids(batch["text"], tokenizer, end_id)):
                 for start in range(0, len(ids), sequence):

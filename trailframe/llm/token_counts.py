@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailframe.llm.common import read_documents, store
-from trailframe.llm.tokens import BLANK, load_tokenizer, string_buffers, strings_between, tokenizer_path, word_encoder
+from trailframe.llm.common import read_documents
+from trailframe.llm.tokens import BLANK, blocks, load_tokenizer, string_buffers, strings_between, tokenizer_path, word_encoder
 from trailframe.llm.workers import map_batches
+from trailframe.runtime import stage as store
 
 CHUNK = 1 << 16
 OVERLAP = 256
+BLOCK_BYTES = 8 << 20
 
 
 def stable_points(data: np.ndarray) -> np.ndarray:
@@ -43,7 +45,7 @@ def count_tokens(texts: pa.Array, path: str) -> np.ndarray:
     if len(cuts) < 2:
         return np.zeros(len(texts), np.int64)
     coded = strings_between(data, cuts).dictionary_encode()
-    lengths = np.array([len(ids) for ids in word_encoder(path)(coded.dictionary.to_pylist())], np.int64)
+    _, lengths = word_encoder(path)(coded.dictionary.to_pylist())
     total = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy(zero_copy_only=False)])])
     return np.diff(total[np.searchsorted(cuts, starts)])
 
@@ -121,7 +123,7 @@ def tokens_of_documents(docs: DataFrame, path: str, limit: int = 1024, chunk: in
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in blocks(whole, BLOCK_BYTES)):
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["n_bytes"], pa.array(count_tokens(batch["text"], path), pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
             )

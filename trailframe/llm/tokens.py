@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +37,38 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.kept: dict[str, np.ndarray] = {}
-
-    def __call__(self, words: list[str]) -> list[np.ndarray]:
+        self.model = self.tokenizer.model
+        self.kept: dict[str, bytes] = {}
+        self.lowers = self.tokenizer.normalizer is not None
+
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
+        """Plain English words go straight to the model: nothing normalises or splits them further."""
+        others = []
+        for w in words:
+            bare = w if self.lowers else w.removeprefix(" ")
+            if not (bare.isascii() and bare.isalpha()):
+                others.append(w)
+        rest = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for w in words:
+            bare = w if self.lowers else w.removeprefix(" ")
+            if bare.isascii() and bare.isalpha():
+                # In byte-level vocabularies, U+0120 stands for a blank.
+                start = w.lower() if self.lowers else w.replace(" ", "\u0120")
+                yield array("I", [t.id for t in self.model.tokenize(start)]).tobytes()
+            else:
+                yield array("I", next(rest).ids).tobytes()
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids one after the other, and how many each word has."""
         found = [self.kept.get(w) for w in words]
         missing = [i for i, ids in enumerate(found) if ids is None]
         for at in range(0, len(missing), 20_000):
             some = missing[at : at + 20_000]
-            for i, e in zip(some, self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)):
-                found[i] = np.array(e.ids, dtype=np.uint32)
+            for i, ids in zip(some, self._encoded([words[i] for i in some])):
+                found[i] = ids
                 if len(self.kept) < KEPT_WORDS:
-                    self.kept[words[i]] = found[i]
-        return found
+                    self.kept[words[i]] = ids
+        return np.frombuffer(b"".join(found), np.uint32), np.array([len(ids) // 4 for ids in found], np.int64)
 
 
 @functools.lru_cache(maxsize=4)
@@ -54,6 +76,15 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def blocks(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``most`` bytes of text (a longer text is a part of its own), to bound memory."""
+    ends = string_buffers(batch["text"])[1][1:]
+    inner = np.searchsorted(ends, np.arange(most, ends[-1] if len(ends) else 0, most))
+    cuts = np.unique(np.concatenate([[0], inner, [len(ends)]]))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(int(a), int(b - a))
+
+
 def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one row and each text's start in them, with the last end; a null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
