@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailframe.llm.common import BLANKS, LAST_ID, id_order, read_documents, store
+from trailframe.llm.common import BLANKS, LAST_ID, id_order, read_documents
 from trailframe.llm.rolling import mixed
 from trailframe.llm.workers import map_batches, map_groups, ship_package
+from trailframe.runtime import stage as store
 
 DIGESTS_PER_BUCKET = 500_000
 
@@ -142,7 +143,8 @@ def equal_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Digests whose two documents (``old`` and ``new``) have the same text without white space, byte by byte."""
     wanted = pairs.select("sha", F.explode(F.array("old", "new")).alias("_id"))
     texts = docs.select(id_order().alias("_id"), F.translate(F.coalesce("text", F.lit("")), BLANKS, "").alias("bare"))
-    same = texts.join(wanted, "_id").groupBy("sha", "bare").agg(F.min("_id").alias("a"), F.max("_id").alias("b"))
+    # The same plan at every size: the ids grow with the corpus and are never broadcast.
+    same = texts.join(wanted.hint("merge"), "_id").groupBy("sha", "bare").agg(F.min("_id").alias("a"), F.max("_id").alias("b"))
     return same.join(pairs, "sha").filter((F.least("old", "new") == F.col("a")) & (F.greatest("old", "new") == F.col("b"))).select("sha").distinct()
 
 
