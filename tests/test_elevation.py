@@ -3,6 +3,7 @@
 import math
 import random
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailframe.operators import elevation as E
@@ -135,3 +136,10 @@ def test_marching_squares_on_real_samples(spark, sf0001):
         x0, y0 = origin[(r["col"], r["row"])]
         assert x0 - 1e-6 <= min(r["x1"], r["x2"]) and max(r["x1"], r["x2"]) <= x0 + 100.0 + 1e-6
         assert y0 - 1e-6 <= min(r["y1"], r["y2"]) and max(r["y1"], r["y2"]) <= y0 + 100.0 + 1e-6
+
+
+def test_segment_ids_differ_at_fine_intervals(spark):
+    cells = spark.range(40).select(F.col("id").alias("col")).crossJoin(spark.range(40).select(F.col("id").alias("row")))
+    levels = cells.crossJoin(spark.range(4090, 4110).select(F.col("id").alias("k")))
+    ids = levels.select(E.segment_id(F.col("col"), F.col("row"), F.col("k"), F.lit(0)).alias("gid"))
+    assert ids.distinct().count() == 40 * 40 * 20

@@ -3,9 +3,10 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from trailframe.operators.history import current_nodes
-from trailframe.plans.osm import stream_current_nodes_job
+from trailframe.plans.osm import stream_current_nodes_job, stream_current_nodes_query
 from trailframe.sources import tables as SRC
 from trailframe.streaming.current_nodes import CurrentNodeStore
 
@@ -94,3 +95,23 @@ def test_any_order_and_batching_gives_the_batch_result(spark, scratch):
             store.apply_batch(spark.createDataFrame(rows[a:b], NODES_SCHEMA), batch_id)
         expected = current_nodes(spark.createDataFrame(rows, NODES_SCHEMA))
         assert _same(store.read(), expected)
+
+
+def test_table_as_file_and_as_folder(spark, sf0001, scratch):
+    nodes = SRC.read_nodes(spark, sf0001)
+    nodes.repartition(4).write.parquet(f"{scratch}/osm_nodes.parquet")
+    expected = current_nodes(nodes).count()
+    assert expected > 0
+    assert stream_current_nodes_query(spark, scratch).count() == expected
+    assert stream_current_nodes_query(spark, sf0001).count() == expected
+
+
+def test_failed_log_read_is_raised(spark, scratch):
+    os.makedirs(f"{scratch}/store/table/log")
+    # A broken log, made up for the test: a file that says it is compressed and isn't.
+    with open(f"{scratch}/store/table/log/part-0.json.gz", "w") as f:
+        f.write("no gzip")
+    store = CurrentNodeStore(spark, f"{scratch}/store/table")
+    with pytest.raises(Exception):
+        store.compact(1)
+    assert not os.path.exists(f"{scratch}/store/table/snapshots")

@@ -177,20 +177,22 @@ def trace_contours(grid: DataFrame, interval: float = 10.0) -> DataFrame:
     return traced_segments(grid, interval).select("col", "row", "height", "x1", "y1", "x2", "y2")
 
 
-# Bit layout of a contour segment id: square column and row (21 bits each,
-# offset to be non-negative), level index (13 bits, offset) and segment (1 bit).
-_GID_CELL_OFFSET = 1 << 20
-_GID_LEVEL_OFFSET = 1 << 12
+#: Bits for each of a segment id's parts: the square's column and row, and the level.
+_GID_BITS = 20
 
 
 def segment_id(col: Column, row: Column, k: Column, segment: Column) -> Column:
-    """A deterministic id of a segment, unique for grids of up to 2^21 cells a side."""
-    c = (col + F.lit(_GID_CELL_OFFSET)).cast("long")
-    r = (row + F.lit(_GID_CELL_OFFSET)).cast("long")
-    lv = (k + F.lit(_GID_LEVEL_OFFSET)).cast("long")
-    return (
-        F.shiftleft(c, 35).bitwiseOR(F.shiftleft(r, 14)).bitwiseOR(F.shiftleft(lv, 1)).bitwiseOR(segment.cast("long"))
-    )
+    """A deterministic id of a segment.
+
+    Column, row and level may each lie up to 2^19 from 0; beyond that the query
+    fails, as ids would repeat.
+    """
+    half = 1 << (_GID_BITS - 1)
+    fits = (F.abs(col) < half) & (F.abs(row) < half) & (F.abs(k) < half)
+    parts = [(part + F.lit(half)).cast("long") for part in (col, row, k)]
+    packed = F.shiftleft(parts[0], 2 * _GID_BITS + 1).bitwiseOR(F.shiftleft(parts[1], _GID_BITS + 1))
+    packed = packed.bitwiseOR(F.shiftleft(parts[2], 1)).bitwiseOR(segment.cast("long"))
+    return F.when(fits, packed).otherwise(F.raise_error(F.lit("contour segment outside the range of ids")).cast("long"))
 
 
 def contour_table(segments: DataFrame) -> DataFrame:

@@ -199,9 +199,9 @@ def stream_current_nodes_job(
 
 def stream_current_nodes_query(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's node table through a fresh store and return the current nodes."""
-    return stream_current_nodes_job(
-        spark, folder, scratch_root(spark, "stream_current_nodes"), file_glob="osm_nodes.parquet"
-    )
+    # Written as a pattern, the path of the table may be one file or a folder of part files.
+    table = SRC.table_path(folder, "osm_node[s]")
+    return stream_current_nodes_job(spark, table, scratch_root(spark, "stream_current_nodes"))
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------------

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,13 +67,20 @@ def write_table(
     return path
 
 
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The commit log at ``path``; None if nothing was committed yet. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_version_path(spark: SparkSession, root: str) -> str:
     """Path of the newest committed version of the table at ``root``."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).json(f"{root.rstrip('/')}/log")
-        row = log.agg(F.max_by("path", "version").alias("path")).first()
-    except Exception as exc:  # a missing log means no committed version
-        raise TableNotFound(root) from exc
+    log = read_log(spark, f"{root.rstrip('/')}/log", LOG_SCHEMA)
+    row = log.agg(F.max_by("path", "version").alias("path")).first() if log is not None else None
     if row is None or row["path"] is None:
         raise TableNotFound(root)
     return row["path"]

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailframe.operators.history import latest_versions
 from trailframe.schema import NODES_SCHEMA
+from trailframe.sources.store import read_log
 
 LOG_SCHEMA = T.StructType(
     [
@@ -56,10 +57,7 @@ class CurrentNodeStore:
     # -- log ------------------------------------------------------------------------------
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log")
-        except Exception:  # no commit yet
-            return None
+        return read_log(self.spark, f"{self.root}/log", LOG_SCHEMA)
 
     def _append_log(self, kind: str, batch_id: int, path: str) -> None:
         entry = self.spark.createDataFrame(
@@ -113,6 +111,8 @@ class CurrentNodeStore:
 
     def compact(self, upto_batch: int) -> None:
         """Write the newest versions (tombstones kept) as a snapshot covering batches up to ``upto_batch``."""
+        if not self._live_entries():
+            raise RuntimeError(f"nothing committed at {self.root}: a snapshot now would empty the table")
         path = f"{self.root}/snapshots/{upto_batch}-{uuid.uuid4().hex[:8]}"
         self.newest_versions().write.mode("errorifexists").parquet(path)
         self._append_log("snapshot", upto_batch, path)
