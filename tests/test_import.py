@@ -109,7 +109,7 @@ def test_staged_import_job_matches_unstaged_plans(spark, odd, scratch):
     from trailframe.sources.store import read_table
 
     nodes, ways, rels = SRC.read_nodes(spark, odd), SRC.read_ways(spark, odd), SRC.read_relations(spark, odd)
-    counts = {r["table"]: r["count"] for r in O.import_osm_job(spark, nodes, ways, rels, scratch).collect()}
+    counts = {r["table"]: r["count"] for r in O.import_osm_job(nodes, ways, rels, scratch).collect()}
     cur_nodes, cur_ways, cur_rels = H.current_nodes(nodes), H.current_ways(ways), H.current_relations(rels)
     lines = I.import_lines(cur_ways, cur_nodes, cur_rels)
     stored_lines = read_table(spark, f"{scratch}/lines")
@@ -120,3 +120,45 @@ def test_staged_import_job_matches_unstaged_plans(spark, odd, scratch):
     tracks = O.tracks_from_osm_query(spark, odd, f"{scratch}/trails")
     expected = TP.build_tracks(lines, I.relation_way_parts(cur_rels))
     assert tracks.exceptAll(expected).isEmpty() and expected.exceptAll(tracks).isEmpty()
+
+
+def test_import_settings_reach_every_table(spark, scratch):
+    """A UTM import with an added key: all tables in one system, worked out by hand on its central meridian."""
+    from trailframe import schema as S
+    from trailframe.functions.projection import utm
+    from trailframe.plans import osm as O
+
+    nodes = _nodes(
+        spark,
+        [
+            (1, 15.0, 0.0, [("source", "survey")]),
+            (2, 15.0, 0.001, [("name", "Spring"), ("natural", "spring")]),
+            (3, 15.001, 0.0, []),
+        ],
+    )
+    ways = _ways(spark, [(10, [1, 2], [("source", "gps")]), (11, [1, 2, 3, 1], [("building", "yes")]), (12, [1, 2], [("note", "x")])])
+    rels = spark.createDataFrame(
+        [(8, 1, True, T0, None, None, None, [], [{"k": "type", "v": "route"}, {"k": "source", "v": "map"}])], RELATIONS_SCHEMA
+    )
+    style = (*S.STYLE, S.StyleColumn(("node", "way"), "source"))
+    tables = O.store_import(nodes, ways, rels, scratch, utm(33), style)
+
+    points = {r["osm_id"]: r for r in tables["points"].collect()}
+    assert {i: (r["name"], r["natural"], r["source"]) for i, r in points.items()} == {
+        1: (None, None, "survey"), 2: ("Spring", "spring", None)
+    }
+    assert abs(points[1]["x"] - 500000.0) < 1e-3 and abs(points[1]["y"]) < 1e-3
+    # 0.001 degrees of latitude are 110.574 m at the equator, times the scale 0.9996.
+    assert abs(points[2]["x"] - 500000.0) < 1e-3 and abs(points[2]["y"] - 110.530) < 1e-2
+
+    lines = {r["osm_id"]: r for r in tables["lines"].collect()}
+    assert {i: (r["type"], r["source"]) for i, r in lines.items()} == {10: (None, "gps"), -8: ("route", "map")}
+    assert lines[-8]["way"] is None
+    assert [tuple(p) for p in lines[10]["way"]] == [(points[i]["x"], points[i]["y"]) for i in (1, 2)]
+
+    ring = tables["polygons"].first()
+    # Half of 110.530 m by 111.275 m (0.001 degrees of longitude at the equator, scaled).
+    assert (ring["osm_id"], ring["building"], len(ring["way"])) == (11, "yes", 4)
+    assert abs(ring["way_area"] - 110.530 * 111.275 / 2) < 1.0
+    metadata = [tables["points"].schema["x"], tables["lines"].schema["way"], tables["polygons"].schema["way"]]
+    assert [f.metadata["srid"] for f in metadata] == [32633] * 3

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from trailframe.sources.store import TableNotFound, read_table, write_table
+from trailframe.sources.store import TableNotFound, read_table, store_table, write_table
 
 
 def test_rewrite_replaces(spark, scratch):
@@ -41,3 +41,9 @@ def test_sources_read_other_formats_with_the_same_schema(spark, sf0001, scratch)
     loose = spark.read.orc(f"{scratch}/osm_line.orc").select(F.col("osm_id").cast("string"), "name")
     conformed = SRC.conform(loose.select("name", "osm_id"), lines.select("osm_id", "name").schema)
     assert conformed.columns == ["osm_id", "name"] and conformed.schema["osm_id"].dataType.typeName() == "long"
+
+
+def test_overlapping_runs_read_their_own_tables(spark, scratch):
+    first = store_table(spark.range(3), f"{scratch}/t")
+    second = store_table(spark.range(5), f"{scratch}/t")
+    assert (first.count(), second.count()) == (3, 5)

@@ -15,11 +15,13 @@ import sys
 
 
 def _jobs():
+    from trailframe.operators import contour_lines as CL
     from trailframe.operators import contours as C
     from trailframe.operators import elevation as E
     from trailframe.operators import graph as G
     from trailframe.plans import osm as O
     from trailframe.plans import tracks as T
+    from trailframe.runtime import stage
     from trailframe.sources import tables as SRC
     from trailframe.sources.store import write_table
 
@@ -31,7 +33,7 @@ def _jobs():
 
     def import_osm(spark, args):
         O.import_osm_job(
-            spark, SRC.read_nodes(spark, args.source), SRC.read_ways(spark, args.source),
+            SRC.read_nodes(spark, args.source), SRC.read_ways(spark, args.source),
             SRC.read_relations(spark, args.source), args.out,
         ).show()
 
@@ -40,7 +42,7 @@ def _jobs():
 
     def contours_from_dem(spark, args):
         samples = SRC.read_elevation_samples(spark, args.source)
-        write_table(E.contour_table(E.traced_segments(E.regrid_dem(samples, args.cell), args.interval)), args.out)
+        write_table(CL.contour_lines(stage(E.regrid_dem(samples, args.cell), "grid"), args.interval), args.out)
 
     def contours_at_scale(spark, args):
         write_table(C.contour_features(SRC.read_contours(spark, args.source), args.scale), args.out)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TransverseMercator:
-    """A transverse Mercator system: ellipsoid, central meridian, scale and false origin."""
+    """A transverse Mercator system: ellipsoid, central meridian, scale, false origin and EPSG code."""
 
     a: float
     inverse_flattening: float
@@ -29,6 +29,7 @@ class TransverseMercator:
     k0: float
     false_easting: float
     false_northing: float
+    srid: int
 
 
 # The map's system (EPSG:2180): GRS80, central meridian 19 E, scale 0.9993 on
@@ -41,13 +42,14 @@ POLAND_1992 = TransverseMercator(
     k0=0.9993,
     false_easting=500000.0,
     false_northing=-5300000.0,
+    srid=2180,
 )
 
 
 def utm(zone: int, north: bool = True) -> TransverseMercator:
     """A UTM zone on the WGS84 ellipsoid."""
     return TransverseMercator(6378137.0, 298.257223563, zone * 6.0 - 183.0, 0.0, 0.9996, 500000.0,
-                              0.0 if north else 10000000.0)
+                              0.0 if north else 10000000.0, (32600 if north else 32700) + zone)
 
 
 def _series(crs: TransverseMercator) -> tuple[float, float, list[float]]:

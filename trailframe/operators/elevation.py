@@ -109,33 +109,39 @@ def squares(grid: DataFrame) -> DataFrame:
     return gathered.filter(complete).drop(*[f"n_{n}" for n in CORNERS])
 
 
-def _cut(a: str, b: str, level: Column) -> Column:
+def _cut(a: str, b: str, level: Column, side: int) -> Column:
     """Point on edge a-b where linear interpolation reaches the level; NULL unless exactly one end is high."""
     za, zb = F.col(f"z_{a}"), F.col(f"z_{b}")
     crosses = (za >= level) != (zb >= level)
     t = (level - za) / (zb - za)
     x = F.col(f"x_{a}") + t * (F.col(f"x_{b}") - F.col(f"x_{a}"))
     y = F.col(f"y_{a}") + t * (F.col(f"y_{b}") - F.col(f"y_{a}"))
-    return F.when(crosses, F.struct(x.alias("x"), y.alias("y")))
+    return F.when(crosses, F.struct(x.alias("x"), y.alias("y"), F.lit(side).alias("side")))
 
 
 def _segment(p: Column, q: Column) -> Column:
     return F.struct(
-        p.getField("x").alias("x1"), p.getField("y").alias("y1"), q.getField("x").alias("x2"), q.getField("y").alias("y2")
+        p.getField("x").alias("x1"), p.getField("y").alias("y1"), q.getField("x").alias("x2"), q.getField("y").alias("y2"),
+        p.getField("side").alias("side1"), q.getField("side").alias("side2"),
     )
 
 
-def traced_segments(grid: DataFrame, interval: float = 10.0) -> DataFrame:
-    """Contour segments every ``interval`` across a grid of (col, row, x, y, z) cells.
+#: A square's sides, as numbered in ``side1`` and ``side2``.
+BOTTOM, RIGHT, TOP, LEFT = range(4)
+
+
+def square_segments(grid: DataFrame, interval: float = 10.0) -> DataFrame:
+    """Contour segments every ``interval`` across a grid of (col, row, x, y, z) cells, zero-length ones included.
 
     Besides the output columns each segment keeps ``k`` (its level is
-    ``k * interval``) and ``segment`` (0 or 1 within its square and level).
+    ``k * interval``), ``segment`` (0 or 1 within its square and level) and the
+    sides of the square that it joins.
 
     For each level L with least corner z < L <= greatest corner z, a corner is
     high when z >= L; each side joining a high and a low corner is cut by
     linear interpolation.  A saddle (high corners diagonal) is resolved by the
     mean of the four heights: at or above L the segments pass beside the low
-    corners, below it beside the high ones.  Zero-length segments are dropped.
+    corners, below it beside the high ones.
     """
     sq = squares(grid)
     zs = [F.col(f"z_{n}") for n in CORNERS]
@@ -149,7 +155,8 @@ def traced_segments(grid: DataFrame, interval: float = 10.0) -> DataFrame:
         (zmin < F.col("height")) & (F.col("height") <= zmax)
     )
     L = F.col("height")
-    bottom, right, top, left = _cut("c00", "c10", L), _cut("c10", "c11", L), _cut("c01", "c11", L), _cut("c00", "c01", L)
+    bottom, right = _cut("c00", "c10", L, BOTTOM), _cut("c10", "c11", L, RIGHT)
+    top, left = _cut("c01", "c11", L, TOP), _cut("c00", "c01", L, LEFT)
     sides = [bottom, right, top, left]
     crossings = sum(F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in sides)
     first_cut = F.coalesce(*sides)
@@ -166,10 +173,14 @@ def traced_segments(grid: DataFrame, interval: float = 10.0) -> DataFrame:
     c00_c11_high = high["c00"] & high["c11"]
     saddle = F.when(mean_high == c00_c11_high, around_c10_c01).otherwise(around_c00_c11)
     segments = F.when(crossings == 2, F.array(_segment(first_cut, second_cut))).when(crossings == 4, saddle)
-    traced = staged.select("col", "row", "k", "height", F.posexplode(segments).alias("segment", "s")).select(
-        "col", "row", "k", "segment", "height", "s.x1", "s.y1", "s.x2", "s.y2"
+    return staged.select("col", "row", "k", "height", F.posexplode(segments).alias("segment", "s")).select(
+        "col", "row", "k", "segment", "height", "s.*"
     )
-    return traced.filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
+
+
+def traced_segments(grid: DataFrame, interval: float = 10.0) -> DataFrame:
+    """The segments of ``square_segments`` that have a length."""
+    return square_segments(grid, interval).filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
 def trace_contours(grid: DataFrame, interval: float = 10.0) -> DataFrame:

@@ -53,54 +53,47 @@ def has_any_key(tags: Column, keys: tuple[str, ...]) -> Column:
     return F.coalesce(F.arrays_overlap(tags.getField("k"), F.array(*[F.lit(k) for k in keys])), F.lit(False))
 
 
-def _keys_for(kind: str, columns: tuple[str, ...]) -> dict[str, str]:
-    """Column name -> tag key, for the style columns of one object kind read from tags."""
-    out = {}
-    for c in columns:
-        style = S.style_for(c)
-        if kind in style.kinds and not style.computed:
-            out[c] = style.tag
-    return out
-
-
-NODE_KEYS = _keys_for("node", S.NODE_TAG_COLUMNS)
-WAY_KEYS = _keys_for("way", S.LINE_TAG_COLUMNS)
+def tag_keys(kind: str, style: S.Style = S.STYLE) -> dict[str, str]:
+    """Column name -> tag key of the columns that ``kind`` ("node" or "way") reads from its tags."""
+    return {s.column: s.tag for s in style if kind in s.kinds and not s.computed}
 
 
-def with_tag_columns(df: DataFrame, keys: dict[str, str], columns: tuple[str, ...], *keep: str) -> DataFrame:
-    """``keep`` columns plus one column per style column, read from the ``tags`` column.
+def with_tag_columns(df: DataFrame, kind: str, style: S.Style, *keep: str) -> DataFrame:
+    """``keep`` columns plus one column per style column of ``kind``, read from the ``tags`` column.
 
     All keys are looked up into one array of values, which is then split into
     columns; one projected array instead of one expression per key keeps the
     plan small for the optimizer.
     """
+    keys = tag_keys(kind, style)
+    columns = S.node_tag_columns(style) if kind == "node" else S.line_tag_columns(style)
     listed = [c for c in columns if c in keys]
     lookup = F.array(*[tag_value(F.col("tags"), keys[c]) for c in listed])
     staged = df.select(*keep, lookup.alias("_values"))
     out = []
     for c in columns:
         if c not in keys:
-            out.append(F.lit(None).cast(S.spark_type(c)).alias(c))
+            out.append(F.lit(None).cast(S.spark_type(c, style)).alias(c))
             continue
         value = F.get(F.col("_values"), listed.index(c))
-        out.append((parse_int32(value) if S.spark_type(c).typeName() == "integer" else value).alias(c))
+        out.append((parse_int32(value) if S.spark_type(c, style).typeName() == "integer" else value).alias(c))
     return staged.select(*keep, *out)
 
 
-def node_points(current_nodes: DataFrame) -> DataFrame:
+def node_points(current_nodes: DataFrame, style: S.Style = S.STYLE) -> DataFrame:
     """Typed point table: one column per node key; nodes without any listed key dropped."""
     tagged = current_nodes.select(
         F.col("id").alias("osm_id"), "lon", "lat", without_coastline(F.col("tags")).alias("tags")
     )
-    kept = tagged.filter(has_any_key(F.col("tags"), tuple(NODE_KEYS.values())))
-    return with_tag_columns(kept, NODE_KEYS, S.NODE_TAG_COLUMNS, "osm_id", "lon", "lat")
+    kept = tagged.filter(has_any_key(F.col("tags"), tuple(tag_keys("node", style).values())))
+    return with_tag_columns(kept, "node", style, "osm_id", "lon", "lat")
 
 
-def way_tag_columns(current_ways: DataFrame) -> DataFrame:
-    """Current ways with a listed way key: id, refs and the 62 text tag columns."""
+def way_tag_columns(current_ways: DataFrame, style: S.Style = S.STYLE) -> DataFrame:
+    """Current ways with a listed way key: id, refs and the text tag columns."""
     tagged = current_ways.select(F.col("id").alias("osm_id"), "refs", without_coastline(F.col("tags")).alias("tags"))
-    kept = tagged.filter(has_any_key(F.col("tags"), tuple(WAY_KEYS.values())))
-    return with_tag_columns(kept, WAY_KEYS, S.LINE_TAG_COLUMNS, "osm_id", "refs")
+    kept = tagged.filter(has_any_key(F.col("tags"), tuple(tag_keys("way", style).values())))
+    return with_tag_columns(kept, "way", style, "osm_id", "refs")
 
 
 def is_closed(refs: Column) -> Column:
@@ -108,11 +101,12 @@ def is_closed(refs: Column) -> Column:
     return (F.size(refs) >= 4) & (F.get(refs, 0) == F.element_at(refs, -1))
 
 
-def classify_ways(way_tags: DataFrame) -> DataFrame:
+def classify_ways(way_tags: DataFrame, style: S.Style = S.STYLE) -> DataFrame:
     """'polygon' for closed ways with a polygon key or area in ('1', 'yes'); else 'line'."""
     polygon_key = F.lit(False)
-    for c in S.POLYGON_COLUMNS:
-        polygon_key = polygon_key | F.col(c).isNotNull()
+    for s in style:
+        if s.polygon:
+            polygon_key = polygon_key | F.col(s.column).isNotNull()
     areal = polygon_key | F.col("area").isin("1", "yes")
     kind = F.when(F.coalesce(is_closed(F.col("refs")) & areal, F.lit(False)), F.lit("polygon")).otherwise(F.lit("line"))
     return way_tags.withColumn("kind", kind)
@@ -185,15 +179,15 @@ def relation_way_parts(current_relations: DataFrame) -> DataFrame:
     )
 
 
-def route_relation_lines(current_relations: DataFrame) -> DataFrame:
+def route_relation_lines(current_relations: DataFrame, style: S.Style = S.STYLE) -> DataFrame:
     """One line row per route relation: negative id, no geometry, tags as columns."""
     routes = current_relations.filter(tag_value(F.col("tags"), "type") == F.lit("route")).select(
         (-F.col("id")).alias("osm_id"), without_coastline(F.col("tags")).alias("tags")
     )
-    return with_tag_columns(routes, WAY_KEYS, S.LINE_TAG_COLUMNS, "osm_id").select(
+    return with_tag_columns(routes, "way", style, "osm_id").select(
         "osm_id",
         F.lit(None).cast(S.GEOMETRY).alias("way"),
-        *S.LINE_TAG_COLUMNS,
+        *S.line_tag_columns(style),
         F.lit(None).cast("int").alias("z_order"),
         F.lit(None).cast("float").alias("way_area"),
     )
@@ -210,23 +204,24 @@ def import_lines(
     current_relations: DataFrame,
     crs: TransverseMercator = POLAND_1992,
     geometries: DataFrame | None = None,
+    style: S.Style = S.STYLE,
 ) -> DataFrame:
     """The line table of an import: line ways with projected geometry, then route relations.
 
     ``geometries`` (from ``projected_geometries``, in map metres) may be
     passed when it is already computed or stored, so the node join runs once
-    per import.
+    per import; they must be in ``crs``.
     """
     geometries = projected_geometries(current_ways, current_nodes, crs) if geometries is None else geometries
-    ways = _line_rows(classify_ways(way_tag_columns(current_ways)), geometries, "line").select(
+    ways = _line_rows(classify_ways(way_tag_columns(current_ways, style), style), geometries, "line").select(
         "osm_id",
         "way",
-        *S.LINE_TAG_COLUMNS,
+        *S.line_tag_columns(style),
         F.lit(None).cast("int").alias("z_order"),
         F.lit(None).cast("float").alias("way_area"),
     )
-    return ways.unionByName(route_relation_lines(current_relations)).withMetadata(
-        "way", S.DEFAULT_GEOMETRY_METADATA
+    return ways.unionByName(route_relation_lines(current_relations, style)).withMetadata(
+        "way", {**S.DEFAULT_GEOMETRY_METADATA, "srid": crs.srid}
     )
 
 
@@ -235,18 +230,24 @@ def import_polygons(
     current_nodes: DataFrame,
     crs: TransverseMercator = POLAND_1992,
     geometries: DataFrame | None = None,
+    style: S.Style = S.STYLE,
 ) -> DataFrame:
     """The polygon table: polygon ways with projected rings and their planar area."""
     geometries = projected_geometries(current_ways, current_nodes, crs) if geometries is None else geometries
-    projected = _line_rows(classify_ways(way_tag_columns(current_ways)), geometries, "polygon")
+    projected = _line_rows(classify_ways(way_tag_columns(current_ways, style), style), geometries, "polygon")
     return projected.select(
-        "osm_id", "way", *S.LINE_TAG_COLUMNS,
+        "osm_id", "way", *S.line_tag_columns(style),
         F.lit(None).cast("int").alias("z_order"),
         ring_area(F.col("way")).cast("float").alias("way_area"),
-    ).withMetadata("way", {**S.DEFAULT_GEOMETRY_METADATA, "geometry_type": "POLYGON"})
+    ).withMetadata("way", {**S.DEFAULT_GEOMETRY_METADATA, "srid": crs.srid, "geometry_type": "POLYGON"})
 
 
-def import_points(current_nodes: DataFrame, crs: TransverseMercator = POLAND_1992) -> DataFrame:
+def import_points(
+    current_nodes: DataFrame, crs: TransverseMercator = POLAND_1992, style: S.Style = S.STYLE
+) -> DataFrame:
     """The point table: typed node columns with the projected position."""
-    points = with_projection(node_points(current_nodes), crs=crs)
-    return points.select("osm_id", "x", "y", *S.NODE_TAG_COLUMNS)
+    points = with_projection(node_points(current_nodes, style), crs=crs)
+    return points.select(
+        "osm_id", F.col("x").alias("x", metadata={"srid": crs.srid}), F.col("y").alias("y", metadata={"srid": crs.srid}),
+        *S.node_tag_columns(style),
+    )

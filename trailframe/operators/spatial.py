@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailframe.functions.geometry import Window, extent, extent_meets, geometry_meets, has_points
-from trailframe.sources.store import write_table
+from trailframe.sources.store import store_table
 
 # Grid cell of the stored layout, in projected metres.
 GRID_CELL = 10000.0
@@ -48,16 +48,47 @@ def z_order_key(x: Column, y: Column, cell: float = GRID_CELL) -> Column:
 
 
 def cluster_by_extent(extents: DataFrame, cell: float = GRID_CELL, partitions: int | None = None) -> DataFrame:
-    """Lay rows out by the Z-order of their grid cell (range partitioned, sorted within)."""
-    keyed = extents.withColumn("cell_key", z_order_key(F.col("xmin"), F.col("ymin"), cell))
-    spread = keyed.repartitionByRange(partitions, "cell_key") if partitions else keyed.repartitionByRange("cell_key")
-    return spread.sortWithinPartitions("cell_key", "xmin", "ymin")
-
+    """Lay rows out by the Z-order of their grid cell (range partitioned, sorted within).
 
-def write_line_extents(lines: DataFrame, root: str, cell: float = GRID_CELL) -> str:
-    """Store extents with the geometry, clustered by grid cell, as a new table version."""
-    extents = line_extents(lines, keep=("way",))
-    return write_table(cluster_by_extent(extents, cell), root)
+    The box's corner is part of the range, so that a cell with very many rows is spread over partitions.
+    """
+    keyed = extents.withColumn("cell_key", z_order_key(F.col("xmin"), F.col("ymin"), cell))
+    order = ("cell_key", "xmin", "ymin")
+    spread = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    return spread.sortWithinPartitions(*order)
+
+
+def store_by_extent(table: DataFrame, root: str, geometry: str, cell: float = GRID_CELL) -> DataFrame:
+    """Store the rows that have points, with their extents, so that ``filter_bbox`` reads only what lies near a window."""
+    boxed = table.filter(has_points(geometry)).withColumns(extent(geometry))
+    return store_table(cluster_by_extent(boxed, cell), root)
+
+
+def on_tiles(features: DataFrame, side: float, geometry: str) -> DataFrame:
+    """Every feature once for each square tile that its bounding box meets, edges included.
+
+    Adds ``tile_x`` and ``tile_y``; tile (0, 0) has its lower left corner at
+    the origin.  Features without points are on no tile.
+    """
+    box = extent(geometry)
+    tiles = features.filter(has_points(geometry))
+    for axis in ("x", "y"):
+        low, high, tile = box[f"{axis}min"], box[f"{axis}max"], F.col(f"tile_{axis}")
+        # A box that begins on an edge touches the tile before it as well.
+        touched = F.sequence(F.ceil(low / side).cast("int") - 1, F.floor(high / side).cast("int"))
+        # The division is rounded; the products are exact.
+        tiles = tiles.withColumn(f"tile_{axis}", F.explode(touched)).filter((tile * side <= high) & ((tile + 1) * side >= low))
+    return tiles
+
+
+def store_by_tile(tiles: DataFrame, root: str, identity: list[str]) -> DataFrame:
+    """Store features on tiles so that a filter on ``tile_x`` and ``tile_y`` reads few row groups.
+
+    ``identity`` tells features of one tile apart: a crowded tile is spread over partitions by it.
+    """
+    near = z_order_key(F.col("tile_x"), F.col("tile_y"), 1.0)
+    order = [near, *[F.col(c) for c in identity]]
+    return store_table(tiles.repartitionByRange(*order).sortWithinPartitions(*order), root)
 
 
 def filter_bbox(extents: DataFrame, window: Window) -> DataFrame:

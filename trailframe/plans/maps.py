@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailframe.functions.geometry import Window
+from trailframe.operators import contour_lines as CL
 from trailframe.operators import contours as C
 from trailframe.operators import elevation as E
 from trailframe.operators import graph as G
@@ -12,9 +14,10 @@ from trailframe.operators import quality as Q
 from trailframe.operators import spatial as SP
 from trailframe.operators.relations import relation_trails
 from trailframe.plans import tracks as TP
-from trailframe.runtime import output_root
+from trailframe.runtime import output_root, stage
+from trailframe.schema import KCT
 from trailframe.sources import tables as SRC
-from trailframe.sources.store import read_table, write_table
+from trailframe.sources.store import store_table, write_table
 
 # The map tile used by the window lookups: projected metres, edges included.
 DEFAULT_WINDOW = Window(195000.0, 160000.0, 215000.0, 180000.0)
@@ -93,17 +96,42 @@ def dem_to_contours_query(spark: SparkSession, folder: str, out_root: str | None
     samples = SRC.read_elevation_samples(spark, folder)
     root = out_root or output_root(spark, "elevation")
     write_table(E.unusable_samples(samples), f"{root}/quarantine")
-    write_table(E.regrid_dem(samples), f"{root}/grid")
-    grid = read_table(spark, f"{root}/grid")
-    write_table(E.contour_table(E.traced_segments(grid)), f"{root}/contour_lines")
-    return read_table(spark, f"{root}/contour_lines")
+    grid = store_table(E.regrid_dem(samples), f"{root}/grid")
+    return store_table(E.contour_table(E.traced_segments(grid)), f"{root}/contour_lines")
+
+
+def contour_lines_from_dem_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Samples to a stored table of whole contour lines, laid out for window lookups."""
+    root = out_root or output_root(spark, "contour_lines")
+    grid = store_table(E.regrid_dem(SRC.read_elevation_samples(spark, folder)), f"{root}/grid")
+    lines = stage(CL.contour_lines(grid), "whole-contours")
+    return SP.store_by_extent(lines, f"{root}/lines", "the_geom").select("gid", "height", "the_geom")
+
+
+def map_tile_features_query(
+    spark: SparkSession, folder: str, side: float = 2000.0, scale: int = DEFAULT_SCALE, out_root: str | None = None
+) -> DataFrame:
+    """Trails and styled contours on every map tile, stored so that one tile is read on its own."""
+    lines, rels = SRC.read_lines(spark, folder), SRC.read_relation_parts(spark, folder)
+    trails = TP.build_tracks_staged(lines, rels).select(
+        F.lit("trail").alias("layer"), F.col("osm_id").alias("id"), "name", *KCT, F.col("way").alias("geom", metadata={})
+    )
+    contours = C.contour_features(SRC.read_contours(spark, folder), scale).select(
+        F.lit("contour").alias("layer"), F.col("gid").alias("id"), "stroke", "stroke_width", "label", F.col("the_geom").alias("geom")
+    )
+    # Stored first: laying rows out by range reads them twice.
+    features = stage(trails.unionByName(contours, allowMissingColumns=True), "map-features")
+    tiles = SP.on_tiles(features, side, "geom").select(
+        "tile_x", "tile_y", "layer", "id", "name", *KCT, "stroke", "stroke_width", "label", "geom"
+    )
+    return SP.store_by_tile(tiles, out_root or output_root(spark, "map_tiles"), ["layer", "id"])
 
 
 def line_extents_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Store line extents with their geometry clustered by 10 km cell; return the stored extents."""
     root = out_root or output_root(spark, "line_extents")
-    SP.write_line_extents(SRC.read_lines(spark, folder), root)
-    return read_table(spark, root).select("osm_id", "xmin", "ymin", "xmax", "ymax")
+    lines = SRC.read_lines(spark, folder).select("osm_id", "way")
+    return SP.store_by_extent(lines, root, "way").select("osm_id", "xmin", "ymin", "xmax", "ymax")
 
 
 def lines_in_window_query(spark: SparkSession, folder: str, window: Window = DEFAULT_WINDOW) -> DataFrame:

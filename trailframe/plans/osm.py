@@ -7,19 +7,21 @@ table built from it.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailframe.functions.projection import POLAND_1992, TransverseMercator, with_projection
+from trailframe.functions.projection import POLAND_1992, TransverseMercator, utm, with_projection
 from trailframe.operators import history as H
 from trailframe.operators import importer as I
 from trailframe.operators import quality as Q
 from trailframe import schema as S
 from trailframe.plans import tracks as TP
-from trailframe.runtime import output_root, scratch_root
+from trailframe.runtime import output_root, scratch_root, stage
 from trailframe.sources import tables as SRC
 from trailframe.sources.osm_xml import read_osm_extract
-from trailframe.sources.store import read_table, write_table
+from trailframe.sources.store import store_table
 from trailframe.streaming.current_nodes import CurrentNodeStore, node_version_stream, start_current_node_stream
 
 
@@ -65,18 +67,16 @@ def relation_way_parts_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def osm_quality_issues_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Issues of the current objects, also stored as a quarantine table beside the import."""
-    issues = Q.osm_quality_issues(
-        current_nodes_query(spark, folder), current_ways_query(spark, folder), current_relations_query(spark, folder)
-    )
-    root = out_root or output_root(spark, "import_osm")
-    write_table(issues, f"{root}/quality_issues")
-    return read_table(spark, f"{root}/quality_issues")
+    # Several checks look at the nodes, the largest table, so their newest versions are found once.
+    nodes = stage(current_nodes_query(spark, folder), "current-nodes")
+    issues = Q.osm_quality_issues(nodes, current_ways_query(spark, folder), current_relations_query(spark, folder))
+    return store_table(issues, f"{out_root or output_root(spark, 'import_osm')}/quality_issues")
 
 
 def store_current_objects(
-    spark: SparkSession, nodes: DataFrame, ways: DataFrame, relations: DataFrame, root: str
+    nodes: DataFrame, ways: DataFrame, relations: DataFrame, root: str, crs: TransverseMercator = POLAND_1992
 ) -> dict[str, DataFrame]:
-    """Store the current objects and the way points (in map metres) once; every import table is built from them.
+    """Store the current objects and the way points (in metres of ``crs``) once; every import table is built from them.
 
     The current nodes and the node join are the largest shuffles of an
     import; storing them means each runs once, and a lost executor only costs
@@ -87,61 +87,86 @@ def store_current_objects(
         "current_ways": H.current_ways(ways),
         "current_relations": H.current_relations(relations),
     }
-    stored = {}
-    for name, table in tables.items():
-        write_table(table, f"{root}/{name}")
-        stored[name] = read_table(spark, f"{root}/{name}")
-    projected = I.projected_nodes(stored["current_nodes"])
-    write_table(I.way_points(stored["current_ways"], projected, "x", "y"), f"{root}/way_points")
-    stored["way_points"] = read_table(spark, f"{root}/way_points")
+    stored = {name: store_table(table, f"{root}/{name}") for name, table in tables.items()}
+    projected = I.projected_nodes(stored["current_nodes"], crs)
+    stored["way_points"] = store_table(I.way_points(stored["current_ways"], projected, "x", "y"), f"{root}/way_points")
     stored["way_geometries"] = I.geometries_from_points(stored["way_points"])
     return stored
 
 
-def import_tables(current: dict[str, DataFrame], crs: TransverseMercator = POLAND_1992) -> dict[str, DataFrame]:
-    """The map tables of an import from stored current objects: points, lines, polygons, members, issues."""
+def store_import(
+    nodes: DataFrame,
+    ways: DataFrame,
+    relations: DataFrame,
+    root: str,
+    crs: TransverseMercator = POLAND_1992,
+    style: S.Style = S.STYLE,
+) -> dict[str, DataFrame]:
+    """Store the map tables of an import under ``root``: points, lines, polygons, rels and quality_issues.
+
+    ``crs`` is the map system of every geometry, and its EPSG code is kept as
+    the tables' ``srid``.  ``style`` lists the tags that become columns.
+    """
+    current = store_current_objects(nodes, ways, relations, f"{root}/stage", crs)
     cur_nodes, cur_ways, cur_rels = current["current_nodes"], current["current_ways"], current["current_relations"]
     geometries = current["way_geometries"]
-    return {
-        "points": I.import_points(cur_nodes, crs),
-        "lines": I.import_lines(cur_ways, cur_nodes, cur_rels, crs, geometries),
-        "polygons": I.import_polygons(cur_ways, cur_nodes, crs, geometries),
+    tables = {
+        "points": I.import_points(cur_nodes, crs, style),
+        "lines": I.import_lines(cur_ways, cur_nodes, cur_rels, crs, geometries, style),
+        "polygons": I.import_polygons(cur_ways, cur_nodes, crs, geometries, style),
         "rels": I.relation_way_parts(cur_rels),
         "quality_issues": Q.osm_quality_issues(cur_nodes, cur_ways, cur_rels, current["way_points"]),
     }
+    return {name: store_table(table, f"{root}/{name}") for name, table in tables.items()}
 
 
-def import_osm_job(
-    spark: SparkSession, nodes: DataFrame, ways: DataFrame, relations: DataFrame, root: str
-) -> DataFrame:
+def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
+    counts = [t.groupBy().count().select(F.lit(name).alias(label), "count") for name, t in tables.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def import_osm_job(nodes: DataFrame, ways: DataFrame, relations: DataFrame, root: str) -> DataFrame:
     """Store every import table under ``root``; return the stored row count per table."""
-    current = store_current_objects(spark, nodes, ways, relations, f"{root}/stage")
-    counts = None
-    for name, table in import_tables(current).items():
-        write_table(table, f"{root}/{name}")
-        stored = read_table(spark, f"{root}/{name}").groupBy().count().select(F.lit(name).alias("table"), "count")
-        counts = stored if counts is None else counts.unionByName(stored)
-    return counts
+    return _row_counts(store_import(nodes, ways, relations, root), "table")
+
+
+def _raw_objects(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return SRC.read_nodes(spark, folder), SRC.read_ways(spark, folder), SRC.read_relations(spark, folder)
+
+
+def import_in_utm_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Import into UTM zone 33 with the sources of objects kept, for users whose maps lie in that system.
+
+    Returns every imported object with its layer, id, map system, name, source and points.
+    """
+    style = (*S.STYLE, S.StyleColumn(("node", "way"), "source"))
+    root = out_root or output_root(spark, "import_in_utm")
+    tables = store_import(*_raw_objects(spark, folder), root, utm(33), style)
+    x, y = F.col("x"), F.col("y")
+    points = tables["points"].withColumn("way", F.when(x.isNotNull() & y.isNotNull(), F.array(F.struct(x, y))))
+    layers = {"point": (points, "x"), "line": (tables["lines"], "way"), "polygon": (tables["polygons"], "way")}
+    rows = [
+        table.select(
+            F.lit(layer).alias("layer"),
+            "osm_id",
+            F.lit(table.schema[placed].metadata["srid"]).cast("int").alias("srid"),
+            "name",
+            "source",
+            F.col("way").cast(S.GEOMETRY).alias("way", metadata={}),
+        )
+        for layer, (table, placed) in layers.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, rows)
 
 
 def import_osm_query(spark: SparkSession, folder: str) -> DataFrame:
-    return import_osm_job(
-        spark,
-        SRC.read_nodes(spark, folder),
-        SRC.read_ways(spark, folder),
-        SRC.read_relations(spark, folder),
-        output_root(spark, "import_osm"),
-    )
+    return import_osm_job(*_raw_objects(spark, folder), output_root(spark, "import_osm"))
 
 
 def load_osm_xml_job(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Read an OSM XML extract and store its node, way and relation version tables."""
-    counts = None
-    for kind, table in read_osm_extract(spark, path).items():
-        write_table(table, f"{root}/{kind}s")
-        stored = read_table(spark, f"{root}/{kind}s").groupBy().count().select(F.lit(kind).alias("kind"), "count")
-        counts = stored if counts is None else counts.unionByName(stored)
-    return counts
+    stored = {kind: store_table(table, f"{root}/{kind}s") for kind, table in read_osm_extract(spark, path).items()}
+    return _row_counts(stored, "kind")
 
 
 def import_trail_inputs(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, DataFrame]:
@@ -150,17 +175,14 @@ def import_trail_inputs(spark: SparkSession, folder: str, root: str) -> tuple[Da
     Storing the import is the hand-over point between the import and the
     track build, as in production: it cuts the lineage of the import plan.
     """
-    current = store_current_objects(
-        spark, SRC.read_nodes(spark, folder), SRC.read_ways(spark, folder), SRC.read_relations(spark, folder),
-        f"{root}/stage",
-    )
+    current = store_current_objects(*_raw_objects(spark, folder), f"{root}/stage")
     lines = I.import_lines(
         current["current_ways"], current["current_nodes"], current["current_relations"],
         geometries=current["way_geometries"],
     )
-    write_table(lines, f"{root}/lines")
-    write_table(I.relation_way_parts(current["current_relations"]), f"{root}/rels")
-    return read_table(spark, f"{root}/lines"), read_table(spark, f"{root}/rels")
+    return store_table(lines, f"{root}/lines"), store_table(
+        I.relation_way_parts(current["current_relations"]), f"{root}/rels"
+    )
 
 
 def tracks_from_osm_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -249,7 +271,7 @@ def _sql_first(key: str) -> str:
 
 CLASSIFY_WAYS_SQL = f"""WITH ways AS ({CURRENT_WAYS_SQL}),
 clean AS (SELECT id, refs, {_SQL_TAGS_CLEAN} AS tags FROM ways),
-kept AS (SELECT * FROM clean WHERE len(list_filter(tags, lambda t: t.k IN ({_sql_keys(I.WAY_KEYS.values())}))) > 0)
+kept AS (SELECT * FROM clean WHERE len(list_filter(tags, lambda t: t.k IN ({_sql_keys(I.tag_keys("way").values())}))) > 0)
 SELECT id AS osm_id,
   CASE WHEN len(refs) >= 4 AND refs[1] = refs[len(refs)]
         AND (len(list_filter(tags, lambda t: t.k IN ({_sql_keys(S.style_for(c).tag for c in S.POLYGON_COLUMNS)})
@@ -260,9 +282,9 @@ FROM kept"""
 
 
 def _sql_node_column(column: str) -> str:
-    if column not in I.NODE_KEYS:
+    if column not in I.tag_keys("node"):
         return f"CAST(NULL AS INTEGER) AS {column}"
-    value = _sql_first(I.NODE_KEYS[column])
+    value = _sql_first(I.tag_keys("node")[column])
     if column == "population":
         return f"CASE WHEN regexp_matches(trim({value}), '^-?[0-9]+$') THEN TRY_CAST(trim({value}) AS INTEGER) END AS population"
     return f"{value} AS \"{column}\""
@@ -270,7 +292,7 @@ def _sql_node_column(column: str) -> str:
 
 NODE_POINTS_SQL = f"""WITH nodes AS ({CURRENT_NODES_SQL}),
 clean AS (SELECT id, lon, lat, {_SQL_TAGS_CLEAN} AS tags FROM nodes),
-kept AS (SELECT * FROM clean WHERE len(list_filter(tags, lambda t: t.k IN ({_sql_keys(I.NODE_KEYS.values())}))) > 0)
+kept AS (SELECT * FROM clean WHERE len(list_filter(tags, lambda t: t.k IN ({_sql_keys(I.tag_keys("node").values())}))) > 0)
 SELECT id AS osm_id, lon, lat, {", ".join(_sql_node_column(c) for c in S.NODE_TAG_COLUMNS)} FROM kept"""
 
 OSM_QUALITY_ISSUES_SQL = f"""WITH nodes AS ({CURRENT_NODES_SQL}), ways AS ({CURRENT_WAYS_SQL}),

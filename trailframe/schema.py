@@ -36,133 +36,135 @@ DEFAULT_GEOMETRY_METADATA = {
 
 @dataclass(frozen=True)
 class StyleColumn:
-    """One declaration of the import style: which objects, which tag, which type."""
+    """One declaration of the import style: which objects, which tag, which type, and whether it marks a polygon."""
 
     kinds: tuple[str, ...]
     tag: str
-    dtype: str
-    flags: tuple[str, ...]
+    dtype: str = "text"
+    polygon: bool = False
 
     @property
     def column(self) -> str:
         """Column name in the tables: ':' becomes '_'."""
         return self.tag.replace(":", "_")
 
-    @property
-    def polygon(self) -> bool:
-        return "polygon" in self.flags
-
     @property
     def computed(self) -> bool:
         """Columns filled by the importer itself, never read from tags."""
         return self.tag in ("z_order", "way_area")
 
 
-def _decl(kinds: str, tag: str, dtype: str, flags: str = "") -> StyleColumn:
-    return StyleColumn(tuple(kinds.split(",")), tag, dtype, tuple(f for f in flags.split(",") if f))
+def _decl(kinds: str, tag: str, dtype: str, flag: str = "") -> StyleColumn:
+    return StyleColumn(tuple(kinds.split(",")), tag, dtype, flag == "polygon")
+
 
+Style = tuple[StyleColumn, ...]
 
-# The import style: object kinds, tag, storage type and flags of each column,
-# in the order of the style file (65 declarations).
+# The map's import style: object kinds, tag, storage type and polygon flag of
+# each column.  Import jobs take another style, such as this one with more keys.
 STYLE = (
-    _decl("node,way", "admin_level", "text", "linear"),
+    _decl("node,way", "admin_level", "text"),
     _decl("node,way", "addr:housenumber", "text", "polygon"),
-    _decl("node,way", "aerialway", "text", "linear"),
+    _decl("node,way", "aerialway", "text"),
     _decl("node,way", "aeroway", "text", "polygon"),
-    _decl("node,way", "amenity", "text", "nocache,polygon"),
+    _decl("node,way", "amenity", "text", "polygon"),
     _decl("node,way", "area", "text"),
-    _decl("node,way", "barrier", "text", "linear"),
-    _decl("node,way", "bicycle", "text", "nocache"),
-    _decl("node,way", "bridge", "text", "linear"),
-    _decl("node,way", "boundary", "text", "linear"),
+    _decl("node,way", "barrier", "text"),
+    _decl("node,way", "bicycle", "text"),
+    _decl("node,way", "bridge", "text"),
+    _decl("node,way", "boundary", "text"),
     _decl("node,way", "building", "text", "polygon"),
-    _decl("node", "capital", "text", "linear"),
-    _decl("node,way", "construction", "text", "linear"),
+    _decl("node", "capital", "text"),
+    _decl("node,way", "construction", "text"),
     _decl("node,way", "denomination", "text", "polygon"),
-    _decl("node,way", "disused", "text", "linear"),
-    _decl("node", "ele", "text", "linear"),
+    _decl("node,way", "disused", "text"),
+    _decl("node", "ele", "text"),
     _decl("node,way", "heritage", "text", "polygon"),
-    _decl("node,way", "highway", "text", "linear"),
+    _decl("node,way", "highway", "text"),
     _decl("node,way", "historic", "text", "polygon"),
     _decl("node,way", "information", "text", "polygon"),
     _decl("node,way", "landuse", "text", "polygon"),
     _decl("node,way", "leisure", "text", "polygon"),
     _decl("node,way", "man_made", "text", "polygon"),
     _decl("node,way", "military", "text", "polygon"),
-    _decl("node,way", "mountain_pass", "text", "linear"),
-    _decl("node,way", "name", "text", "linear"),
+    _decl("node,way", "mountain_pass", "text"),
+    _decl("node,way", "name", "text"),
     _decl("node,way", "natural", "text", "polygon"),
-    _decl("node,way", "oneway", "text", "linear"),
-    _decl("node", "population", "int4", "linear"),
+    _decl("node,way", "oneway", "text"),
+    _decl("node", "population", "int4"),
     _decl("node,way", "power", "text", "polygon"),
-    _decl("node,way", "place", "text", "linear"),
-    _decl("node,way", "railway", "text", "linear"),
-    _decl("node,way", "ref", "text", "linear"),
-    _decl("node,way", "religion", "text", "nocache"),
-    _decl("node,way", "route", "text", "linear"),
+    _decl("node,way", "place", "text"),
+    _decl("node,way", "railway", "text"),
+    _decl("node,way", "ref", "text"),
+    _decl("node,way", "religion", "text"),
+    _decl("node,way", "route", "text"),
     _decl("node,way", "shop", "text", "polygon"),
     _decl("node,way", "sport", "text", "polygon"),
-    _decl("node,way", "surface", "text", "linear"),
-    _decl("node,way", "smoothness", "text", "linear"),
+    _decl("node,way", "surface", "text"),
+    _decl("node,way", "smoothness", "text"),
     _decl("node,way", "tourism", "text", "polygon"),
-    _decl("way", "tracktype", "text", "linear"),
-    _decl("node,way", "tunnel", "text", "linear"),
-    _decl("node,way", "type", "text", "linear"),
+    _decl("way", "tracktype", "text"),
+    _decl("node,way", "tunnel", "text"),
+    _decl("node,way", "type", "text"),
     _decl("node,way", "waterway", "text", "polygon"),
     _decl("node,way", "wetland", "text", "polygon"),
-    _decl("node,way", "wood", "text", "linear"),
-    _decl("node,way", "z_order", "int4", "linear"),
+    _decl("node,way", "wood", "text"),
+    _decl("node,way", "z_order", "int4"),
     _decl("way", "way_area", "real"),
-    _decl("way", "kct_yellow", "text", "linear"),
-    _decl("way", "kct_red", "text", "linear"),
-    _decl("way", "kct_green", "text", "linear"),
-    _decl("way", "kct_blue", "text", "linear"),
-    _decl("way", "kct_black", "text", "linear"),
-    _decl("way", "complete", "text", "linear"),
-    _decl("way", "abandoned", "text", "linear"),
-    _decl("way", "marked_trail", "text", "linear"),
-    _decl("way", "marked_trail_yellow", "text", "linear"),
-    _decl("way", "marked_trail_red", "text", "linear"),
-    _decl("way", "marked_trail_green", "text", "linear"),
-    _decl("way", "marked_trail_blue", "text", "linear"),
-    _decl("way", "marked_trail_black", "text", "linear"),
-    _decl("way", "colour", "text", "linear"),
-    _decl("way", "osmc:symbol", "text", "linear"),
-    _decl("way", "network", "text", "linear"),
-    _decl("way", "iwn", "text", "linear"),
+    _decl("way", "kct_yellow", "text"),
+    _decl("way", "kct_red", "text"),
+    _decl("way", "kct_green", "text"),
+    _decl("way", "kct_blue", "text"),
+    _decl("way", "kct_black", "text"),
+    _decl("way", "complete", "text"),
+    _decl("way", "abandoned", "text"),
+    _decl("way", "marked_trail", "text"),
+    _decl("way", "marked_trail_yellow", "text"),
+    _decl("way", "marked_trail_red", "text"),
+    _decl("way", "marked_trail_green", "text"),
+    _decl("way", "marked_trail_blue", "text"),
+    _decl("way", "marked_trail_black", "text"),
+    _decl("way", "colour", "text"),
+    _decl("way", "osmc:symbol", "text"),
+    _decl("way", "network", "text"),
+    _decl("way", "iwn", "text"),
 )
 
 _SPARK_TYPE = {"text": T.StringType(), "int4": T.IntegerType(), "real": T.FloatType()}
 
-# Order of the tag columns in a stored line table: the polygon-flagged keys of
-# nodes and ways, the other keys of nodes and ways, then the way-only keys.
-LINE_TAG_COLUMNS = tuple(
-    [s.column for s in STYLE if s.kinds == ("node", "way") and s.polygon]
-    + [s.column for s in STYLE if s.kinds == ("node", "way") and not s.polygon and not s.computed]
-    + [s.column for s in STYLE if s.kinds == ("way",) and not s.computed]
-)
 
-# Keys read from node tags, in output order (text keys, then the typed ones).
-NODE_TAG_COLUMNS = tuple(
-    [s.column for s in STYLE if s.kinds == ("node", "way") and s.polygon]
-    + [s.column for s in STYLE if s.kinds == ("node", "way") and not s.polygon and not s.computed]
-    + [s.column for s in STYLE if s.kinds == ("node",) and s.dtype == "text"]
-    + ["z_order"]
-    + [s.column for s in STYLE if s.kinds == ("node",) and s.dtype != "text"]
-)
+def _shared_columns(style: Style) -> list[str]:
+    """Keys of nodes and ways: those that mark polygons, then the others."""
+    shared = [s for s in style if s.kinds == ("node", "way") and not s.computed]
+    return [s.column for s in sorted(shared, key=lambda s: not s.polygon)]
+
+
+def line_tag_columns(style: Style) -> tuple[str, ...]:
+    """Tag columns of a line or polygon table, in stored order: the shared keys, then the way-only ones."""
+    return tuple(_shared_columns(style) + [s.column for s in style if s.kinds == ("way",) and not s.computed])
+
+
+def node_tag_columns(style: Style) -> tuple[str, ...]:
+    """Tag columns of a point table, in stored order: text keys, then the typed ones."""
+    nodes = [s for s in style if s.kinds == ("node",)]
+    text, typed = ([s.column for s in nodes if (s.dtype == "text") == is_text] for is_text in (True, False))
+    return tuple(_shared_columns(style) + text + ["z_order"] + typed)
+
 
+LINE_TAG_COLUMNS = line_tag_columns(STYLE)
+NODE_TAG_COLUMNS = node_tag_columns(STYLE)
 POLYGON_COLUMNS = tuple(s.column for s in STYLE if s.polygon)
 
 
-def style_for(column: str) -> StyleColumn:
-    for s in STYLE:
+def style_for(column: str, style: Style = STYLE) -> StyleColumn:
+    for s in style:
         if s.column == column:
             return s
     raise KeyError(column)
 
 
-def spark_type(column: str) -> T.DataType:
-    return _SPARK_TYPE[style_for(column).dtype]
+def spark_type(column: str, style: Style = STYLE) -> T.DataType:
+    return _SPARK_TYPE[style_for(column, style).dtype]
 
 
 def line_schema(metadata: dict | None = None) -> T.StructType:

@@ -67,6 +67,15 @@ def write_table(
     return path
 
 
+def store_table(df: DataFrame, root: str, **options) -> DataFrame:
+    """Write ``df`` as the new version at ``root`` and read back that very version.
+
+    A job that reads its own tables this way never sees those of another run
+    with the same root.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, root, **options))
+
+
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The commit log at ``path``; None if nothing was committed yet. Any other failure is raised."""
     try:
