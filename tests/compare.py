@@ -2,10 +2,14 @@
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 from pyspark.sql import Row
 
+from trailframe.operators import trails as TR
+from trailframe.sources import tables as SRC
+
 
 def norm(v, digits=6):
     if isinstance(v, float):
@@ -25,6 +29,17 @@ def norm(v, digits=6):
     return v
 
 
+def add_normalized(con, spark, folder, scratch):
+    """The view ``normalized``: what comes after normalisation starts from its rows.
+
+    tests/test_trail_rules.py has those worked out by hand.
+    """
+    rows = TR.normalize_colours(TR.trail_candidates(SRC.read_lines(spark, folder)))
+    rows.coalesce(1).write.parquet(f"{scratch}/normalized")
+    [part] = [f for f in os.listdir(f"{scratch}/normalized") if f.endswith(".parquet")]
+    con.execute(f"CREATE VIEW normalized AS SELECT * FROM read_parquet('{scratch}/normalized/{part}')")
+
+
 def spark_rows(df, digits=6):
     return Counter(tuple(norm(x, digits) for x in r) for r in df.collect())
 

@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from tests.builders import line_rows, rel_rows
-from tests.compare import norm
+from tests.compare import add_normalized, norm
 from tests.conftest import duck_for
 from trailframe.functions.trail_rules import IDENTITY_NETWORKS
 from trailframe.plans import tracks as T
@@ -113,8 +113,9 @@ def _one_relation_at_a_time(con):
     return table, cols
 
 
-def test_full_table_equals_relations_applied_one_at_a_time(spark, sf0001):
+def test_full_table_equals_relations_applied_one_at_a_time(spark, sf0001, scratch):
     con = duck_for(sf0001)
+    add_normalized(con, spark, sf0001, scratch)
     expected, cols = _one_relation_at_a_time(con)
     lines, rels = SRC.read_lines(spark, sf0001), SRC.read_relation_parts(spark, sf0001)
     got = build_tracks(lines, rels).collect()
@@ -152,7 +153,7 @@ def test_staged_builds_equal_plain_builds(spark, odd):
         assert plain.exceptAll(staged).isEmpty() and staged.exceptAll(plain).isEmpty()
 
 
-def test_member_ids_broadcast_only_within_the_bound(spark, sf0001):
+def test_lines_are_filtered_by_member_before_the_join(spark, sf0001):
     import contextlib
     import io
 
@@ -160,16 +161,28 @@ def test_member_ids_broadcast_only_within_the_bound(spark, sf0001):
 
     lines, rels = SRC.read_lines(spark, sf0001), SRC.read_relation_parts(spark, sf0001)
     overlay = T.staged_overlay(T.staged_trail_rows(lines), rels)
-    n = overlay.count()
-    assert REL.broadcast_ids_if_small(overlay, limit_bytes=n * REL.BROADCAST_BYTES_PER_ID - 1) is None
-    ids = REL.broadcast_ids_if_small(overlay, limit_bytes=n * REL.BROADCAST_BYTES_PER_ID)
-    assert ids is not None
-    rows = REL.member_lines(lines, overlay, ids)
-    assert rows.exceptAll(REL.member_lines(lines, overlay)).isEmpty()
-    buffer = io.StringIO()
-    with contextlib.redirect_stdout(buffer):
-        rows.explain()
-    scan_side = buffer.getvalue()
-    assert "BroadcastHashJoin" in scan_side and "LeftSemi" in scan_side
-    assert REL.size_in_bytes("10485760b") == 10485760 and REL.size_in_bytes("10MB") == 10 << 20
-    assert REL.size_in_bytes("-1") < 0
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = REL.member_lines(lines, overlay, REL.id_marks(overlay))
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            rows.explain()
+        plan = buffer.getvalue()
+        # Below the join's shuffle of line rows lies the filter by marks.
+        assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(osm_id") < plan.index("BroadcastHashJoin")
+        plain = REL.member_lines(lines, overlay)
+        assert rows.exceptAll(plain).isEmpty() and plain.exceptAll(rows).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_marks_keep_every_id_and_few_others(spark):
+    from trailframe.operators import relations as REL
+
+    ids = spark.range(-20_000, 200_000).withColumnRenamed("id", "osm_id")
+    some = ids.filter("osm_id % 7 = 0")
+    kept = REL.only_marked(ids, REL.id_marks(some))
+    assert some.exceptAll(kept).isEmpty()
+    assert kept.count() < 1.02 * some.count()
+    assert REL.only_marked(ids, REL.id_marks(some.limit(0))).isEmpty()

@@ -42,7 +42,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).filter(F.col("a") != F.col("b")).distinct()
 
 
-
 def _fingerprint(edges: DataFrame) -> tuple:
     """Equal for equal edge sets: their number and two independent sums of hashes."""
     hashes = [F.sum(F.xxhash64(F.lit(salt), "a", "b").cast("decimal(20,0)")) for salt in (1, 2)]

@@ -9,7 +9,7 @@ ascending id: the highest id wins wherever one relation's value must be chosen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailframe.functions.trail_rules import IDENTITY_NETWORKS
@@ -114,49 +114,49 @@ def last_colours(overlay: DataFrame) -> DataFrame:
     return overlay.select("osm_id", *[F.col(f"last_{k}").alias(k) for k in KCT])
 
 
-# Bytes a broadcast id costs in a hashed join relation, used to bound a broadcast.
-BROADCAST_BYTES_PER_ID = 32
+# A set of ids, however large, is broadcast as this many numbers of 64 bits at most.
+MARK_WORDS = 1 << 18
 
 
-_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
-          "t": 1 << 40, "tb": 1 << 40}
+def _mark(osm_id: Column) -> tuple[Column, Column]:
+    """The number and the bit in it that stand for an id."""
+    hashed = F.xxhash64(osm_id)
+    return F.pmod(hashed, F.lit(MARK_WORDS)), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
 
 
-def size_in_bytes(setting: str) -> int:
-    """A Spark byte-size setting ('10485760b', '10MB', '-1') as bytes; negative means off."""
-    text = setting.strip().lower()
-    digits = text.lstrip("-0123456789")
-    number = int(text[: len(text) - len(digits)] or 0)
-    return number * _UNITS.get(digits or "b", 1)
+def id_marks(keyed: DataFrame) -> DataFrame:
+    """One bit for each ``osm_id``, its place given by a hash: a summary of bounded size.
+
+    Different ids can share a bit, so the marks tell which ids are surely not
+    in ``keyed``.  About one in a hundred other ids passes for 170,000 ids in
+    it, and one in two for 12 million.
+    """
+    word, bit = _mark(F.col("osm_id"))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return keyed.groupBy(word.alias("_word")).agg(F.bit_or(one).alias("_marks"))
 
 
-def broadcast_ids_if_small(keyed: DataFrame, limit_bytes: int | None = None) -> DataFrame | None:
-    """The ``osm_id`` column of ``keyed`` marked for broadcast when its size is proven small, else None.
+def only_marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``osm_id`` has no mark, dropped before any shuffle.
 
-    The bound is the row count (one action, cheap on a staged table) times the
-    per-id cost, against Spark's broadcast threshold unless a limit is given.
+    A filter ahead of a join on ``osm_id``: every row that the join needs stays.
     """
-    if limit_bytes is None:
-        limit_bytes = size_in_bytes(keyed.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if limit_bytes <= 0:
-        return None
-    ids = keyed.select("osm_id")
-    if ids.count() * BROADCAST_BYTES_PER_ID > limit_bytes:
-        return None
-    return F.broadcast(ids)
+    word, bit = _mark(F.col("osm_id"))
+    kept = rows.withColumn("_word", word).join(F.broadcast(marks), "_word").filter(F.getbit("_marks", bit) == 1)
+    return kept.select(*rows.columns)
 
 
-def member_lines(lines: DataFrame, overlay: DataFrame, member_ids: DataFrame | None = None) -> DataFrame:
+def member_lines(lines: DataFrame, overlay: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Line rows whose id is a member of some trail relation, raw values, once per line row.
 
     The overlay has one row per member id, so the inner join is a semi-join
-    that also carries the overlay to the rows.  With ``member_ids`` (a
-    broadcast of a proven-small id set, see ``broadcast_ids_if_small``) the
-    line scan is filtered first, so no line row is shuffled.
+    that also carries the overlay to the rows.  With ``marks`` of the overlay's
+    ids (see ``id_marks``) the line scan is filtered first, so few line rows
+    besides the members are shuffled with their geometry.
     """
     rows = lines.select(*TRACK_COLUMNS)
-    if member_ids is not None:
-        rows = rows.join(member_ids, "osm_id", "left_semi")
+    if marks is not None:
+        rows = only_marked(rows, marks)
     return rows.join(overlay, "osm_id", "inner")
 
 

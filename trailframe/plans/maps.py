@@ -140,7 +140,7 @@ def lines_in_window_query(spark: SparkSession, folder: str, window: Window = DEF
 
 def tracks_in_window_query(spark: SparkSession, folder: str, window: Window = DEFAULT_WINDOW) -> DataFrame:
     lines, rels = SRC.read_lines(spark, folder), SRC.read_relation_parts(spark, folder)
-    return SP.lines_in_window(TP.build_tracks(lines, rels), window)
+    return SP.lines_in_window(TP.build_tracks_staged(lines, rels), window)
 
 
 def _trail_relations_with_offsets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +160,7 @@ def trail_relation_summary_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def trail_length_by_colour_query(spark: SparkSession, folder: str) -> DataFrame:
     lines, rels = SRC.read_lines(spark, folder), SRC.read_relation_parts(spark, folder)
-    return Q.trail_length_by_colour(TP.build_tracks(lines, rels))
+    return Q.trail_length_by_colour(TP.build_tracks_staged(lines, rels))
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------------
