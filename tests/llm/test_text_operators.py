@@ -84,6 +84,33 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.group_near_duplicates(empty).count() == 0
 
 
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_one_near_pair_among_many_partitions(spark, many_partitions):
+    texts = _texts()
+    pair = spark.createDataFrame([(1, texts[0]), (2, texts[2]), (3, texts[13])], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_dedup.group_near_duplicates(pair).collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_neighbours_across_ranges(spark, many_partitions, monkeypatch):
+    """Signatures that agree only with the next one, and share a prefix in one order: each cut must be bridged."""
+    monkeypatch.setattr(near_dedup, "RANGE_ROWS", 64)
+    n, values = 300, near_dedup.VALUES
+    signs = (np.arange(n)[:, None] * 20 + np.arange(values)) // values
+    signs[:, : near_dedup.LEAST_DEPTH] = 7
+    signs[:, near_dedup.DEPTH :: near_dedup.DEPTH] = np.arange(n)[:, None]
+    rows = [(i, bytearray(s.astype(">u2").tobytes())) for i, s in enumerate(signs)]
+    edges = near_dedup.forest_neighbours(spark.createDataFrame(rows, "_id long, signature binary")).collect()
+    nodes, roots = near_dedup._star(np.array([e["a"] for e in edges]), np.array([e["b"] for e in edges]))
+    assert len(nodes) == n - 1 and set(roots) == {0}
+
+
 def test_mix_meets_its_targets(docs, empty):
     sized = docs.select("doc_id", "source", mixing.word_count(docs["text"]).alias("size"))
     rows = mixing.mix_sources(sized).collect()

@@ -9,13 +9,15 @@ signatures agree well enough form families, and within a family full sets are
 compared.
 
 A sorted order is cut into ranges of rows, so no region, however crowded, ends
-up in one task, and the work grows with the number of documents.  Large
-families are compared tile by tile.
+up in one task, and the work grows with the number of documents.  The rows at
+the ends of the ranges are compared once more, across the cuts.  Large families
+are compared tile by tile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ VALUES = TREES * DEPTH
 #: Values of an order that neighbours share at least.
 LEAST_DEPTH = 3
 NEIGHBOURS = 8
+#: Rows of the sorted orders that one range has at least, on average.
+RANGE_ROWS = 8192
 #: Signatures that agree less are too far apart for a similarity of 0.85: by more than 4.5 standard deviations.
 AGREE = 0.7
 TILE = 4096
@@ -129,15 +133,21 @@ def forest_neighbours(sketches: DataFrame) -> DataFrame:
     crowded = store(prefixes.join(shared, ["tree", "prefix"]).select("_id").distinct(), "forest-members")
     rows = store(sketches.select("_id", "signature").join(crowded, "_id"), "forest-signatures")
     order = rows.select("_id", F.posexplode(turns).alias("tree", "turned"))
-    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    order = order.repartitionByRange(parts, "tree", "turned").sortWithinPartitions("tree", "turned")
+
+    def ends(ids: np.ndarray, trees: np.ndarray, signs: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.array(trees, pa.int32()), pa.array([s.tobytes() for s in signs], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "tree", "turned"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        """Edges within a range; then, with ``b`` null, its first and last ``NEIGHBOURS`` rows."""
+        seen, last = 0, None
         for batch in batches:
             ids = batch["_id"].to_numpy(zero_copy_only=False)
             trees = batch["tree"].to_numpy(zero_copy_only=False)
             signs = np.frombuffer(b"".join(batch["turned"].to_pylist()), np.uint16).reshape(-1, VALUES)
+            if seen < NEIGHBOURS:
+                yield ends(*(x[: NEIGHBOURS - seen] for x in (ids, trees, signs)))
+            seen += len(ids)
             if last is not None:
                 ids, trees, signs = (np.concatenate([x, y]) for x, y in zip(last, (ids, trees, signs)))
             found = []
@@ -148,9 +158,23 @@ def forest_neighbours(sketches: DataFrame) -> DataFrame:
             last = ids[-NEIGHBOURS:], trees[-NEIGHBOURS:], signs[-NEIGHBOURS:]
             if found:
                 a, b = _star(*(np.concatenate(x) for x in zip(*found)))
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    return map_batches(order, pairs, "a long, b long")
+                none = pa.nulls(len(a), pa.int32()), pa.nulls(len(a), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), *none], ["a", "b", "tree", "turned"])
+        if seen > NEIGHBOURS:
+            yield ends(*(x[-min(NEIGHBOURS, seen - NEIGHBOURS) :] for x in last))
+
+    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    keys, size, edges = ["tree", "turned", "_id"], rows.count() * TREES, []
+    # Rows on both sides of a cut are next to each other again among the ends of all ranges, which are far fewer.
+    while True:
+        parts = min(most, -(-size // RANGE_ROWS))
+        ranges = order.repartitionByRange(parts, *keys) if parts > 1 else order.coalesce(1)
+        step = store(map_batches(ranges.sortWithinPartitions(*keys), pairs, "a long, b long, tree int, turned binary"), "forest-edges")
+        edges.append(step.filter("b IS NOT NULL").select("a", "b"))
+        if parts <= 1:
+            return reduce(DataFrame.unionByName, edges)
+        order = step.filter("b IS NULL").select(F.col("a").alias("_id"), "tree", "turned")
+        size = order.count()
 
 
 def similar_sets(ids: np.ndarray, hashes: np.ndarray, starts: np.ndarray, percent: int, left: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -245,7 +269,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     # Of equal sets, the one with the smallest id stands for all.
     classes = store(filled.groupBy("set_hash").agg(F.min("_id").alias("first"), F.max("_id").alias("last")), "set-classes")
     distinct = filled.join(classes.select("set_hash", F.col("first").alias("_id")), ["set_hash", "_id"]).dropDuplicates(["set_hash"])
-    near = store(forest_neighbours(store(distinct.select("_id", "signature"), "distinct-sets")), "forest-edges")
+    near = forest_neighbours(store(distinct.select("_id", "signature"), "distinct-sets"))
     ends = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     families = connected_components(ends, near).select(F.col("id").alias("_id"), F.col("component").alias("family"))
     links = store(exact_links(rows.select("_id", "text"), families, percent), "links")
