@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from trailframe.llm import divergence, exact_dedup, host_reputation, line_dedup, line_quality, mixing, near_dedup, packing, substring_dedup, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines int, size string"
@@ -84,6 +85,16 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.group_near_duplicates(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_two_texts_that_are_four_fifths_alike(spark):
+    base = _texts()[0].split()
+    near = [*base[:40], "changed", *base[41:80], "changed", *base[81:]]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (base, near)]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    pair = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, pair, "").collect()] == [1]
+    assert 0.63 < near_dedup.least_agreement(80) < 0.65 < near_dedup.least_agreement(85)
+
+
 @pytest.fixture
 def many_partitions(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")

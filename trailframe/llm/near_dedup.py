@@ -40,8 +40,8 @@ LEAST_DEPTH = 3
 NEIGHBOURS = 8
 #: Rows of the sorted orders that one range has at least, on average.
 RANGE_ROWS = 8192
-#: Signatures that agree less are too far apart for a similarity of 0.85: by more than 4.5 standard deviations.
-AGREE = 0.7
+#: Standard deviations by which signatures of similar sets may agree less than the sets do.
+DEVIATIONS = 4.75
 TILE = 4096
 BLOCK_BYTES = 4 << 20
 
@@ -117,8 +117,14 @@ def _star(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[own], nodes[label[own]]
 
 
-def forest_neighbours(sketches: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` between documents near each other in some order whose signatures agree.
+def least_agreement(percent: int) -> float:
+    """The share of equal values under which signatures are too far apart for sets ``percent`` alike."""
+    alike = percent / 100
+    return alike - DEVIATIONS * (alike * (1 - alike) / VALUES) ** 0.5
+
+
+def forest_neighbours(sketches: DataFrame, percent: int = 85) -> DataFrame:
+    """Edges ``a``, ``b`` between documents near each other in some order whose signatures agree well enough for ``percent``.
 
     ``sketches`` has ``_id`` and ``signature``, one row for each distinct set.
     """
@@ -133,6 +139,7 @@ def forest_neighbours(sketches: DataFrame) -> DataFrame:
     crowded = store(prefixes.join(shared, ["tree", "prefix"]).select("_id").distinct(), "forest-members")
     rows = store(sketches.select("_id", "signature").join(crowded, "_id"), "forest-signatures")
     order = rows.select("_id", F.posexplode(turns).alias("tree", "turned"))
+    agree = least_agreement(percent)
 
     def ends(ids: np.ndarray, trees: np.ndarray, signs: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.array(trees, pa.int32()), pa.array([s.tobytes() for s in signs], pa.binary())]
@@ -153,7 +160,7 @@ def forest_neighbours(sketches: DataFrame) -> DataFrame:
             found = []
             for gap in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
                 near = np.flatnonzero((trees[gap:] == trees[:-gap]) & (signs[gap:, :LEAST_DEPTH] == signs[:-gap, :LEAST_DEPTH]).all(axis=1))
-                alike = near[(signs[near + gap] == signs[near]).mean(axis=1) >= AGREE]
+                alike = near[(signs[near + gap] == signs[near]).mean(axis=1) >= agree]
                 found.append((ids[alike], ids[alike + gap]))
             last = ids[-NEIGHBOURS:], trees[-NEIGHBOURS:], signs[-NEIGHBOURS:]
             if found:
@@ -269,7 +276,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     # Of equal sets, the one with the smallest id stands for all.
     classes = store(filled.groupBy("set_hash").agg(F.min("_id").alias("first"), F.max("_id").alias("last")), "set-classes")
     distinct = filled.join(classes.select("set_hash", F.col("first").alias("_id")), ["set_hash", "_id"]).dropDuplicates(["set_hash"])
-    near = forest_neighbours(store(distinct.select("_id", "signature"), "distinct-sets"))
+    near = forest_neighbours(store(distinct.select("_id", "signature"), "distinct-sets"), percent)
     ends = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     families = connected_components(ends, near).select(F.col("id").alias("_id"), F.col("component").alias("family"))
     links = store(exact_links(rows.select("_id", "text"), families, percent), "links")
