@@ -144,6 +144,19 @@ def test_divergence_and_quality(docs, empty, spark):
     assert line_quality.score_documents(empty, None).count() == 0
 
 
+def test_each_language_is_its_own_reference(spark):
+    """Invented texts: Chinese sentences among many more English ones, and symbols that claim to be Chinese."""
+    rng = random.Random(5)
+    piece = lambda: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(rng.randint(25, 40))) + rng.choice("，。")
+    english = lambda: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(4)).capitalize() + "."
+    symbols = lambda: "".join(rng.choices("#*$%&|<>0123456789", k=12))
+    texts = [("en", " ".join(english() for _ in range(90))) for _ in range(120)]
+    texts += [("zh", " ".join(piece() for _ in range(80))) for _ in range(30)] + [("zh", " ".join(symbols() for _ in range(80))), (None, texts[0][1])]
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = divergence.judge_by_divergence(docs, most_common=1.0).collect()
+    assert len(rows) == len(texts) and {r["doc_id"] for r in rows if not r["kept"]} == {150}
+
+
 def test_hosts(spark):
     urls = ["https://A.example.net/en/1?x", "http://example.com/de/2", "no address", None, "http://b.org/fr/3#t", "http://c.net"]
     pages = spark.createDataFrame([(i, u, i % 2 == 0) for i, u in enumerate(urls)], "page_id long, url string, good boolean")

@@ -9,7 +9,6 @@ Jensen-Shannon distance, is rejected.  Documents too short to tell are not.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from trailframe.llm.common import BLANKS, let, read_documents
 from trailframe.runtime import stage as store
 
-#: Common words of each language that has a reference of its own.
+#: Common words of each language whose words are compared.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem".split(),
     "en": "the of and to in is that for was as with on be by it are".split(),
@@ -25,6 +24,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par".split(),
 }
 N_COMMON = 16
+#: Documents that make a reference of a language without listed words.
+LEAST_DOCUMENTS = 20
 #: Characters of each class; all others, mostly lower-case letters, are the last class.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "stop": r"[.,;:?'\"()\-]", "mark": r"!", "symbol": r"[#*$%&|<>@^~_=+/\\{}\[\]]", "blank": r"\s"}
 SYMBOLS = r"[#*$%&|<>]"
@@ -75,10 +76,9 @@ def _common_counts(words: Column, language: Column) -> Column:
 
 def text_profile(docs: DataFrame) -> DataFrame:
     """Word, symbol and repeat counts and both histograms of every text (null: no words)."""
-    listed = F.col("lang").isin(list(COMMON_WORDS))
     base = docs.select(
         "*",
-        F.when(listed, F.col("lang")).otherwise("other").alias("language"),
+        F.col("lang").alias("language"),
         F.coalesce("text", F.lit("")).alias("_text"),
     ).withColumn("_words", F.array_remove(F.split("_text", r"[\x20\x09-\x0D]+"), ""))
     text, words = F.col("_text"), F.col("_words")
@@ -109,19 +109,14 @@ def distance(counts: Column, reference: Column) -> Column:
     return F.when((total(counts) > 0) & (total(reference) > 0), F.sqrt(F.greatest(F.lit(0.0), total(each) / 2)))
 
 
-def language_references(profiles: DataFrame) -> dict[str, tuple[list[int], list[int]]]:
-    """Both histograms summed over the documents of each language, and of all under "other".
+def _sums(column: str, bins: int) -> Column:
+    return F.array(*[F.sum(F.get(column, i)) for i in range(bins)])
 
-    At most one row for each language of ``COMMON_WORDS`` and one more reaches Spark's driver.
-    """
-    n_classes = len(CLASSES) + 1
-    sums = [F.sum(F.get("classes", i)).alias(f"class_{i}") for i in range(n_classes)]
-    sums += [F.sum(F.get("common", i)).alias(f"word_{i}") for i in range(N_COMMON + 1)]
-    rows = profiles.filter(~F.col("base_failed")).groupBy("language").agg(*sums).collect()
-    found = {r[0]: (list(r[1 : 1 + n_classes]), list(r[1 + n_classes :])) for r in rows}
-    if found:
-        found["other"] = tuple(reduce(lambda a, b: [x + y for x, y in zip(a, b)], part) for part in zip(*found.values()))
-    return found
+
+def language_references(profiles: DataFrame) -> DataFrame:
+    """``n_docs`` and both histograms, ``all_classes`` and ``all_common``, summed over the documents of each language."""
+    sums = [_sums("classes", len(CLASSES) + 1).alias("all_classes"), _sums("common", N_COMMON + 1).alias("all_common")]
+    return profiles.filter(~F.col("base_failed")).groupBy("language").agg(F.count("*").alias("n_docs"), *sums)
 
 
 def _too_far(apart: Column, most: float, bins: int, drawn: Column) -> Column:
@@ -138,20 +133,24 @@ def judge_by_divergence(docs: DataFrame, min_words: int = 50, most_classes: floa
     windows.  The others are kept unless they have ``min_words`` words and lie
     further from their language's reference than ``most_classes`` (character
     classes) or ``most_common`` (common words), after what chance adds to the
-    distance of a short text.  Documents in other languages,
-    or without one, are compared with the sum of all; only their character
-    classes count.  A null text has no words.  Repeated rows are judged alike.
+    distance of a short text.  Common words count only in the languages of
+    ``COMMON_WORDS``.  Documents in another language that has fewer than
+    ``LEAST_DOCUMENTS``, or without one, are compared with the sum of all.  A
+    null text has no words.  Repeated rows are judged alike.
     """
     profiles = text_profile(docs.select("doc_id", "text", "lang")).drop("text", "lang")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     profiles = store(profiles.withColumn("base_failed", failed), "text-profiles")
-    references = language_references(profiles)
-    own = lambda k: F.coalesce(
-        *[F.when(F.col("language") == name, F.array(*[F.lit(int(v)) for v in sums[k]])) for name, sums in references.items()],
-        F.lit(None).cast("array<int>" if not references else "array<bigint>"),
-    )
-    judged = profiles.withColumn("class_distance", distance(F.col("classes"), own(0))).withColumn(
-        "word_distance", F.when(F.col("language") != "other", distance(F.col("common"), own(1)))
+    # A stored table: Spark sees how small it is and sends it to every task.
+    references = store(language_references(profiles), "language-references")
+    every = references.agg(_sums("all_classes", len(CLASSES) + 1)).first()[0]
+    listed = F.col("language").isin(list(COMMON_WORDS))
+    own = references.filter(listed | (F.col("n_docs") >= LEAST_DOCUMENTS)).drop("n_docs")
+    judged = (
+        profiles.join(own, "language", "left")
+        .withColumn("class_distance", distance(F.col("classes"), F.coalesce("all_classes", F.array(*[F.lit(n).cast("long") for n in every]))))
+        .withColumn("word_distance", F.when(listed, distance(F.col("common"), F.col("all_common"))))
+        .drop("all_classes", "all_common")
     )
     far = _too_far(F.col("class_distance"), most_classes, len(CLASSES) + 1, F.col("word_chars")) | _too_far(
         F.col("word_distance"), most_common, N_COMMON + 1, F.col("n_words")
