@@ -146,6 +146,12 @@ def only_marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return kept.select(*rows.columns)
 
 
+def rows_with_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is an ``osm_id`` of ``ids``; most others are dropped before rows are shuffled."""
+    keyed = rows.withColumn("osm_id", F.col(key))
+    return only_marked(keyed, id_marks(ids)).join(ids, "osm_id", "left_semi").select(*rows.columns)
+
+
 def member_lines(lines: DataFrame, overlay: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Line rows whose id is a member of some trail relation, raw values, once per line row.
 

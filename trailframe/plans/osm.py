@@ -16,6 +16,8 @@ from trailframe.functions.projection import POLAND_1992, TransverseMercator, utm
 from trailframe.operators import history as H
 from trailframe.operators import importer as I
 from trailframe.operators import quality as Q
+from trailframe.operators import relations as REL
+from trailframe.operators import sections as SE
 from trailframe import schema as S
 from trailframe.plans import tracks as TP
 from trailframe.runtime import output_root, scratch_root, stage
@@ -65,6 +67,19 @@ def relation_way_parts_query(spark: SparkSession, folder: str) -> DataFrame:
     return I.relation_way_parts(current_relations_query(spark, folder))
 
 
+def trail_sections_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken sections of every trail relation, to find trails with gaps."""
+    relations = stage(current_relations_query(spark, folder), "current-relations")
+    trails = TP.trail_rows(I.route_relation_lines(relations)).select((-F.col("osm_id")).alias("rel_id"))
+    ways = current_ways_query(spark, folder)
+    members = stage(SE.relation_ways(I.relation_way_parts(relations), trails, ways), "trail-ways")
+    # Only the nodes of trails are looked up, once for each way.
+    member_ways = members.select(F.col("way_id").alias("id"), "refs").dropDuplicates(["id"])
+    refs = stage(member_ways.select(F.explode("refs").alias("osm_id")).distinct(), "trail-nodes")
+    nodes = H.current_nodes(REL.rows_with_ids(SRC.read_nodes(spark, folder), "id", refs))
+    return SE.trail_sections(members, I.way_points(member_ways, I.projected_nodes(nodes), "x", "y"))
+
+
 def osm_quality_issues_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Issues of the current objects, also stored as a quarantine table beside the import."""
     # Several checks look at the nodes, the largest table, so their newest versions are found once.
