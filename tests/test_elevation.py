@@ -113,10 +113,11 @@ def test_contour_table_ids_are_unique_and_stable(spark):
     rnd = random.Random(2)
     heights = {(c, r): round(rnd.uniform(0, 80), 1) for c in range(-5, 15) for r in range(-3, 12)}
     grid = _grid(spark, heights)
-    first = E.contour_table(E.traced_segments(grid, 10.0))
+    corner = E.grid_corner(grid)
+    first = E.contour_table(E.traced_segments(grid, 10.0), corner)
     ids = [r["gid"] for r in first.collect()]
     assert len(ids) == len(set(ids)) == E.trace_contours(grid, 10.0).count()
-    again = E.contour_table(E.traced_segments(grid.repartition(3), 10.0))
+    again = E.contour_table(E.traced_segments(grid.repartition(3), 10.0), corner)
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
 
 
@@ -141,5 +142,35 @@ def test_marching_squares_on_real_samples(spark, sf0001):
 def test_segment_ids_differ_at_fine_intervals(spark):
     cells = spark.range(40).select(F.col("id").alias("col")).crossJoin(spark.range(40).select(F.col("id").alias("row")))
     levels = cells.crossJoin(spark.range(4090, 4110).select(F.col("id").alias("k")))
-    ids = levels.select(E.segment_id(F.col("col"), F.col("row"), F.col("k"), F.lit(0)).alias("gid"))
+    ids = levels.select(E.segment_id(F.col("col"), F.col("row"), F.col("k"), F.lit(0), (0, 0)).alias("gid"))
     assert ids.distinct().count() == 40 * 40 * 20
+
+
+def test_blocks_give_the_same_squares_with_few_cells_sent_twice(spark):
+    rnd = random.Random(3)
+    heights = {(c, r): rnd.uniform(0, 60) for c in range(-70, 70) for r in range(-5, 66) if rnd.random() < 0.98}
+    grid = _grid(spark, heights).cache()
+    whole, small = E.squares(grid), E.squares(grid, block=3)
+    assert whole.exceptAll(small).isEmpty() and small.exceptAll(whole).isEmpty()
+    expected = sum(all((c + i, r + j) in heights for i in (0, 1) for j in (0, 1)) for c, r in heights)
+    assert whole.count() == expected
+    assert E.in_blocks(grid).count() < 1.1 * len(heights)
+    # Apart from dealing the cells to blocks, nothing is shuffled.
+    assert E.trace_contours(grid)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_ids_of_fine_grids_far_from_the_origin(spark):
+    # Cells of 1 m in the east of the map's system, and in the north of a UTM zone.
+    for east, north in ((860_000, 5_000), (500_000, 9_300_000)):
+        heights = {(east + c, north + r): 5.0 + 40 * c for c in range(2) for r in range(2)}
+        grid = _grid(spark, heights)
+        rows = E.contour_table(E.traced_segments(grid), E.grid_corner(grid)).collect()
+        assert len({r["gid"] for r in rows}) == 4 and all(r["gid"] > 0 for r in rows)
+
+
+def test_a_sample_lies_in_the_cell_of_its_projected_place(spark):
+    # 19 degrees east is the map system's central meridian: x is 500,000 m there, and y grows northwards only.
+    samples = spark.createDataFrame([("N52E019", 0, 0, 19.0005, 52.0, 33.0, "survey_a")], ELEVATION_SCHEMA)
+    [cell] = E.regrid_dem(samples).collect()
+    # The meridian arc to 52 degrees is 5,763,343 m, scaled by 0.9993 and lessened by 5,300,000 m.
+    assert (cell["col"], cell["row"]) == (5000, 4593)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailframe.operators.elevation import LEFT, RIGHT, TOP, segment_id, square_segments
+from trailframe.operators.elevation import LEFT, RIGHT, TOP, grid_corner, segment_id, square_segments
 from trailframe.operators.graph import connected_components
 from trailframe.runtime import stage
 from trailframe.schema import GEOMETRY
@@ -24,12 +24,12 @@ BLOCK = 128
 PIECE = "height double, a long, b long, xs array<double>, ys array<double>"
 
 
-def cut_id(side: Column) -> Column:
+def cut_id(side: Column, corner: tuple[int, int]) -> Column:
     """The same id for a cut from both squares that share the side; a side belongs to the square right of or above it."""
     upright = side.isin(LEFT, RIGHT)
     col = F.col("col") + F.when(side == RIGHT, 1).otherwise(0)
     row = F.col("row") + F.when(side == TOP, 1).otherwise(0)
-    return segment_id(col, row, F.col("k"), upright.cast("int"))
+    return segment_id(col, row, F.col("k"), upright.cast("int"), corner)
 
 
 def join_pieces(pieces: DataFrame, *group: str) -> DataFrame:
@@ -77,12 +77,13 @@ def contour_lines(grid: DataFrame, interval: float = 10.0) -> DataFrame:
     A closed line ends with its first point; an open one ends where a
     neighbouring square is missing.  Lines of a single point are dropped.
     """
+    corner = grid_corner(grid)
     segments = square_segments(grid, interval).select(
         F.floor(F.col("col") / BLOCK).alias("block_col"),
         F.floor(F.col("row") / BLOCK).alias("block_row"),
         "height",
-        cut_id(F.col("side1")).alias("a"),
-        cut_id(F.col("side2")).alias("b"),
+        cut_id(F.col("side1"), corner).alias("a"),
+        cut_id(F.col("side2"), corner).alias("b"),
         F.array("x1", "x2").alias("xs"),
         F.array("y1", "y2").alias("ys"),
     )

@@ -2,11 +2,10 @@
 
 Raw samples are projected into the map's system and averaged per grid cell
 (one pre-aggregated shuffle on the cell).  Contours are traced by marching
-squares: every cell is sent to the four squares it is a corner of, one
-shuffle on the square gathers the four corners, and each square emits its
-segments through array expressions and a generator.  No square needs data
-beyond its own four corners, so the work is spread evenly whatever the
-terrain.
+squares: the grid is dealt to blocks of squares, each with a border of one cell
+from the next blocks, so hardly any cell is shuffled more than once.  Within its
+block's task every square finds its four corners and emits its segments through
+array expressions and a generator.
 """
 
 from __future__ import annotations
@@ -78,31 +77,43 @@ def regrid_dem(samples: DataFrame, cell: float = 100.0, crs: TransverseMercator
 # Corners of a square, named by their offset from its lower-left cell.
 CORNERS = ("c00", "c10", "c01", "c11")
 _OFFSETS = {"c00": (0, 0), "c10": (1, 0), "c01": (0, 1), "c11": (1, 1)}
+#: Squares along each side of a block.
+BLOCK = 64
 
 
-def squares(grid: DataFrame) -> DataFrame:
+def in_blocks(grid: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Cells dealt to the blocks whose squares they are corners of: ``block_col``, ``block_row`` and the cell.
+
+    A cell inside a block goes there once; one on the border also to the blocks before it.
+    """
+    cells = grid.select("col", "row", "x", "y", "z")
+    for axis in ("col", "row"):
+        own, before = F.floor(F.col(axis) / block), F.floor((F.col(axis) - 1) / block)
+        cells = cells.withColumn(f"block_{axis}", F.explode(F.array_distinct(F.array(before, own))))
+    return cells.repartition("block_col", "block_row")
+
+
+def squares(grid: DataFrame, block: int = BLOCK) -> DataFrame:
     """Squares of four present cells: lower-left (col, row), corner heights and positions."""
-    corner_rows = F.array(
-        *[
-            F.struct(
-                (F.col("col") - F.lit(dc)).alias("sq_col"),
-                (F.col("row") - F.lit(dr)).alias("sq_row"),
-                F.lit(name).alias("corner"),
-            )
-            for name, (dc, dr) in _OFFSETS.items()
-        ]
-    )
-    exploded = grid.select("x", "y", "z", F.explode(corner_rows).alias("c")).select("c.*", "x", "y", "z")
+    corners = F.array(*[
+        F.struct((F.col("col") - dc).alias("sq_col"), (F.col("row") - dr).alias("sq_row"), F.lit(i).alias("corner"))
+        for i, (dc, dr) in enumerate(_OFFSETS.values())
+    ])
+    exploded = in_blocks(grid, block).select("block_col", "block_row", "x", "y", "z", F.explode(corners).alias("c"))
+    # A border cell is a corner of squares in other blocks too; those are put together there.
+    inside = (F.floor(F.col("c.sq_col") / block) == F.col("block_col")) & (F.floor(F.col("c.sq_row") / block) == F.col("block_row"))
     aggs = []
-    for name in CORNERS:
-        here = F.col("corner") == F.lit(name)
+    for i, name in enumerate(CORNERS):
+        here = F.col("c.corner") == i
         aggs += [
             F.max(F.when(here, F.col("z"))).alias(f"z_{name}"),
             F.max(F.when(here, F.col("x"))).alias(f"x_{name}"),
             F.max(F.when(here, F.col("y"))).alias(f"y_{name}"),
             F.count(F.when(here, F.lit(1))).alias(f"n_{name}"),
         ]
-    gathered = exploded.groupBy(F.col("sq_col").alias("col"), F.col("sq_row").alias("row")).agg(*aggs)
+    # Rows lie with their block already, so this grouping needs no shuffle of its own.
+    keys = ["block_col", "block_row", F.col("c.sq_col").alias("col"), F.col("c.sq_row").alias("row")]
+    gathered = exploded.filter(inside).groupBy(*keys).agg(*aggs).drop("block_col", "block_row")
     complete = F.lit(True)
     for name in CORNERS:
         complete = complete & (F.col(f"n_{name}") == 1) & F.col(f"z_{name}").isNotNull()
@@ -188,33 +199,43 @@ def trace_contours(grid: DataFrame, interval: float = 10.0) -> DataFrame:
     return traced_segments(grid, interval).select("col", "row", "height", "x1", "y1", "x2", "y2")
 
 
-#: Bits for each of a segment id's parts: the square's column and row, and the level.
-_GID_BITS = 20
+#: Bits for a segment id's parts: the square's column and row from the grid's corner, and the level.
+_PLACE_BITS, _LEVEL_BITS = 22, 18
+#: Corners are multiples of so many cells, so that a grid keeps its ids when it grows a little.
+_CORNER_STEP = 1 << 20
+
+
+def grid_corner(grid: DataFrame) -> tuple[int, int]:
+    """A column and row at or before every cell of the grid, to number its squares from."""
+    least = grid.agg(F.min("col").alias("col"), F.min("row").alias("row")).first()
+    # The first squares may lie one cell before the first cells.
+    return tuple(((v or 0) - 1) // _CORNER_STEP * _CORNER_STEP for v in (least["col"], least["row"]))
 
 
-def segment_id(col: Column, row: Column, k: Column, segment: Column) -> Column:
+def segment_id(col: Column, row: Column, k: Column, segment: Column, corner: tuple[int, int]) -> Column:
     """A deterministic id of a segment.
 
-    Column, row and level may each lie up to 2^19 from 0; beyond that the query
-    fails, as ids would repeat.
+    A grid may be three million cells wide and high, and levels lie up to 2^17
+    from 0; beyond that the query fails, as ids would repeat.
     """
-    half = 1 << (_GID_BITS - 1)
-    fits = (F.abs(col) < half) & (F.abs(row) < half) & (F.abs(k) < half)
-    parts = [(part + F.lit(half)).cast("long") for part in (col, row, k)]
-    packed = F.shiftleft(parts[0], 2 * _GID_BITS + 1).bitwiseOR(F.shiftleft(parts[1], _GID_BITS + 1))
-    packed = packed.bitwiseOR(F.shiftleft(parts[2], 1)).bitwiseOR(segment.cast("long"))
+    parts = [(col - corner[0], _PLACE_BITS), (row - corner[1], _PLACE_BITS), (k + (1 << (_LEVEL_BITS - 1)), _LEVEL_BITS), (segment, 1)]
+    packed, fits = F.lit(0).cast("long"), F.lit(True)
+    for part, bits in parts:
+        packed = F.shiftleft(packed, bits).bitwiseOR(part.cast("long"))
+        fits = fits & (part >= 0) & (part < (1 << bits))
     return F.when(fits, packed).otherwise(F.raise_error(F.lit("contour segment outside the range of ids")).cast("long"))
 
 
-def contour_table(segments: DataFrame) -> DataFrame:
+def contour_table(segments: DataFrame, corner: tuple[int, int]) -> DataFrame:
     """Traced segments as a contour line table (gid, height, the_geom) that the contour layers read.
 
     ``gid`` is derived from the square, level and segment, so a rerun or a
-    retried task gives every segment the same id.
+    retried task gives every segment the same id.  ``corner`` is that of the
+    grid (see ``grid_corner``).
     """
     geom = F.array(
         F.struct(F.col("x1").alias("x"), F.col("y1").alias("y")),
         F.struct(F.col("x2").alias("x"), F.col("y2").alias("y")),
     )
-    gid = segment_id(F.col("col"), F.col("row"), F.col("k"), F.col("segment"))
+    gid = segment_id(F.col("col"), F.col("row"), F.col("k"), F.col("segment"), corner)
     return segments.select(gid.alias("gid"), "height", geom.alias("the_geom"))

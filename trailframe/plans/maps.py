@@ -97,7 +97,7 @@ def dem_to_contours_query(spark: SparkSession, folder: str, out_root: str | None
     root = out_root or output_root(spark, "elevation")
     write_table(E.unusable_samples(samples), f"{root}/quarantine")
     grid = store_table(E.regrid_dem(samples), f"{root}/grid")
-    return store_table(E.contour_table(E.traced_segments(grid)), f"{root}/contour_lines")
+    return store_table(E.contour_table(E.traced_segments(grid), E.grid_corner(grid)), f"{root}/contour_lines")
 
 
 def contour_lines_from_dem_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
