@@ -67,10 +67,10 @@ def test_trie_counts_through_bursts_and_spills():
         phrases = rng.integers(1, 9, (200, 4)).astype(np.uint32)
         expected.update(map(tuple, phrases.tolist()))
         trie.add(phrases)
-        for run, counts in trie.spill(keep=500):
-            assert run.tolist() == sorted(run.tolist())
+        if trie.size > 500:
+            run, counts = trie.spill(keep=500)
+            assert run.tolist() == sorted(run.tolist()) and trie.size <= 500
             got.update(dict(zip(map(tuple, run.tolist()), counts.tolist())))
-        assert trie.size <= 500
-    for run, counts in trie.spill(keep=0):
-        got.update(dict(zip(map(tuple, run.tolist()), counts.tolist())))
+    run, counts = trie.spill(keep=0)
+    got.update(dict(zip(map(tuple, run.tolist()), counts.tolist())))
     assert got == expected and trie.size == 0

@@ -16,13 +16,13 @@ one, and the counts decide in the end.
 
 from __future__ import annotations
 
-import heapq
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -92,28 +92,33 @@ class PhraseTrie:
             parts.setdefault(int.from_bytes(rest[:4]), Counter())[rest[4:]] = count
         return parts
 
-    def _run(self, word: int, subtree: dict) -> tuple[np.ndarray, np.ndarray]:
-        """All phrases of a subtree in the order of their word numbers, with their counts."""
+    @staticmethod
+    def _run(subtree: dict) -> list[tuple[bytes, int]]:
+        """The rests of all phrases of a subtree in order, with their counts."""
         if isinstance(subtree, Counter):
-            rests = sorted(subtree)
-            counts = [subtree[r] for r in rests]
-        else:
-            pairs = [(next_word.to_bytes(4) + rest, n) for next_word, held in subtree.items() for rest, n in held.items()]
-            rests, counts = zip(*sorted(pairs))
-        words = np.frombuffer(b"".join(rests), ">u4").reshape(len(rests), -1).astype(np.uint32)
-        return np.column_stack([np.full(len(rests), word, np.uint32), words]), np.array(counts, np.int64)
-
-    def _count(self, subtree: dict) -> int:
+            return sorted(subtree.items())
+        return [(word.to_bytes(4) + rest, n) for word in sorted(subtree) for rest, n in sorted(subtree[word].items())]
+
+    @staticmethod
+    def _count(subtree: dict) -> int:
         return len(subtree) if isinstance(subtree, Counter) else sum(map(len, subtree.values()))
 
-    def spill(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Take out whole subtrees, the largest first, until at most ``keep`` phrases are left."""
-        largest = [(-self._count(subtree), word) for word, subtree in self.subtrees.items()]
-        heapq.heapify(largest)
-        while self.size > keep:
-            size, word = heapq.heappop(largest)
-            self.size += size
-            yield self._run(word, self.subtrees.pop(word))
+    def spill(self, keep: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take out whole subtrees, the largest first, until at most ``keep`` phrases are left.
+
+        Returns their phrases in order and the counts.
+        """
+        words = sorted(self.subtrees, key=lambda word: -self._count(self.subtrees[word])) if keep else list(self.subtrees)
+        taken, left = 0, self.size
+        while left > keep:
+            left -= self._count(self.subtrees[words[taken]])
+            taken += 1
+        words = sorted(words[:taken])
+        runs = [self._run(self.subtrees.pop(word)) for word in words]
+        first = np.repeat(np.array(words, np.uint32), [len(run) for run in runs])
+        rests = np.frombuffer(b"".join(rest for run in runs for rest, _ in run), ">u4").reshape(self.size - left, -1)
+        self.size = left
+        return np.column_stack([first, rests.astype(np.uint32)]), np.array([n for run in runs for _, n in run], np.int64)
 
 
 class LanguageWords:
@@ -123,23 +128,21 @@ class LanguageWords:
         self.lang, self.marks = lang, marks
         self.numbers: dict[str, int] = {}
         self.words = [""]
-        self.hashes = np.zeros(1024, np.int64)
+        self.hashes = np.zeros(1, np.int64)
         self.base = crc32(lang.encode()) * FACTORS[0]
 
     def number(self, words: list[str]) -> np.ndarray:
         """The words' numbers, 0 for words surely not frequent."""
-        numbers = np.zeros(len(words), np.uint32)
-        for i, word in enumerate(words):
-            if (known := self.numbers.get(word)) is None:
-                hashed = crc32(word.encode())
-                if self.marks is not None and not marked(self.marks, np.int64(self.base + hashed * FACTORS[1])):
-                    continue
-                known = self.numbers[word] = len(self.words)
-                self.words.append(word)
-                if known == len(self.hashes):
-                    self.hashes = np.concatenate([self.hashes, np.zeros(known, np.int64)])
-                self.hashes[known] = hashed
-            numbers[i] = known
+        numbers = np.array([self.numbers.get(word, 0) for word in words], np.uint32)
+        new = np.flatnonzero(numbers == 0)
+        hashes = np.array([crc32(words[i].encode()) for i in new.tolist()], np.int64)
+        if self.marks is not None:
+            frequent = marked(self.marks, self.base + hashes * FACTORS[1])
+            new, hashes = new[frequent], hashes[frequent]
+        numbers[new] = np.arange(len(self.words), len(self.words) + len(new))
+        self.numbers.update((words[i], int(numbers[i])) for i in new.tolist())
+        self.words += [words[i] for i in new.tolist()]
+        self.hashes = np.concatenate([self.hashes, hashes])
         return numbers
 
     def pairs_marked(self, pairs: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -175,13 +178,15 @@ def pieces_of_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]
 
 
 PHRASES = "lang string, prefix string, phrase string, count long"
+FIELDS = ["lang", "prefix", "phrase", "count"]
 
 
 def _rows(lang: str, words: list[str], phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """A run as rows; ``prefix`` holds the first three words at most."""
-    known = np.array(words, object)[phrases].tolist()
-    columns = [[lang] * len(known), [" ".join(p[:3]) for p in known], [" ".join(p) for p in known]]
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(counts)], ["lang", "prefix", "phrase", "count"])
+    """Runs as rows; ``prefix`` holds the first three words at most."""
+    known = pa.array(words)
+    columns = [known.take(pa.array(column)) for column in phrases.T]
+    prefix, phrase = (pc.binary_join_element_wise(*columns[:n], " ") for n in (3, None))
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), prefix, phrase, pa.array(counts)], FIELDS)
 
 
 def _phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: list[np.ndarray]) -> DataFrame:
@@ -196,7 +201,7 @@ def _phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: list[np.nd
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
                 known = languages.setdefault(lang, LanguageWords(lang, marks[0] if marks else None))
-                for block in blocks(batch.filter(pa.compute.equal(batch["lang"], lang)), BLOCK_BYTES):
+                for block in blocks(batch.filter(pc.equal(batch["lang"], lang)), BLOCK_BYTES):
                     words, distinct, joined = pieces_of_words(block["text"])
                     if shortest == 1:
                         # A trie of single words is one container.
@@ -222,12 +227,11 @@ def _phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: list[np.nd
     def write(languages: dict, tries: dict, keep: int) -> Iterator[pa.RecordBatch]:
         for (lang, _), trie in tries.items():
             if isinstance(trie, PhraseTrie):
-                for phrases, counts in trie.spill(keep // len(tries)):
-                    yield _rows(lang, languages[lang].words, phrases, counts)
+                if trie.size > keep // len(tries):
+                    yield _rows(lang, languages[lang].words, *trie.spill(keep // len(tries)))
             elif trie:
                 words = sorted(trie)
-                columns = [[lang] * len(words), words, words, [trie[w] for w in words]]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["lang", "prefix", "phrase", "count"])
+                yield _rows(lang, words, np.arange(len(words))[:, None], np.array([trie[w] for w in words]))
                 trie.clear()
 
     text = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
