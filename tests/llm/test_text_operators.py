@@ -181,3 +181,18 @@ def test_tokens(docs, empty):
         filled[r["sequence_id"]] += r["length"]
     assert max(filled.values()) <= 2048
     assert packing.pack_documents(empty, tokenizer_path("word_bpe_49k.json")).count() == 0
+
+
+def test_quality_training_reads_whole_texts(spark):
+    """Invented texts whose bad lines all lie far behind their good ones."""
+    rng = random.Random(9)
+    good = lambda: " ".join("".join(rng.choices("etaoinshrdlu", k=5)) for _ in range(8)) + "."
+    bad = lambda: "".join(rng.choices("#*$%&|<>0123456789", k=40))
+    lines = [[good() for _ in range(150)] + [(bad if i % 2 else good)() for _ in range(150)] for i in range(40)]
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    scores = {r["doc_id"]: r["score"] for r in line_quality.score_documents(docs, line_quality.train(docs, labels)).collect()}
+    assert max(scores[i] for i in range(1, 40, 2)) < 0.5 < min(scores[i] for i in range(0, 40, 2))
+    assert line_quality.spread_lines(100).tolist() == list(range(100))
+    spread = line_quality.spread_lines(1000)
+    assert len(set(spread.tolist())) == 100 and spread[0] == 0 and spread[-1] == 999

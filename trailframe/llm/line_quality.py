@@ -30,7 +30,9 @@ KINDS = ("A-Z", "0-9", "#*$%&<>@^~_=+/\\{}[]", "|", "!", ".,;:?", "blank", "beyo
 N_OWN = len(KINDS) + 4
 N_FEATURES = 3 * N_OWN + 1
 TRAINING_DOCUMENTS = 6000
+#: Lines of one document that reach training at most, and how many of them follow each other.
 TRAINING_LINES = 100
+RUN_LINES = 10
 BLOCK_BYTES = 2 << 20
 
 
@@ -194,12 +196,20 @@ def fit_line_model(features: np.ndarray, length: np.ndarray, begin: np.ndarray,
     return model
 
 
+def spread_lines(n: int) -> np.ndarray:
+    """All of ``n`` lines, or of a long text runs of lines spread evenly from its first to its last line."""
+    if n <= TRAINING_LINES:
+        return np.arange(n)
+    starts = np.linspace(0, n - RUN_LINES, TRAINING_LINES // RUN_LINES).astype(int)
+    return (starts[:, None] + np.arange(RUN_LINES)).ravel()
+
+
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineModel | None:
     """A model of ``most`` labelled documents at most, the first by a hash of their ids; None without both labels.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null: not
     labelled).  Of each document the features of up to ``TRAINING_LINES`` lines
-    reach Spark's driver.
+    from all over its text reach Spark's driver.
     """
     chosen = (
         labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -212,7 +222,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in blocks(whole, BLOCK_BYTES)):
             features, length, begin = line_features(batch["text"])
-            parts = [(features[a : min(b, a + TRAINING_LINES)], length[a : min(b, a + TRAINING_LINES)]) for a, b in zip(begin[:-1], begin[1:])]
+            lines = [a + spread_lines(b - a) for a, b in zip(begin[:-1], begin[1:])]
+            parts = [(features[at], length[at]) for at in lines]
             columns = [batch["doc_id"], batch["quality"], pa.array([x.tobytes() for x, _ in parts], pa.binary()), pa.array([x.tobytes() for _, x in parts], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "quality", "features", "length"])
 
