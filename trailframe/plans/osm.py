@@ -25,6 +25,7 @@ from trailframe.sources import tables as SRC
 from trailframe.sources.osm_xml import read_osm_extract
 from trailframe.sources.store import store_table
 from trailframe.streaming.current_nodes import CurrentNodeStore, node_version_stream, start_current_node_stream
+from trailframe.streaming.way_geometries import WayGeometryStore, start_way_geometry_stream, version_stream
 
 
 def current_nodes_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,6 +242,23 @@ def stream_current_nodes_query(spark: SparkSession, folder: str) -> DataFrame:
     return stream_current_nodes_job(spark, table, scratch_root(spark, "stream_current_nodes"))
 
 
+def stream_way_geometries_job(spark: SparkSession, nodes: str, ways: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the node and way versions at two paths into way geometries stored at ``root``, then read them.
+
+    Rerunning with the same ``root`` resumes from the stream checkpoint.
+    """
+    store = WayGeometryStore(spark, f"{root}/table")
+    streams = [version_stream(spark, path, schema, max_files_per_trigger) for path, schema in ((nodes, S.NODES_SCHEMA), (ways, S.WAYS_SCHEMA))]
+    start_way_geometry_stream(*streams, store, f"{root}/checkpoint").awaitTermination()
+    return store.read()
+
+
+def stream_way_geometries_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's nodes and ways through a fresh store and return the way geometries."""
+    paths = (SRC.table_path(folder, name) for name in ("osm_node[s]", "osm_way[s]"))
+    return stream_way_geometries_job(spark, *paths, scratch_root(spark, "stream_way_geometries"))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------------
 
 

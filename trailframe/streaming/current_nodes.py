@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trailframe.operators.history import latest_versions
+from trailframe.operators.relations import rows_with_ids
 from trailframe.schema import NODES_SCHEMA
 from trailframe.sources.store import read_log
 
@@ -46,8 +47,10 @@ LOG_SCHEMA = T.StructType(
 CURRENT_COLUMNS = ("id", "version", "edited_at", "changeset", "uid", "user", "lon", "lat", "tags")
 
 
-class CurrentNodeStore:
-    """A stored current-node table that micro-batches update in place of a rewrite."""
+class VersionStore:
+    """A stored table of object versions, with ``id``, ``version`` and ``visible``, that micro-batches add to."""
+
+    schema: T.StructType
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
         self.spark = spark
@@ -87,24 +90,29 @@ class CurrentNodeStore:
 
     # -- table ----------------------------------------------------------------------------
 
-    def newest_versions(self) -> DataFrame:
-        """Newest stored version of every id, tombstones included."""
+    def stored_versions(self) -> DataFrame:
+        """Every version that the latest snapshot and later batches hold."""
         paths = [e["path"] for e in self._live_entries()]
         if not paths:
-            return self.spark.createDataFrame([], NODES_SCHEMA)
-        stored = self.spark.read.schema(NODES_SCHEMA).parquet(*paths)
-        return latest_versions(stored)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read(self) -> DataFrame:
-        """The current node table: newest version per id, deleted ids removed."""
-        return self.newest_versions().filter(F.col("visible")).select(*CURRENT_COLUMNS)
+    def newest_versions(self) -> DataFrame:
+        """Newest stored version of every id, tombstones included."""
+        return latest_versions(self.stored_versions())
+
+    def current(self, ids: DataFrame | None = None) -> DataFrame:
+        """Newest version per id, deleted ids removed; with ``ids`` (``osm_id``), only those, found before any shuffle."""
+        if ids is None:
+            return self.newest_versions().filter("visible")
+        return latest_versions(rows_with_ids(self.stored_versions(), "id", ids)).filter("visible")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch (the ``foreachBatch`` function); replays are skipped."""
         if self.is_committed(batch_id):
             return
         path = f"{self.root}/deltas/{batch_id}-{uuid.uuid4().hex[:8]}"
-        latest_versions(batch.select(*NODES_SCHEMA.fieldNames())).write.mode("errorifexists").parquet(path)
+        latest_versions(batch.select(*self.schema.fieldNames())).write.mode("errorifexists").parquet(path)
         self._append_log("delta", batch_id, path)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
@@ -118,6 +126,16 @@ class CurrentNodeStore:
         self._append_log("snapshot", upto_batch, path)
 
 
+class CurrentNodeStore(VersionStore):
+    """A stored current-node table that micro-batches update in place of a rewrite."""
+
+    schema = NODES_SCHEMA
+
+    def read(self) -> DataFrame:
+        """The current node table: newest version per id, deleted ids removed."""
+        return self.current().select(*CURRENT_COLUMNS)
+
+
 def node_version_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
