@@ -12,6 +12,7 @@ from trailframe.operators import elevation as E
 from trailframe.operators import graph as G
 from trailframe.operators import quality as Q
 from trailframe.operators import spatial as SP
+from trailframe.operators.dem_gaps import fill_gaps
 from trailframe.operators.relations import relation_trails
 from trailframe.plans import tracks as TP
 from trailframe.runtime import output_root, stage
@@ -79,6 +80,12 @@ def regrid_dem_query(spark: SparkSession, folder: str, cell: float = 100.0) -> D
     return E.regrid_dem(SRC.read_elevation_samples(spark, folder), cell)
 
 
+def filled_dem_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The elevation grid with small gaps filled, stored so that the contour jobs can read it in place of the other."""
+    grid = stage(regrid_dem_query(spark, folder), "grid")
+    return store_table(fill_gaps(grid), f"{out_root or output_root(spark, 'filled_dem')}/grid")
+
+
 def trace_contours_query(spark: SparkSession, folder: str, interval: float = 10.0) -> DataFrame:
     return E.trace_contours(regrid_dem_query(spark, folder), interval)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailframe.functions.projection import POLAND_1992, TransverseMercator, utm, with_projection
+from trailframe.operators import areas as AR
 from trailframe.operators import history as H
 from trailframe.operators import importer as I
 from trailframe.operators import quality as Q
@@ -74,11 +75,25 @@ def trail_sections_query(spark: SparkSession, folder: str) -> DataFrame:
     trails = TP.trail_rows(I.route_relation_lines(relations)).select((-F.col("osm_id")).alias("rel_id"))
     ways = current_ways_query(spark, folder)
     members = stage(SE.relation_ways(I.relation_way_parts(relations), trails, ways), "trail-ways")
-    # Only the nodes of trails are looked up, once for each way.
-    member_ways = members.select(F.col("way_id").alias("id"), "refs").dropDuplicates(["id"])
-    refs = stage(member_ways.select(F.explode("refs").alias("osm_id")).distinct(), "trail-nodes")
-    nodes = H.current_nodes(REL.rows_with_ids(SRC.read_nodes(spark, folder), "id", refs))
-    return SE.trail_sections(members, I.way_points(member_ways, I.projected_nodes(nodes), "x", "y"))
+    return SE.trail_sections(members, projected_points_of(members, SRC.read_nodes(spark, folder)))
+
+
+def projected_points_of(members: DataFrame, node_versions: DataFrame) -> DataFrame:
+    """Projected points of the ways of ``members`` (``way_id``, ``refs``); only their own nodes are looked up."""
+    ways = members.filter("refs IS NOT NULL").select(F.col("way_id").alias("id"), "refs").dropDuplicates(["id"])
+    refs = stage(ways.select(F.explode("refs").alias("osm_id")).distinct(), "nodes-of-members")
+    nodes = H.current_nodes(REL.rows_with_ids(node_versions, "id", refs))
+    return I.way_points(ways, I.projected_nodes(nodes), "x", "y")
+
+
+def relation_areas_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Rings, gaps and area of every multipolygon and boundary; the whole ones are stored as polygons for the map."""
+    relations = stage(AR.area_relations(current_relations_query(spark, folder)), "area-relations")
+    members = stage(AR.area_members(relations, current_ways_query(spark, folder)), "area-members")
+    points = projected_points_of(members, SRC.read_nodes(spark, folder))
+    areas = stage(AR.relation_areas(relations, members, points), "relation-areas")
+    store_table(AR.area_polygons(areas), f"{out_root or output_root(spark, 'relation_areas')}/polygons")
+    return areas.drop("outer", "inner", "tags")
 
 
 def osm_quality_issues_query(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
