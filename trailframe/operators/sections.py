@@ -27,7 +27,8 @@ def trail_sections(members: DataFrame, way_points: DataFrame) -> DataFrame:
 
     ``members`` are those of ``relation_ways``.  Ways of one relation touch when
     they share a node, anywhere along them.  ``way_points`` has the projected
-    points of ways; a way with fewer than two adds no length.
+    points of ways; points without a place are passed over, and a way with fewer
+    than two others adds no length.
     """
     members = stage(members, "relation-ways")
     way = F.struct("rel_id", "way_id")
@@ -36,7 +37,8 @@ def trail_sections(members: DataFrame, way_points: DataFrame) -> DataFrame:
     shared = nodes.groupBy("rel_id", "node").agg(F.min("way").alias("b"), F.max("way").alias("last")).filter("b < last")
     edges = nodes.join(shared.drop("last"), ["rel_id", "node"]).select(F.col("way").alias("a"), "b")
     sections = connected_components(members.select(way.alias("id")), edges)
-    lengths = way_points.select(F.col("osm_id").alias("way_id"), planar_length("way").alias("length"))
+    known = F.filter("way", lambda p: p.getField("x").isNotNull() & p.getField("y").isNotNull())
+    lengths = way_points.select(F.col("osm_id").alias("way_id"), planar_length(known).alias("length"))
     return (
         sections.select("id.way_id", "component")
         .join(lengths, "way_id", "left")
