@@ -177,16 +177,14 @@ def pieces_of_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]
     return words, coded.dictionary.take(pa.array(numbers)).to_pylist(), joined
 
 
-PHRASES = "lang string, prefix string, phrase string, count long"
-FIELDS = ["lang", "prefix", "phrase", "count"]
+PHRASES = "lang string, phrase string, count long"
 
 
 def _rows(lang: str, words: list[str], phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Runs as rows; ``prefix`` holds the first three words at most."""
+    """Runs as rows."""
     known = pa.array(words)
-    columns = [known.take(pa.array(column)) for column in phrases.T]
-    prefix, phrase = (pc.binary_join_element_wise(*columns[:n], " ") for n in (3, None))
-    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), prefix, phrase, pa.array(counts)], FIELDS)
+    phrase = pc.binary_join_element_wise(*(known.take(pa.array(column)) for column in phrases.T), " ")
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), phrase, pa.array(counts)], ["lang", "phrase", "count"])
 
 
 def _phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: list[np.ndarray]) -> DataFrame:
@@ -239,9 +237,10 @@ def _phrase_runs(docs: DataFrame, shortest: int, longest: int, marks: list[np.nd
 
 
 def _merged(runs: DataFrame) -> DataFrame:
-    """Runs brought together by prefix, and the counts of each phrase added up."""
-    dealt = runs.repartition("lang", "prefix")
-    return dealt.groupBy("lang", "prefix", "phrase").agg(F.sum("count").alias("count")).drop("prefix")
+    """Runs brought together by prefix, of three words at most, and the counts of each phrase added up."""
+    prefix = F.substring_index("phrase", " ", 3)
+    # Grouped by the prefix as well, phrases need no other shuffle.
+    return runs.repartition("lang", prefix).groupBy("lang", prefix.alias("prefix"), "phrase").agg(F.sum("count").alias("count")).drop("prefix")
 
 
 def _marks(phrases: DataFrame) -> np.ndarray:
