@@ -162,3 +162,25 @@ def test_import_settings_reach_every_table(spark, scratch):
     assert abs(ring["way_area"] - 110.530 * 111.275 / 2) < 1.0
     metadata = [tables["points"].schema["x"], tables["lines"].schema["way"], tables["polygons"].schema["way"]]
     assert [f.metadata["srid"] for f in metadata] == [32633] * 3
+
+
+def test_polygon_areas_by_the_ellipsoid(spark):
+    import math
+
+    corners = [(19.0, 50.0), (19.002, 50.0), (19.002, 50.001), (19.0, 50.001)]
+    nodes = _nodes(spark, [(i, lon, lat, []) for i, (lon, lat) in enumerate(corners, 1)])
+    ways = _ways(spark, [
+        (1, [1, 2, 3, 4, 1], [("building", "yes")]),
+        (2, [1, 2, 3, 1], [("highway", "path"), ("area", "yes")]),
+        (3, [1, 2, 3, 4, 1], [("highway", "path")]),  # Closed, but a line.
+        (4, [1, 2, 3, 4], [("building", "yes")]),  # Not closed.
+    ])
+    # A small patch's sides along the meridian and the parallel, on the GRS 80 ellipsoid, scaled as on the map.
+    a, e2, lat = 6378137.0, 0.00669438, math.radians(50.0005)
+    bend = 1 - e2 * math.sin(lat) ** 2
+    patch = a * (1 - e2) / bend**1.5 * math.radians(0.001) * a / bend**0.5 * math.cos(lat) * math.radians(0.002) * 0.9993**2
+    areas = {r["osm_id"]: r["way_area"] for r in I.polygon_areas(ways, nodes).collect()}
+    assert areas.keys() == {1, 2}
+    assert abs(areas[1] / patch - 1) < 1e-5 and abs(areas[2] / patch - 0.5) < 1e-5
+    drawn = {r["osm_id"]: r["way_area"] for r in I.import_polygons(ways, nodes).collect()}
+    assert drawn.keys() == {1, 2} and abs(drawn[1] / patch - 1) < 1e-5

@@ -152,13 +152,18 @@ def way_geometries(current_ways: DataFrame, current_nodes: DataFrame) -> DataFra
     return geometries_from_points(way_points(current_ways, current_nodes))
 
 
-def polygon_areas(classified: DataFrame, projected_geometries: DataFrame) -> DataFrame:
+def polygon_ways(current_ways: DataFrame, style: S.Style = S.STYLE) -> DataFrame:
+    """``id`` and ``refs`` of the ways that are polygons, told by their own rows alone."""
+    classified = classify_ways(way_tag_columns(current_ways, style), style)
+    return classified.filter(F.col("kind") == "polygon").select(F.col("osm_id").alias("id"), "refs")
+
+
+def polygon_areas(current_ways: DataFrame, current_nodes: DataFrame, crs: TransverseMercator = POLAND_1992) -> DataFrame:
     """Planar area in square metres of each polygon way with a geometry, in map coordinates.
 
-    ``projected_geometries`` are way geometries assembled from projected nodes.
+    Only polygon ways are joined to their nodes.
     """
-    polygons = classified.filter(F.col("kind") == "polygon").select("osm_id")
-    rings = projected_geometries.join(polygons, "osm_id", "left_semi")
+    rings = projected_geometries(polygon_ways(current_ways), current_nodes, crs)
     return rings.select("osm_id", ring_area(F.col("way")).alias("way_area"))
 
 
@@ -233,7 +238,8 @@ def import_polygons(
     style: S.Style = S.STYLE,
 ) -> DataFrame:
     """The polygon table: polygon ways with projected rings and their planar area."""
-    geometries = projected_geometries(current_ways, current_nodes, crs) if geometries is None else geometries
+    if geometries is None:
+        geometries = projected_geometries(polygon_ways(current_ways, style), current_nodes, crs)
     projected = _line_rows(classify_ways(way_tag_columns(current_ways, style), style), geometries, "polygon")
     return projected.select(
         "osm_id", "way", *S.line_tag_columns(style),

@@ -13,7 +13,8 @@ from trailframe.operators import graph as G
 from trailframe.operators import quality as Q
 from trailframe.operators import spatial as SP
 from trailframe.operators.dem_gaps import fill_gaps
-from trailframe.operators.relations import relation_trails
+from trailframe.operators.profiles import line_climbs
+from trailframe.operators.relations import relation_members, relation_trails, rows_with_ids
 from trailframe.plans import tracks as TP
 from trailframe.runtime import output_root, stage
 from trailframe.schema import KCT
@@ -165,6 +166,23 @@ def trail_relation_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     return Q.trail_relation_summary(rel_trails, lines)
 
 
+def trail_climb_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, climb and height range of every trail relation."""
+    relations, lines = _trail_relations_with_offsets(spark, folder)
+    relations = stage(relations, "trail-relations")
+    lengths = Q.trail_relation_summary(relations, lines).select("rel_id", "length_m")
+    members = stage(relation_members(relations).select("rel_id", F.col("member_id").alias("osm_id")).distinct(), "trail-members")
+    grid = stage(regrid_dem_query(spark, folder), "grid")
+    own = rows_with_ids(lines.select("osm_id", "way"), "osm_id", members.select("osm_id").distinct())
+    climbs = members.join(line_climbs(own, grid), "osm_id").groupBy("rel_id").agg(
+        F.sum("known_m").alias("known_m"), F.sum("climb_m").alias("climb_m"),
+        F.min("lowest_m").alias("lowest_m"), F.max("highest_m").alias("highest_m"),
+    )
+    return lengths.join(climbs, "rel_id", "left").select(
+        "rel_id", "length_m", F.coalesce("known_m", F.lit(0.0)).alias("known_m"), "climb_m", "lowest_m", "highest_m"
+    )
+
+
 def trail_length_by_colour_query(spark: SparkSession, folder: str) -> DataFrame:
     lines, rels = SRC.read_lines(spark, folder), SRC.read_relation_parts(spark, folder)
     return Q.trail_length_by_colour(TP.build_tracks_staged(lines, rels))

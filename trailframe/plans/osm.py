@@ -60,9 +60,7 @@ def classify_ways_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def polygon_areas_query(spark: SparkSession, folder: str) -> DataFrame:
-    ways = current_ways_query(spark, folder)
-    nodes = current_nodes_query(spark, folder)
-    return I.polygon_areas(I.classify_ways(I.way_tag_columns(ways)), I.projected_geometries(ways, nodes))
+    return I.polygon_areas(current_ways_query(spark, folder), current_nodes_query(spark, folder))
 
 
 def relation_way_parts_query(spark: SparkSession, folder: str) -> DataFrame:
