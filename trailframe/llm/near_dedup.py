@@ -5,8 +5,8 @@ the signatures in several sorted orders, each beginning with other values of the
 signature.  Documents next to each other in an order share the longest prefix
 there; how long depends on how crowded the region is, so the search is deep
 among thousands of variants of one text and shallow elsewhere.  Neighbours whose
-signatures agree well enough form families, and within a family full sets are
-compared.
+signatures agree well enough form families, and so do all documents of a crowded
+region.  Within a family full sets are compared.
 
 A sorted order is cut into ranges of rows, so no region, however crowded, ends
 up in one task, and the work grows with the number of documents.  The rows at
@@ -38,11 +38,15 @@ VALUES = TREES * DEPTH
 #: Values of an order that neighbours share at least.
 LEAST_DEPTH = 3
 NEIGHBOURS = 8
+#: The chance that two sets just similar enough share no prefix that is long enough to join a crowded region.
+MISSED = 0.002
 #: Rows of the sorted orders that one range has at least, on average.
 RANGE_ROWS = 8192
 #: Standard deviations by which signatures of similar sets may agree less than the sets do.
 DEVIATIONS = 4.75
 TILE = 4096
+#: Values of sets that are looked up at once.
+COMPARED = 1 << 20
 BLOCK_BYTES = 4 << 20
 
 _SALTS = np.random.default_rng(11).integers(0, 2**32, VALUES, dtype=np.uint32)
@@ -123,8 +127,18 @@ def least_agreement(percent: int) -> float:
     return alike - DEVIATIONS * (alike * (1 - alike) / VALUES) ** 0.5
 
 
+def region_depth(percent: int) -> int:
+    """The longest prefix that two sets ``percent`` alike share in one of the orders, but for a chance of ``MISSED``."""
+    return max(LEAST_DEPTH, int(np.log(1 - MISSED ** (1 / TREES)) / np.log(percent / 100))) if percent < 100 else DEPTH
+
+
 def forest_neighbours(sketches: DataFrame, percent: int = 85) -> DataFrame:
-    """Edges ``a``, ``b`` between documents near each other in some order whose signatures agree well enough for ``percent``.
+    """Edges ``a``, ``b`` between documents that may be ``percent`` alike.
+
+    They are near each other in some order, and their signatures agree well
+    enough.  Where more documents than are compared share a prefix of
+    ``region_depth``, edges join them all, so that none is missed for being too
+    far away.
 
     ``sketches`` has ``_id`` and ``signature``, one row for each distinct set.
     """
@@ -139,7 +153,7 @@ def forest_neighbours(sketches: DataFrame, percent: int = 85) -> DataFrame:
     crowded = store(prefixes.join(shared, ["tree", "prefix"]).select("_id").distinct(), "forest-members")
     rows = store(sketches.select("_id", "signature").join(crowded, "_id"), "forest-signatures")
     order = rows.select("_id", F.posexplode(turns).alias("tree", "turned"))
-    agree = least_agreement(percent)
+    agree, deep = least_agreement(percent), region_depth(percent)
 
     def ends(ids: np.ndarray, trees: np.ndarray, signs: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.array(trees, pa.int32()), pa.array([s.tobytes() for s in signs], pa.binary())]
@@ -162,6 +176,10 @@ def forest_neighbours(sketches: DataFrame, percent: int = 85) -> DataFrame:
                 near = np.flatnonzero((trees[gap:] == trees[:-gap]) & (signs[gap:, :LEAST_DEPTH] == signs[:-gap, :LEAST_DEPTH]).all(axis=1))
                 alike = near[(signs[near + gap] == signs[near]).mean(axis=1) >= agree]
                 found.append((ids[alike], ids[alike + gap]))
+            if len(ids) > NEIGHBOURS:
+                crowded = (trees[NEIGHBOURS:] == trees[:-NEIGHBOURS]) & (signs[NEIGHBOURS:, :deep] == signs[:-NEIGHBOURS, :deep]).all(axis=1)
+                joined = np.flatnonzero(np.convolve(crowded, np.ones(NEIGHBOURS, int)))
+                found.append((ids[joined], ids[joined + 1]))
             last = ids[-NEIGHBOURS:], trees[-NEIGHBOURS:], signs[-NEIGHBOURS:]
             if found:
                 a, b = _star(*(np.concatenate(x) for x in zip(*found)))
@@ -185,31 +203,59 @@ def forest_neighbours(sketches: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def similar_sets(ids: np.ndarray, hashes: np.ndarray, starts: np.ndarray, percent: int, left: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Edges that connect all sets with ``100 * intersection >= percent * union``; with ``left``, only across its two sides."""
+    """Edges that connect all sets with ``100 * intersection >= percent * union``; with ``left``, only across its two sides.
+
+    Similar sets share ``percent`` of the larger one, so they also share one of
+    the rarest values of each.  Only sets that do are compared, and only while
+    no other links connect them.
+    """
     sizes = np.diff(starts)
     owner = np.repeat(np.arange(len(ids)), sizes)
-    values, column = np.unique(hashes, return_inverse=True)
-    order = np.argsort(column, kind="stable")
-    posts = owner[order]
-    begin = np.searchsorted(column[order], np.arange(len(values) + 1))
-    a, b = [], []
+    values, column, common = np.unique(hashes, return_inverse=True, return_counts=True)
+    rank = np.empty(len(values), np.int64)
+    rank[np.argsort(common, kind="stable")] = np.arange(len(values))
+    column = rank[column]
+    column = column[np.lexsort((column, owner))]
+    rarest = sizes + percent * -sizes // 100 + 1
+    rare = np.arange(len(column)) - np.repeat(starts[:-1], sizes) < np.repeat(rarest, sizes)
+    order = np.argsort(column[rare], kind="stable")
+    posts = owner[rare][order]
+    begin = np.searchsorted(column[rare][order], np.arange(len(values) + 1))
+    label, held = np.arange(len(ids)), np.zeros(len(values), bool)
+    a, b = [ids[:0]], [ids[:0]]
+
+    def shared(sets: np.ndarray) -> np.ndarray:
+        ends = np.cumsum(sizes[sets])
+        at = np.repeat(starts[sets] - ends + sizes[sets], sizes[sets]) + np.arange(ends[-1])
+        return np.add.reduceat(held[column[at]].astype(np.int64), ends - sizes[sets])
+
     for i in range(len(ids)):
         own = column[starts[i] : starts[i + 1]]
-        lengths = begin[own + 1] - begin[own]
-        own = own[lengths > 1]
-        if not len(own):
+        lists = own[: rarest[i]]
+        lists = lists[begin[lists + 1] - begin[lists] > 1]
+        if not len(lists):
             continue
-        both = np.bincount(np.concatenate([posts[begin[c] : begin[c + 1]] for c in own]), minlength=len(ids))
-        linked = 100 * both >= percent * (sizes[i] + sizes - both)
-        linked[: i + 1] = False
-        if left is not None:
-            linked &= left != left[i]
-        if len(found := np.flatnonzero(linked)):
-            a.append(np.full(len(found), i))
-            b.append(found)
-    if not a:
-        return ids[:0], ids[:0]
-    return _star(ids[np.concatenate(a)], ids[np.concatenate(b)])
+        near = np.zeros(len(ids), bool)
+        near[np.concatenate([posts[begin[c] : begin[c + 1]] for c in lists])] = True
+        others = np.flatnonzero(near[:i])
+        fits = 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
+        others = others[fits if left is None else fits & (left[others] != left[i])]
+        held[own] = True
+        # A few members of each component first: one link joins it whole.
+        few = 1
+        while len(others := others[label[others] != label[i]]):
+            others = others[np.argsort(label[others], kind="stable")]
+            now = np.arange(len(others)) - np.searchsorted(label[others], label[others]) < few
+            tried, others = others[now], others[~now]
+            both = np.concatenate([shared(part) for part in np.array_split(tried, min(len(tried), 1 + int(sizes[tried].sum()) // COMPARED))])
+            alike = tried[100 * both >= percent * (sizes[i] + sizes[tried] - both)]
+            if len(alike):
+                a.append(np.full(len(alike), ids[i]))
+                b.append(ids[alike])
+                label[np.isin(label, label[alike])] = label[i]
+            few *= 4
+        held[own] = False
+    return _star(np.concatenate(a), np.concatenate(b))
 
 
 def exact_links(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
