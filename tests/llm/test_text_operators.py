@@ -134,6 +134,27 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_any_stretch_of_the_mix_holds_all_sources(spark):
+    rows = [(i, "abc"[i % 3], " ".join(["word"] * 50)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mixed_documents(docs, block_words=50).collect()
+    shares = {s: n / len(mixed) for s, n in Counter(r["source"] for r in mixed).items()}
+    assert len(mixed) == 900 and len(shares) == 3
+    for start in range(0, 900, 100):
+        stretch = Counter(r["source"] for r in mixed[start : start + 100])
+        assert all(abs(stretch[s] - 100 * share) < 6 for s, share in shares.items())
+
+
+def test_copies_are_packed_apart(spark):
+    rng = random.Random(8)
+    # At most 19 pieces of one length fit in a sequence, and every length has more documents than that.
+    pieces = [(i, 0, 100 + i % 7 * 50) for i in range(400)] * 2
+    rng.shuffle(pieces)
+    packed = packing.pack_pieces(spark.createDataFrame(pieces, "doc_id long, start long, length long")).collect()
+    together = Counter((r["doc_id"], r["sequence_id"]) for r in packed)
+    assert len(packed) == 800 and max(together.values()) == 1
+
+
 def test_divergence_and_quality(docs, empty, spark):
     got = {r["doc_id"]: r for r in divergence.judge_by_divergence(docs).collect()}
     assert got[9]["n_words"] == 0 and got[9]["base_failed"] and not got[13]["base_failed"]

@@ -5,7 +5,8 @@ sequence, mapped through the cumulative shares, say which source each slot of
 the mix draws from, so that any stretch of the mix holds the sources close to
 their shares.  A source's documents, in a fixed shuffled order, form one line of
 words that is cut into blocks of equal length; its n-th slot takes its n-th
-block.  A source that has to give more than it holds starts over.
+block.  A source that has to give more than it holds starts over.  The mixed
+documents are stored in the order of the slots in which they begin.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def place_documents(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mixed_pieces(placed: DataFrame, slots: DataFrame) -> DataFrame:
-    """What the mix takes: ``slot``, ``source_no``, ``first_word`` (the document), ``start`` and ``length`` in words.
+    """What the mix takes: ``slot``, ``source_no``, ``first_word`` (the document), ``round``, ``start`` and ``length`` in words.
 
     ``placed`` has ``source_no``, ``source_size``, ``target``, ``first_word``
     and ``size``.  A piece is the part of a document in one block.
@@ -130,16 +131,17 @@ def mixed_pieces(placed: DataFrame, slots: DataFrame) -> DataFrame:
     start = F.greatest(F.col("_at"), F.col("block") * F.col("block_words"))
     end = F.least(F.col("_end"), (F.col("block") + 1) * F.col("block_words"))
     return blocks.join(slots.select("source_no", "block", "slot"), ["source_no", "block"]).select(
-        "slot", "source_no", "first_word", (start - F.col("_at")).alias("start"), (end - start).alias("length")
+        "slot", "source_no", "first_word", F.col("_round").alias("round"), (start - F.col("_at")).alias("start"), (end - start).alias("length")
     )
 
 
 def mix_sources(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float = 1.5, most: float = 2.0, block_words: int = 1024) -> DataFrame:
-    """How many words of each document the mix takes.
+    """How many words of each document the mix takes, and where.
 
     ``sized`` has ``doc_id``, ``source``, ``size`` (words) and any other
-    columns but those that are added: ``source_size``, ``target`` and
-    ``taken``.  Each source gives its target, rounded to a word; no document
+    columns but those that are added: ``source_size``, ``target``, ``taken``
+    and ``slots`` (where each copy of the document begins in the mix; a copy of
+    which less than half is taken doesn't count).  Each source gives its target, rounded to a word; no document
     is taken more than ``most`` times (rounded up to whole rounds of its
     source).  Rows without words give none.  A null source is a source of its
     own, the last.  Repeated rows count as often as they occur.  The order is
@@ -150,36 +152,40 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total:
     targets = store(source_targets(sized, weights, total, most), "mix-targets")
     placed = store(place_documents(sized, targets), "mix-places")
     slots = store(slot_schedule(targets, block_words), "mix-slots")
-    taken = mixed_pieces(placed, slots).groupBy("source_no", "first_word").agg(F.sum("length").alias("taken"))
+    # A document begins once in each round, so its list has no more entries than ``most``, rounded up.
+    begins = F.sort_array(F.collect_list(F.when(F.col("start") == 0, F.struct("round", "slot"))))
+    taken = mixed_pieces(placed, slots).groupBy("source_no", "first_word").agg(F.sum("length").alias("taken"), begins.alias("_begins"))
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
     # A document without words begins where the next one does; it takes no part in the join.
     spot = F.when(F.col("size") > 0, F.col("first_word"))
     return (
         placed.withColumn("first_word", spot)
         .join(taken, ["source_no", "first_word"], "left")
         .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
-        .drop("source_no", "first_word")
+        .withColumn("slots", F.coalesce(F.slice("_begins", F.lit(1), copies).getField("slot"), F.array().cast("array<long>")))
+        .drop("source_no", "first_word", "_begins")
     )
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """Every document as often as the mix takes it, the last round of each source to the nearest document.
+    """Every document as often as the mix takes it, in the order of the mix; the last round of each source to the nearest document.
 
     ``docs`` has ``doc_id``, ``source``, ``text`` and any other columns;
     ``settings`` are those of ``mix_sources``.  Documents without words, or of
     which the mix takes none, are left out.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    key = F.xxhash64(row).alias("_key")
+    key = F.struct(F.xxhash64(row).alias("a"), F.xxhash64(F.lit("mix"), row).alias("b")).alias("_key")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key)
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = mix_sources(sized, **settings).filter("size > 0").groupBy("_key").agg(F.sum(times).alias("_times")).filter("_times > 0")
-    # Equal rows are one row here, taken as often as all of them together.
+    places = mix_sources(sized, **settings).select("_key", F.explode("slots").alias("_slot"))
+    # Equal rows are one row here, with the places of all of them.
     single = docs.select(key, row.alias("_row")).groupBy("_key").agg(F.first("_row").alias("_row"))
-    return single.join(taken, "_key").select("_row", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select("_row.*")
+    mix = single.join(places, "_key").select("_row", "_slot", "_key")
+    return mix.repartitionByRange("_slot", "_key").sortWithinPartitions("_slot", "_key").select("_row.*")
 
 
 def words_taken_by_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's size, its source's size and target, and the words that the mix takes of it."""
+    """Every document's size, its source's size and target, the words that the mix takes of it, and the slots in which its copies begin."""
     docs = read_documents(spark, folder)
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "slots")

@@ -27,6 +27,8 @@ from trailframe.llm.workers import map_batches
 from trailframe.runtime import stage as store
 
 BLOCK_BYTES = 8 << 20
+#: Copies of one piece that are kept apart; any more rank with the last of these.
+PARTED_COPIES = 64
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -150,7 +152,9 @@ def pack_pieces(pieces: DataFrame, sequence: int = 2048, width: int = 8) -> Data
     ``pieces`` has ``doc_id``, ``start`` and ``length``.  Lengths are counted in
     units of ``width`` tokens, rounded up, so the histogram and the plan have
     as many lengths as a sequence has units, whatever the number of documents.
-    Repeated rows are packed as often as they occur.
+    Repeated rows are packed as often as they occur, and copies of a piece go to
+    different sequences if more documents have a piece of its length than one
+    sequence holds.
     """
     spark = pieces.sparkSession
     sized = pieces.withColumn("_units", F.ceil(F.col("length") / width).cast("int"))
@@ -166,7 +170,11 @@ def pack_pieces(pieces: DataFrame, sequence: int = 2048, width: int = 8) -> Data
         sequences += n
     slots = spark.createDataFrame(plan, "_units int, _from long, _to long, _first long, _each long")
     order = F.xxhash64("doc_id", "start")
-    ranked = running_total(sized, ["_units"], F.pmod(order, F.lit(256)), [order, F.col("doc_id"), F.col("start")], F.lit(1), "_rank")
+    # All first copies rank before all second ones, so that copies are far apart.
+    copy = F.row_number().over(W.partitionBy("doc_id", "start", "length").orderBy(F.lit(1)))
+    numbered = sized.withColumn("_copy", F.least(copy, F.lit(PARTED_COPIES)))
+    part = F.col("_copy") * 256 + F.pmod(order, F.lit(256))
+    ranked = running_total(numbered, ["_units"], part, [order, F.col("doc_id"), F.col("start")], F.lit(1), "_rank").drop("_copy")
     # The plan has a few rows for each length that a sequence can hold.
     placed = ranked.join(F.broadcast(slots), "_units").filter((F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
     placed = placed.withColumn("sequence_id", F.col("_first") + F.floor((F.col("_rank") - F.col("_from")) / F.col("_each")))
