@@ -175,12 +175,14 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     which the mix takes none, are left out.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    key = F.struct(F.xxhash64(row).alias("a"), F.xxhash64(F.lit("mix"), row).alias("b")).alias("_key")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key)
-    places = mix_sources(sized, **settings).select("_key", F.explode("slots").alias("_slot"))
+    # Plain numbers: by a struct, the join would shuffle the grouped rows again.
+    names = ["_key", "_check"]
+    key = [F.xxhash64(row).alias("_key"), F.xxhash64(F.lit("mix"), row).alias("_check")]
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *key)
+    places = mix_sources(sized, **settings).select(*names, F.explode("slots").alias("_slot"))
     # Equal rows are one row here, with the places of all of them.
-    single = docs.select(key, row.alias("_row")).groupBy("_key").agg(F.first("_row").alias("_row"))
-    mix = single.join(places, "_key").select("_row", "_slot", "_key")
+    single = docs.select(*key, row.alias("_row")).groupBy(*names).agg(F.first("_row").alias("_row"))
+    mix = single.join(places, names)
     return mix.repartitionByRange("_slot", "_key").sortWithinPartitions("_slot", "_key").select("_row.*")
 
 
