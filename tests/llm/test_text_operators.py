@@ -186,6 +186,68 @@ def test_hosts(spark):
     assert got[2] == got[3] == ("", "", None) and got[4][2] == "org/fr/" and got[5] == ("c.net", "", None)
 
 
+def _share_after(mean, doubt, alike, n, good):
+    strength = 1 / min(max(alike + doubt / (mean * (1 - mean)), 0.001), 0.5) - 1
+    after = (mean * strength + good) / (strength + n)
+    return after, after * (1 - after) / (strength + n + 1)
+
+
+def _alike(groups):
+    """Intraclass correlation of members, each (pages, good ones), in groups."""
+    groups = [[m for m in g if m[0] > 0] for g in groups]
+    groups = [g for g in groups if g]
+    members, pages = sum(len(g) - 1 for g in groups), sum(n - 1 for g in groups for n, _ in g)
+    if not members or pages <= 0:
+        return 0.1
+    rate = lambda g: sum(good for _, good in g) / sum(n for n, _ in g)
+    between = sum(n * (good / n - rate(g)) ** 2 for g in groups for n, good in g) / members
+    within = sum(good * (1 - good / n) for g in groups for n, good in g) / pages
+    size = sum(sum(n for n, _ in g) - sum(n * n for n, _ in g) / sum(n for n, _ in g) for g in groups) / members
+    return min(max((between - within) / (between + (size - 1) * within), 0.001), 0.5)
+
+
+def test_reputation_matches_plain_python(spark):
+    """Invented hosts: a bad one with 2 pages and one with 50, among mostly good ones."""
+    rng = random.Random(4)
+    pages = {("few.net", "net", "few.net"): [False] * 2, ("many.net", "net", "many.net"): [False] * 50, ("un.org", "org", "new.un.org"): [None]}
+    for i in range(40):
+        top = ("net", "org", "co.uk")[i % 3]
+        pages[f"s{i // 6}.{top}", top, f"h{i}.s{i // 6}.{top}"] = [rng.random() < 0.9 - i % 5 / 20 for _ in range(rng.randint(1, 30))]
+    known = {key: (len([g for g in p if g is not None]), sum(map(bool, p))) for key, p in pages.items()}
+
+    def groups(of, key):
+        return [[m for k, m in of.items() if key(k) == g] for g in {key(k) for k in of}]
+
+    def weighed(of, alike, key):
+        weights = {k: (n / (1 + max(n - 1, 0) * alike), good / (1 + max(n - 1, 0) * alike)) for k, (n, good) in of.items()}
+        return weights, {g: tuple(sum(w[i] for k, w in weights.items() if key(k) == g) for i in (0, 1)) for g in {key(k) for k in of}}
+
+    hosts = _alike(groups(known, lambda k: k[0]))
+    host_weights, domains = weighed(known, hosts, lambda k: k[:2])
+    domain_alike = _alike(groups(domains, lambda k: k[1]))
+    domain_weights, tops = weighed(domains, domain_alike, lambda k: k[1])
+    top_alike = _alike([list(tops.values())])
+    top_weights, total = weighed(tops, top_alike, lambda k: 0)
+    less = lambda a, b: [max(x - y, 0.0) for x, y in zip(a, b)]
+
+    got = {r["host"]: r for r in host_reputation.host_reputation(
+        spark.createDataFrame([(k[2], g) for k, p in pages.items() for g in p], "host string, good boolean")).collect()}
+    assert len(got) == len(pages)
+    for key, (n, good) in known.items():
+        domain, top = key[:2]
+        others, fine = less(total[0], top_weights[top])
+        mean = (fine + 0.5) / (others + 1)
+        doubt = mean * (1 - mean) / (others + 2)
+        mean, doubt = _share_after(mean, doubt, top_alike, *less(tops[top], domain_weights[domain, top]))
+        mean, doubt = _share_after(mean, doubt, domain_alike, *less(domains[domain, top], host_weights[key]))
+        mean, doubt = _share_after(mean, doubt, hosts, n, good)
+        assert got[key[2]]["quality"] == pytest.approx(mean, abs=1e-9)
+        assert got[key[2]]["high"] == pytest.approx(min(1.0, mean + 1.64 * doubt**0.5), abs=1e-9)
+    assert got["many.net"]["high"] < 0.5 < got["few.net"]["high"]
+    none = spark.createDataFrame([], "host string, good boolean")
+    assert host_reputation.host_reputation(none).count() == 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_tokens(docs, empty):
     from trailframe.llm.tokens import load_tokenizer, tokenizer_path

@@ -1,15 +1,14 @@
 """Allow or block web pages by their host's reputation.
 
-A host's share of good pages is shrunk towards that of its registered domain,
-the domain's towards that of its suffix, and the suffix's towards that of all
-pages.  How strongly is learnt from the data: each level's beta-binomial prior
-is as tight as its members are alike.  A host is blocked when even the upper
-bound of its share is too low.  Rules for hosts and paths come before that.
+A host's share of good pages is shrunk towards that of the other hosts of its
+registered domain, the domain's towards the other domains of its suffix, and the
+suffix's towards all others.  How strongly is learnt from the data: each level's
+beta-binomial prior is as tight as its members are alike, and as the level above
+is certain.  A host is blocked when even the upper bound of its share is too low.  Rules for hosts and paths come before that.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,12 @@ RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+#: Suffixes of several labels under which anyone can register a name; pass a full list for a real crawl.
+SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "github.io", "blogspot.com", "wordpress.com")
+#: Bounds of how alike a member's pages are: a prior counts for 999 pages at most, and for one at least.
+LEAST_ALIKE, MOST_ALIKE = 1e-3, 0.5
+#: Where no group has two members to compare.
+UNKNOWN_ALIKE = 0.1
 
 
 def url_host(url: Column) -> Column:
@@ -57,55 +62,121 @@ def reads_well(html: Column, most_marks: float = 0.2) -> Column:
     return F.when(words > 0, marked <= most_marks * words)
 
 
-def _shrunk(groups: DataFrame) -> DataFrame:
-    """Add ``a`` and ``b``, the posterior's parameters, from ``good`` of ``n`` and the prior's ``mean``."""
-    spread = F.col("mean") * (1 - F.col("mean"))
-    moments = groups.filter(F.col("n") > 0).agg(
-        F.sum(F.pow(F.col("good") / F.col("n") - F.col("mean"), 2) * F.col("n")).alias("seen"),
-        F.sum(spread).alias("chance"),
-        F.sum(spread * (F.col("n") - 1)).alias("room"),
-    ).first()
-    alike = (moments["seen"] - moments["chance"]) / moments["room"] if moments["room"] else 0.0
-    strength = 1 / min(max(alike, 1e-3), 0.5) - 1
-    return groups.withColumn("a", F.col("good") + F.col("mean") * strength).withColumn(
-        "b", F.col("n") - F.col("good") + (1 - F.col("mean")) * strength
+def _alike(members: DataFrame, group: str) -> float:
+    """How alike the pages of one member are within its group: 0 for members that differ by chance alone.
+
+    The intraclass correlation from the variance between members and within
+    them.  A group with one member says nothing about it.  Without any
+    other group, ``UNKNOWN_ALIKE``.
+    """
+    n, good = F.col("n"), F.col("good")
+    sums = (
+        members.filter(n > 0)
+        .groupBy(group)
+        .agg(F.sum(n).alias("n"), F.sum(good).alias("good"), F.sum(good * good / n).alias("squares"), F.sum(n * n).alias("sizes"), F.count("*").alias("k"))
+        .agg(
+            F.sum(F.col("squares") - good * good / n).alias("between"),
+            F.sum(good - F.col("squares")).alias("within"),
+            F.sum(F.col("k") - 1).alias("members"),
+            F.sum(n - F.col("k")).alias("pages"),
+            F.sum(n - F.col("sizes") / n).alias("room"),
+        )
+        .first()
     )
+    if not sums["members"] or sums["pages"] <= 0:
+        return UNKNOWN_ALIKE
+    between, within = sums["between"] / sums["members"], sums["within"] / sums["pages"]
+    spread = between + (sums["room"] / sums["members"] - 1) * within
+    return min(max((between - within) / spread, LEAST_ALIKE), MOST_ALIKE) if spread > 0 else UNKNOWN_ALIKE
+
+
+def _weighed(members: DataFrame, alike: float) -> DataFrame:
+    """Add ``weight`` and ``weight_good``: how many independent pages a member's pages are worth to its group."""
+    share = 1 / (1 + F.greatest(F.col("n") - 1, F.lit(0)) * alike)
+    return members.withColumn("weight", F.col("n") * share).withColumn("weight_good", F.col("good") * share)
+
+
+def _posterior(mean: Column, doubt: Column, alike: float, n: Column, good: Column) -> tuple[Column, Column]:
+    """Mean and variance of a share after ``good`` of ``n`` pages.
+
+    The beta prior has the mean of the level above.  Its variance is the
+    members' own spread plus ``doubt``, the variance of that mean.
+    """
+    spread = mean * (1 - mean)
+    strength = 1 / F.least(F.greatest(alike + doubt / spread, F.lit(LEAST_ALIKE)), F.lit(MOST_ALIKE)) - 1
+    after = (mean * strength + good) / (strength + n)
+    return after, after * (1 - after) / (strength + n + 1)
+
+
+def _others(total: str, own: str) -> Column:
+    return F.greatest(F.col(total) - F.col(own), F.lit(0.0))
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
+def registered_domain(host: Column, suffixes=SUFFIXES) -> tuple[Column, Column]:
+    """A host's registered domain and the suffix above it.
+
+    The suffix is the longest of ``suffixes`` that ends the host, else its last
+    label; the domain has one label more.  User names and ports don't count.
+    Addresses of digits, single labels and suffixes themselves are their own
+    domain, with an empty suffix.
+    """
+    parts = F.split(F.regexp_replace(host, r"^.*@|:[0-9]*$", ""), r"\.")
+    last = lambda k: F.array_join(F.slice(parts, -k, k), ".")
+    labels = F.lit(1)
+    for k in sorted({s.count(".") + 1 for s in suffixes}):
+        labels = F.when(last(k).isin([s for s in suffixes if s.count(".") + 1 == k]), k).otherwise(labels)
+    whole = (F.size(parts) <= labels) | F.array_join(parts, ".").rlike(r"^[0-9.]+$")
+    return F.when(whole, host).otherwise(last(labels + 1)), F.when(whole, "").otherwise(last(labels))
+
+
+def host_reputation(outcomes: DataFrame, z: float = 1.64, suffixes=SUFFIXES) -> DataFrame:
     """Posterior share of good pages for every host.
 
     ``outcomes`` has ``host`` and ``good`` (boolean; null: not labelled).
     Returns ``host``, ``n`` labelled pages, ``good`` ones, ``quality`` (the
     posterior mean) and its bounds ``low`` and ``high``, ``z`` deviations away.
-    The registered domain is a host's last two labels, the suffix its last one;
-    hosts of digits are their own domain.  A host without labelled pages gets
-    its domain's share.
+    A host's own pages are no part of its prior: that comes from the other
+    hosts of its domain, the other domains of its suffix, and all other
+    suffixes.  A host without labelled pages gets its domain's share.
     """
-    parts = F.split("host", r"\.")
-    whole = (F.size(parts) < 2) | F.col("host").rlike(r"^[0-9.]+(:[0-9]+)?$")
+    domain, suffix = registered_domain(F.col("host"), suffixes)
     hosts = store(
         outcomes.groupBy("host")
         .agg(F.count("good").alias("n"), F.count(F.when(F.col("good"), 1)).alias("good"))
-        .withColumn("domain", F.when(whole, F.col("host")).otherwise(F.array_join(F.slice(parts, -2, 2), ".")))
-        .withColumn("suffix", F.when(whole, F.lit("")).otherwise(F.element_at(parts, -1))),
+        .select("*", domain.alias("domain"), suffix.alias("suffix")),
         "hosts",
     )
-    total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
+    sums = [F.sum("weight").alias("n"), F.sum("weight_good").alias("good")]
+    alike_hosts = _alike(hosts, "domain")
+    hosts = _weighed(hosts, alike_hosts)
+    domains = store(hosts.groupBy("domain", "suffix").agg(*sums), "reputation-domains")
+    alike_domains = _alike(domains, "suffix")
+    domains = _weighed(domains, alike_domains)
+    tops = store(domains.groupBy("suffix").agg(*sums), "reputation-suffixes").withColumn("every", F.lit(1))
+    alike_suffixes = _alike(tops, "every")
+    tops = _weighed(tops, alike_suffixes)
+    total = tops.agg(F.sum("weight").alias("n"), F.sum("weight_good").alias("good")).first()
+    tops = tops.withColumn("all_n", F.lit(total["n"] or 0.0)).withColumn("all_good", F.lit(total["good"] or 0.0))
+
     # Half a good and half a bad page more, so that a share is never exactly 0 or 1.
-    share = ((total["good"] or 0) + 0.5) / ((total["n"] or 0) + 1)
-    above = None
-    for level, upper in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
-        keys = [level, upper] if upper else [level]
-        groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-        groups = groups.join(above, upper) if upper else groups.withColumn("mean", F.lit(share))
-        shrunk = store(_shrunk(groups), f"reputation-{level}")
-        above = shrunk.select(level, (F.col("a") / (F.col("a") + F.col("b"))).alias("mean"))
-    size = F.col("a") + F.col("b")
-    mean = F.col("a") / size
-    margin = z * F.sqrt(mean * (1 - mean) / (size + 1))
-    return shrunk.select(
-        "host", "n", "good", mean.alias("quality"), F.greatest(F.lit(0.0), mean - margin).alias("low"), F.least(F.lit(1.0), mean + margin).alias("high")
+    n, good = _others("all_n", "weight"), _others("all_good", "weight_good")
+    share = (good + 0.5) / (n + 1)
+    tops = tops.select("suffix", share.alias("mean"), (share * (1 - share) / (n + 2)).alias("doubt"), F.col("n").alias("all_n"), F.col("good").alias("all_good"))
+
+    def below(members: DataFrame, upper: DataFrame, key: str, alike: float) -> DataFrame:
+        """The prior of every member of ``members``: the share of its group without the member's own pages."""
+        mean, doubt = _posterior(F.col("mean"), F.col("doubt"), alike, _others("all_n", "weight"), _others("all_good", "weight_good"))
+        return members.join(upper, key).withColumn("_prior", F.struct(mean.alias("mean"), doubt.alias("doubt")))
+
+    domains = store(
+        below(domains, tops, "suffix", alike_suffixes).select("domain", "_prior.*", F.col("n").alias("all_n"), F.col("good").alias("all_good")),
+        "reputation-priors",
+    )
+    hosts = below(hosts, domains, "domain", alike_domains)
+    quality, doubt = _posterior(F.col("_prior.mean"), F.col("_prior.doubt"), alike_hosts, F.col("n"), F.col("good"))
+    margin = z * F.sqrt(doubt)
+    return hosts.select(
+        "host", "n", "good", quality.alias("quality"), F.greatest(F.lit(0.0), quality - margin).alias("low"), F.least(F.lit(1.0), quality + margin).alias("high")
     )
 
 
