@@ -155,6 +155,33 @@ def test_copies_are_packed_apart(spark):
     assert len(packed) == 800 and max(together.values()) == 1
 
 
+def test_short_pieces_leave_little_padding(spark):
+    rng = random.Random(2)
+    for lengths in ([9] * 3000, [rng.choice([1, 5, 9, 30, 63, 127, 700, 2047, 2048]) for _ in range(3000)]):
+        pieces = [(i, 0, n) for i, n in enumerate(lengths)]
+        packed = packing.pack_pieces(spark.createDataFrame(pieces, "doc_id long, start long, length long")).collect()
+        assert sorted((r["doc_id"], r["start"], r["length"]) for r in packed) == pieces
+        filled = Counter()
+        for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
+            assert r["offset"] == filled[r["sequence_id"]]
+            filled[r["sequence_id"]] += r["length"]
+        assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 2048
+        # Two pieces of 700 leave room for short ones only, and these don't fill it.
+        long = sum(n > 2000 for n in lengths) + lengths.count(700) / 2
+        assert len(filled) <= max(long, sum(lengths) / 2048) * 1.02 + 1
+
+
+def test_best_pattern_is_worth_most():
+    rng = np.random.default_rng(6)
+    for _ in range(20):
+        sizes = np.unique(rng.integers(1, 40, 8))
+        prices, best = rng.random(len(sizes)) * sizes, [0.0] * 61
+        for room in range(1, 61):
+            best[room] = max([best[room - 1], *(best[room - s] + p for s, p in zip(sizes, prices) if s <= room)])
+        worth, pattern = packing.best_pattern(sizes, prices, 60)
+        assert worth == pytest.approx(best[60]) == pytest.approx(pattern @ prices) and pattern @ sizes <= 60
+
+
 def test_divergence_and_quality(docs, empty, spark):
     got = {r["doc_id"]: r for r in divergence.judge_by_divergence(docs).collect()}
     assert got[9]["n_words"] == 0 and got[9]["base_failed"] and not got[13]["base_failed"]

@@ -29,6 +29,8 @@ from trailframe.runtime import stage as store
 BLOCK_BYTES = 8 << 20
 #: Copies of one piece that are kept apart; any more rank with the last of these.
 PARTED_COPIES = 64
+#: Pieces of up to so many tokens are bundled with others of their length, so that rounding wastes only this share.
+BUNDLED, MOST_WASTED = 128, 0.02
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -71,38 +73,48 @@ def document_pieces(docs: DataFrame, tokenizer: str, sequence: int = 2048, end_i
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable pattern that fits, and its value: an unbounded knapsack. ``sizes`` rise."""
-    value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    fitting = np.searchsorted(sizes, np.arange(capacity + 1), "right")
-    for room in range(1, capacity + 1):
-        value[room], choice[room] = value[room - 1], -1
-        if k := fitting[room]:
-            worth = prices[:k] + value[room - sizes[:k]]
-            if (best := worth.argmax()) is not None and worth[best] > value[room] + 1e-12:
-                value[room], choice[room] = worth[best], best
+    values, used = [np.zeros(capacity + 1)], []
+    for k, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist())):
+        # A length worth no more than smaller ones in its place is never needed.
+        if price <= values[-1][size] + 1e-12:
+            continue
+        # In column c: the rooms c, c + size, c + 2 * size; a piece more leads from each to the next.
+        uses = -(-(capacity + 1) // size)
+        rooms = np.full(uses * size, -np.inf)
+        rooms[: capacity + 1] = values[-1]
+        paid = np.arange(uses)[:, None] * price
+        values.append((np.maximum.accumulate(rooms.reshape(uses, size) - paid, axis=0) + paid).ravel()[: capacity + 1])
+        used.append(k)
     pattern, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            pattern[choice[room]] += 1
-            room -= sizes[choice[room]]
-    return value[capacity], pattern
+    for k, without, value in reversed(list(zip(used, values, values[1:]))):
+        while room >= sizes[k] and value[room] > without[room] + 1e-12:
+            pattern[k] += 1
+            room -= int(sizes[k])
+    return values[-1][capacity], pattern
 
 
 def solve_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows) and how often to use each, within ``gap`` of the linear program's least number of sequences.
 
     The simplex method with the inverse of its basis: prices come from the
-    basis, the knapsack finds the column to enter.
+    basis, the knapsack finds the column to enter.  Patterns may hold more of a
+    length than there is; a column of zeros then stands for the excess.
     """
     most = capacity // sizes
     patterns = np.diag(most).astype(float)
-    inverse, used = np.diag(1.0 / most), demand / most
+    # Demands a hair apart, so that no step of the method is without effect and none comes back.
+    demand = demand + np.random.default_rng(0).random(len(sizes)) * 1e-3
+    inverse, used, costs = np.diag(1.0 / most), demand / most, np.ones(len(sizes))
     while True:
-        prices = np.maximum(inverse.sum(axis=0), 0)
-        worth, entering = best_pattern(sizes, prices, capacity)
-        if worth <= 1 + gap:
-            return patterns, used
+        prices = costs @ inverse
+        lowest = int(prices.argmin())
+        if excess := prices[lowest] < -1e-9:
+            entering = np.zeros(len(sizes))
+            entering[lowest] = -1
+        else:
+            worth, entering = best_pattern(sizes, np.maximum(prices, 0), capacity)
+            if worth <= 1 + gap:
+                return patterns, used
         change = inverse @ entering
         able = change > 1e-9
         if not able.any():
@@ -112,7 +124,7 @@ def solve_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: fl
         step = ratios[out]
         used = np.maximum(used - step * change, 0)
         used[out] = step
-        patterns[out] = entering
+        patterns[out], costs[out] = (0, 0) if excess else (entering, 1)
         row = inverse[out] / change[out]
         inverse = inverse - np.outer(change, row)
         inverse[out] = row
@@ -121,66 +133,95 @@ def solve_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: fl
 def pattern_counts(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
     """Whole numbers of patterns that hold exactly ``demand``; a pattern is {size: how many}.
 
-    The program's counts are rounded down.  What is left, a few lengths for each
-    size at most, is packed largest first.
+    The program's counts are rounded down; where a length runs out, its patterns
+    go on without it.  What is left, a few lengths for each size at most, is
+    packed largest first.
     """
     patterns, used = solve_patterns(sizes, demand, capacity)
-    whole = np.floor(used + 1e-9).astype(np.int64)
-    # A basis may give a little more than the demand; no length is used more often than it occurs.
     counts, left = Counter(), demand.astype(np.int64).copy()
-    for pattern, n in zip(patterns.astype(np.int64), whole):
+
+    def take(pattern: np.ndarray, most: int) -> int:
         held = pattern > 0
-        n = min(int(n), int((left[held] // pattern[held]).min())) if held.any() else 0
-        if n > 0:
-            counts[tuple((int(s), int(a)) for s, a in zip(sizes[held], pattern[held]))] += n
-            left -= n * pattern
+        n = min(most, int((left[held] // pattern[held]).min()))
+        counts[tuple((int(s), int(a)) for s, a in zip(sizes[held], pattern[held]))] += n
+        left[held] -= n * pattern[held]
+        return n
+
+    for pattern, n in zip(patterns.astype(np.int64), np.floor(used + 1e-9).astype(np.int64).tolist()):
+        while n > 0 and (pattern := np.minimum(pattern, left)).any():
+            n -= take(pattern, n)
     while left.any():
-        room, taken = capacity, {}
+        room, pattern = capacity, np.zeros(len(sizes), np.int64)
         for k in np.flatnonzero(left)[::-1]:
-            if n := min(int(left[k]), int(room // sizes[k])):
-                taken[k], room = n, room - n * int(sizes[k])
-        n = min(int(left[k]) // a for k, a in taken.items())
-        for k, a in taken.items():
-            left[k] -= n * a
-        counts[tuple((int(sizes[k]), a) for k, a in taken.items())] += n
+            pattern[k] = min(int(left[k]), int(room // sizes[k]))
+            room -= int(pattern[k] * sizes[k])
+        take(pattern, int(left.max()))
     return [(dict(p), n) for p, n in counts.items()]
 
 
+def bundle_plan(histogram: dict[int, int], sequence: int, width: int) -> tuple[list[tuple], list[tuple]]:
+    """Where pieces go, from how many there are of each length class.
+
+    Pieces of one short length are bundled: as few as fill whole units of
+    ``width`` tokens but for ``MOST_WASTED``.  Bundles, and longer pieces by themselves, are the items
+    that patterns hold.  Returns the bundles of each class (class, first and
+    last rank, pieces in one, units of one, number of the first item among
+    those of its units) and the places of items (units, first and last number,
+    first sequence, items in each).
+    """
+    bundles, items = [], Counter()
+    for length, n in sorted(histogram.items()):
+        wasted = lambda n: -length * n % width / (length * n)
+        each = next(n for n in range(1, width + 1) if length > BUNDLED or wasted(n) <= MOST_WASTED)
+        for first, last, held in ((0, n - n % each, each), (n - n % each, n, n % each)):
+            if last > first:
+                units = -(-length * held // width)
+                bundles.append((length, first, last, held, units, items[units]))
+                items[units] += (last - first) // held
+    sizes = np.array(sorted(items), dtype=np.int64)
+    counts = pattern_counts(sizes, np.array([items[u] for u in sizes], dtype=float), sequence // width) if items else []
+    places, given, sequences = [], Counter(), 0
+    for pattern, n in counts:
+        for units, each in pattern.items():
+            places.append((units, given[units], given[units] + n * each, sequences, each))
+            given[units] += n * each
+        sequences += n
+    return bundles, places
+
+
 def pack_pieces(pieces: DataFrame, sequence: int = 2048, width: int = 8) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (the place in it) to pieces of 1 to ``sequence`` tokens.
 
-    ``pieces`` has ``doc_id``, ``start`` and ``length``.  Lengths are counted in
-    units of ``width`` tokens, rounded up, so the histogram and the plan have
-    as many lengths as a sequence has units, whatever the number of documents.
+    ``pieces`` has ``doc_id``, ``start`` and ``length``.  Lengths over
+    ``BUNDLED`` are rounded up to units of ``width`` tokens, shorter ones are
+    bundled to whole units, so the plan has as many lengths as a sequence has
+    units, whatever the number of documents.
     Repeated rows are packed as often as they occur, and copies of a piece go to
     different sequences if more documents have a piece of its length than one
     sequence holds.
     """
     spark = pieces.sparkSession
-    sized = pieces.withColumn("_units", F.ceil(F.col("length") / width).cast("int"))
-    capacity = sequence // width
-    histogram = {r["_units"]: r["count"] for r in sized.groupBy("_units").count().collect()}
-    sizes = np.array(sorted(histogram), dtype=np.int64)
-    counts = pattern_counts(sizes, np.array([histogram[s] for s in sizes], dtype=float), capacity) if histogram else []
-    plan, given, sequences = [], Counter(), 0
-    for pattern, n in counts:
-        for size, each in pattern.items():
-            plan.append((size, given[size], given[size] + n * each, sequences, each))
-            given[size] += n * each
-        sequences += n
-    slots = spark.createDataFrame(plan, "_units int, _from long, _to long, _first long, _each long")
+    length = F.col("length")
+    sized = pieces.withColumn("_class", F.when(length <= BUNDLED, length).otherwise(F.ceil(length / width) * width).cast("int"))
+    histogram = {r["_class"]: r["count"] for r in sized.groupBy("_class").count().collect()}
+    bundles, places = bundle_plan(histogram, sequence, width)
+    bundled = spark.createDataFrame(bundles, "_class int, _first_rank long, _last_rank long, _held long, _units int, _item long")
+    slots = spark.createDataFrame(places, "_units int, _from long, _to long, _first long, _each long")
     order = F.xxhash64("doc_id", "start")
     # All first copies rank before all second ones, so that copies are far apart.
     copy = F.row_number().over(W.partitionBy("doc_id", "start", "length").orderBy(F.lit(1)))
     numbered = sized.withColumn("_copy", F.least(copy, F.lit(PARTED_COPIES)))
     part = F.col("_copy") * 256 + F.pmod(order, F.lit(256))
-    ranked = running_total(numbered, ["_units"], part, [order, F.col("doc_id"), F.col("start")], F.lit(1), "_rank").drop("_copy")
-    # The plan has a few rows for each length that a sequence can hold.
-    placed = ranked.join(F.broadcast(slots), "_units").filter((F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
-    placed = placed.withColumn("sequence_id", F.col("_first") + F.floor((F.col("_rank") - F.col("_from")) / F.col("_each")))
-    before = W.partitionBy("sequence_id").orderBy(F.desc("_units"), "_rank").rowsBetween(W.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")).drop(
-        "_units", "_from", "_to", "_first", "_each", "_rank"
+    ranked = running_total(numbered, ["_class"], part, [order, F.col("doc_id"), F.col("start")], F.lit(1), "_rank")
+    # Both plans have a few rows for each length that a sequence can hold.
+    rank, item = F.col("_rank"), F.col("_item")
+    items = ranked.join(F.broadcast(bundled), "_class").filter((rank >= F.col("_first_rank")) & (rank < F.col("_last_rank")))
+    items = items.withColumn("_item", item + F.floor((rank - F.col("_first_rank")) / F.col("_held")))
+    placed = items.join(F.broadcast(slots), "_units").filter((item >= F.col("_from")) & (item < F.col("_to")))
+    placed = placed.withColumn("sequence_id", F.col("_first") + F.floor((item - F.col("_from")) / F.col("_each")))
+    before = W.partitionBy("sequence_id").orderBy(F.desc("_units"), "_item", "_rank").rowsBetween(W.unboundedPreceding, -1)
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")).select(
+        *pieces.columns, "sequence_id", "offset"
     )
 
 
